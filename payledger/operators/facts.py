@@ -65,7 +65,7 @@ def payroll_detail_rows(
     fecha), combining map-side.
     """
     first = staging.groupBy(full_name().alias("full_name"), "fecha").agg(
-        F.min_by("sueldo_nominal", source_order()).alias("salary")
+        F.min_by("sueldo_nominal", F.struct(source_order(), F.col("sueldo_nominal"))).alias("salary")
     )
     attached = first.join(employee_ids(employee), "full_name")
     spell = covering_spell(attached, history)

@@ -36,7 +36,7 @@ def monthly_posts(
     )
     per_post = per_post.repartition(*keys)
     month = per_post.groupBy(*keys, *carry, "fecha").agg(
-        F.min_by(F.struct("post", "salary"), F.col("first_src")).alias("_m")
+        F.min_by(F.struct("post", "salary"), F.struct("first_src", "post")).alias("_m")
     )
     return month.select(*keys, *carry, "fecha", "_m.post", "_m.salary")
 
@@ -120,7 +120,7 @@ def employee_monthly_posts(resolved: DataFrame, employee: DataFrame) -> DataFram
         F.min("first_src").alias("first_src"), F.max("salary").alias("salary")
     )
     month = per_post.groupBy("full_name", "employee_id", "fecha").agg(
-        F.min_by(F.struct("post", "salary"), F.col("first_src")).alias("_m")
+        F.min_by(F.struct("post", "salary"), F.struct("first_src", "post")).alias("_m")
     )
     return month.select("full_name", "employee_id", "fecha", "_m.post", "_m.salary")
 
@@ -170,3 +170,43 @@ def employee_spells(monthly: DataFrame) -> DataFrame:
 def insert_spells(monthly: DataFrame, existing: DataFrame) -> Inserted:
     """History after inserting spells whose (employee_id, start_date) is new."""
     return insert_if_absent(existing, employee_spells(monthly), ["employee_id", "start_date"])
+
+
+POSITION_SPELLS_SQL = """
+WITH r AS (SELECT * FROM staging_payroll WHERE posicion IS NOT NULL),
+mp AS (
+  SELECT nombres, apellidos, fecha, arg_min(posicion, (source_file, source_row, posicion)) AS post
+  FROM r GROUP BY 1, 2, 3
+),
+m AS (
+  SELECT mp.nombres, mp.apellidos, mp.fecha, mp.post, max(r.sueldo_nominal) AS salary
+  FROM mp JOIN r ON r.nombres = mp.nombres AND r.apellidos = mp.apellidos
+               AND r.fecha = mp.fecha AND r.posicion = mp.post
+  GROUP BY 1, 2, 3, 4
+),
+p AS (SELECT *, lag(post) OVER (PARTITION BY nombres, apellidos ORDER BY fecha) AS prev FROM m),
+n AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR prev <> post THEN 1 ELSE 0 END)
+              OVER (PARTITION BY nombres, apellidos ORDER BY fecha ROWS UNBOUNDED PRECEDING) AS run
+  FROM p
+),
+s AS (
+  SELECT nombres, apellidos, run, any_value(post) AS posicion, min(fecha) AS start_date,
+         CAST(max(salary) AS DECIMAL(19, 2)) AS salary
+  FROM n GROUP BY 1, 2, 3
+)
+SELECT nombres, apellidos, posicion, start_date,
+       lead(start_date) OVER (PARTITION BY nombres, apellidos ORDER BY start_date) - 1 AS end_date,
+       salary
+FROM s
+"""
+
+RETURNS_TO_FORMER_POST_SQL = """
+WITH spells AS (""" + POSITION_SPELLS_SQL + """)
+SELECT a.nombres, a.apellidos, a.posicion, a.start_date,
+       (SELECT min(b.start_date) FROM spells b
+        WHERE b.nombres = a.nombres AND b.apellidos = a.apellidos AND b.posicion = a.posicion) AS first_start_date
+FROM spells a
+WHERE EXISTS (SELECT 1 FROM spells b WHERE b.nombres = a.nombres AND b.apellidos = a.apellidos
+                AND b.posicion = a.posicion AND b.start_date < a.start_date)
+"""

@@ -18,13 +18,19 @@ from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 PERSON = ("nombres", "apellidos")
 STAGING_COLUMNS = tuple(f.name for f in STAGING_SCHEMA.fields)
 
+# Columns that break ties between different rows sharing one period and
+# source position, in staging order; NULL sorts first.
+TIE_COLUMNS = tuple(c for c in STAGING_COLUMNS if c not in ("fecha", "source_file", "source_row"))
 
-def newest_first(date_col: str = "fecha") -> Column:
-    """Ordering value: greatest date first, then smallest (source_file, source_row)."""
+
+def newest_first(*tie_cols: str, date_col: str = "fecha") -> Column:
+    """Ordering value for min_by: greatest date first, then smallest
+    (source_file, source_row), then smallest ``tie_cols``."""
     return F.struct(
         (-F.unix_date(F.col(date_col))).alias("_neg_day"),
         F.col("source_file"),
         F.col("source_row"),
+        *[F.col(c) for c in tie_cols],
     )
 
 
@@ -47,7 +53,7 @@ def latest_record(staging: DataFrame) -> DataFrame:
     (source_file, source_row)."""
     cols = [c for c in STAGING_COLUMNS if c in staging.columns]
     latest = staging.groupBy(*PERSON).agg(
-        F.min_by(F.struct(*cols), newest_first()).alias("_row")
+        F.min_by(F.struct(*cols), newest_first(*TIE_COLUMNS)).alias("_row")
     )
     return latest.select("_row.*")
 
@@ -60,9 +66,9 @@ def person_summary(staging: DataFrame) -> DataFrame:
     last_fecha.
     """
     cols = [c for c in STAGING_COLUMNS if c in staging.columns]
-    with_gender = F.when(~is_blank(F.col("genero")), newest_first())
+    with_gender = F.when(~is_blank(F.col("genero")), newest_first("genero"))
     return staging.groupBy(*PERSON).agg(
-        F.min_by(F.struct(*cols), newest_first()).alias("latest"),
+        F.min_by(F.struct(*cols), newest_first(*TIE_COLUMNS)).alias("latest"),
         F.min_by(F.col("genero"), with_gender).alias("genero"),
         F.min("fecha_contratacion").alias("hire_date"),
         F.min("fecha").alias("first_fecha"),
@@ -77,7 +83,7 @@ def current_category(staging: DataFrame) -> DataFrame:
 
 def last_known_gender(staging: DataFrame) -> DataFrame:
     """Most recent non-blank written gender per person and its code."""
-    with_gender = F.when(~is_blank(F.col("genero")), newest_first())
+    with_gender = F.when(~is_blank(F.col("genero")), newest_first("genero"))
     g = staging.groupBy(*PERSON).agg(F.min_by(F.col("genero"), with_gender).alias("genero"))
     return g.select(*PERSON, "genero", gender_code(F.col("genero")).alias("code"))
 
@@ -135,10 +141,12 @@ def employee_candidates(
         "fecha",
         "source_file",
         "source_row",
+        "nombres",
+        "apellidos",
     )
     cols = [f.name for f in MODEL_SCHEMAS["employee"].fields if f.name != "id"]
     best = rows.groupBy("name").agg(
-        F.min_by(F.struct(*cols), newest_first()).alias("_e")
+        F.min_by(F.struct(*cols), newest_first("nombres", "apellidos")).alias("_e")
     )
     return best.select("_e.*")
 
@@ -159,3 +167,52 @@ def attach_employee(rows: DataFrame, employee: DataFrame) -> DataFrame:
 
 def window_by_person() -> Window:
     return Window.partitionBy(*PERSON)
+
+
+_LATEST_ROWS = """
+WITH ranked AS (
+  SELECT s.*, row_number() OVER (PARTITION BY nombres, apellidos
+                                 ORDER BY fecha DESC, source_file, source_row, cantidad NULLS FIRST,
+                                          sucursal NULLS FIRST, direccion NULLS FIRST,
+                                          departamento NULLS FIRST, nombres, apellidos,
+                                          posicion NULLS FIRST, sueldo_nominal NULLS FIRST,
+                                          estatus NULLS FIRST, genero NULLS FIRST,
+                                          fecha_contratacion NULLS FIRST) AS rn
+  FROM staging_payroll s
+)
+"""
+
+LATEST_RECORD_SQL = _LATEST_ROWS + """
+SELECT cantidad, sucursal, direccion, departamento, nombres, apellidos, posicion, sueldo_nominal,
+       estatus, genero, fecha, fecha_contratacion, source_file, source_row
+FROM ranked WHERE rn = 1
+"""
+
+CURRENT_CATEGORY_SQL = _LATEST_ROWS + "SELECT nombres, apellidos, estatus FROM ranked WHERE rn = 1"
+
+LAST_KNOWN_GENDER_SQL = """
+WITH persons AS (SELECT DISTINCT nombres, apellidos FROM staging_payroll),
+g AS (
+  SELECT nombres, apellidos, genero FROM (
+    SELECT nombres, apellidos, genero,
+           row_number() OVER (PARTITION BY nombres, apellidos
+                              ORDER BY fecha DESC, source_file, source_row, genero) AS rn
+    FROM staging_payroll WHERE genero IS NOT NULL AND genero <> '') WHERE rn = 1
+)
+SELECT p.nombres, p.apellidos, g.genero,
+       CASE WHEN upper(g.genero) LIKE 'MASC%' THEN 'M'
+            WHEN upper(g.genero) LIKE 'FEM%' THEN 'F'
+            WHEN g.genero IN ('M', 'F') THEN g.genero ELSE 'N' END AS code
+FROM persons p LEFT JOIN g ON g.nombres = p.nombres AND g.apellidos = p.apellidos
+"""
+
+EARLIEST_HIRE_DATE_SQL = """
+SELECT nombres, apellidos, min(fecha_contratacion) AS hire_date
+FROM staging_payroll GROUP BY nombres, apellidos
+"""
+
+ACTIVE_FLAG_SQL = """
+SELECT nombres, apellidos, max(fecha) AS last_fecha,
+       max(fecha) = (SELECT max(fecha) FROM staging_payroll) AS active
+FROM staging_payroll GROUP BY nombres, apellidos
+"""
