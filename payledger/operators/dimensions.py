@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger import rules
-from payledger.operators.keys import Inserted, insert_if_absent
+from payledger.operators.keys import SMALL_TABLE_ROWS, Inserted, insert_if_absent
+
 
 # A whole number with optional sign and surrounding white space.
 _WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*$"
@@ -24,14 +25,34 @@ def branch_key(sucursal: Column) -> Column:
     return F.regexp_extract(sucursal, _WHOLE_NUMBER, 1).try_cast("int")
 
 
+def org_summary(staging: DataFrame) -> DataFrame:
+    """Staging reduced to its distinct organisation texts with the lowest
+    salary of each.
+
+    Columns: branch_id, direccion, departamento, posicion, min_salary. The
+    division, position, department and department-position tables derive
+    from this one pass over staging; its size follows the organisation
+    chart, not the staging volume.
+    """
+    return staging.groupBy(
+        branch_key(F.col("sucursal")).alias("branch_id"),
+        "direccion",
+        "departamento",
+        "posicion",
+    ).agg(F.min("sueldo_nominal").alias("min_salary"))
+
+
 def new_divisions(staging: DataFrame, existing: DataFrame) -> Inserted:
-    """Distinct non-NULL, non-empty divisions the division table lacks."""
+    """Distinct non-NULL, non-empty divisions the division table lacks.
+
+    ``staging`` may be staging itself or its ``org_summary``; the same holds
+    for the other dimension builders below."""
     names = (
         staging.where(F.col("direccion").isNotNull() & (F.col("direccion") != ""))
         .select(F.col("direccion").alias("name"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["name"])
+    return insert_if_absent(existing, names, ["name"], small_rows=SMALL_TABLE_ROWS)
 
 
 def new_types(staging: DataFrame, existing: DataFrame) -> Inserted:
@@ -41,7 +62,7 @@ def new_types(staging: DataFrame, existing: DataFrame) -> Inserted:
         .select(F.col("estatus").alias("description"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["description"])
+    return insert_if_absent(existing, names, ["description"], small_rows=SMALL_TABLE_ROWS)
 
 
 def new_positions(staging: DataFrame, existing: DataFrame) -> Inserted:
@@ -51,7 +72,7 @@ def new_positions(staging: DataFrame, existing: DataFrame) -> Inserted:
         .select(F.col("posicion").alias("name"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["name"])
+    return insert_if_absent(existing, names, ["name"], small_rows=SMALL_TABLE_ROWS)
 
 
 def payroll_description(payroll_date: Column, months=rules.MONTHS_TITLE) -> Column:
@@ -69,20 +90,20 @@ def new_payrolls(staging: DataFrame, existing: DataFrame) -> Inserted:
     """One payroll per staged period the payroll table lacks, in date order."""
     dates = staging.select(F.col("fecha").alias("payroll_date")).distinct()
     rows = dates.select("payroll_date", payroll_description(F.col("payroll_date")).alias("description"))
-    return insert_if_absent(existing, rows, ["payroll_date"])
+    return insert_if_absent(existing, rows, ["payroll_date"], small_rows=SMALL_TABLE_ROWS)
 
 
 def org_tuples(staging: DataFrame) -> DataFrame:
-    """Distinct organisation texts of staging with their lowest salary.
+    """Distinct organisation texts with their lowest salary, from staging or
+    its ``org_summary``.
 
     Columns: branch_id, direccion, departamento, posicion, min_salary.
     """
-    return staging.groupBy(
-        branch_key(F.col("sucursal")).alias("branch_id"),
-        "direccion",
-        "departamento",
-        "posicion",
-    ).agg(F.min("sueldo_nominal").alias("min_salary"))
+    if "min_salary" in staging.columns:
+        return staging.groupBy("branch_id", "direccion", "departamento", "posicion").agg(
+            F.min("min_salary").alias("min_salary")
+        )
+    return org_tuples(org_summary(staging))
 
 
 def _resolved_tuples(tuples: DataFrame, branch: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -105,7 +126,11 @@ def new_departments(
         .distinct()
     )
     return insert_if_absent(
-        existing, rows, ["branch_id", "division_id", "name"], ["branch_id", "division_id", "name"]
+        existing,
+        rows,
+        ["branch_id", "division_id", "name"],
+        ["branch_id", "division_id", "name"],
+        small_rows=SMALL_TABLE_ROWS,
     )
 
 
@@ -143,7 +168,9 @@ def new_department_positions(
     rows = pairs.groupBy("department_id", "position_id").agg(
         F.min("min_salary").cast("decimal(19,2)").alias("base_salary")
     )
-    return insert_if_absent(existing, rows, ["department_id", "position_id"])
+    return insert_if_absent(
+        existing, rows, ["department_id", "position_id"], small_rows=SMALL_TABLE_ROWS
+    )
 
 
 def org_lookup(

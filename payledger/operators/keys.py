@@ -11,11 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.session import work_dir
 
+# New rows up to this count are numbered in one ordered window after a
+# count; larger sets take the distributed range-partitioned path.
+SMALL_TABLE_ROWS = 1_000_000
+
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 
@@ -28,7 +33,13 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the plan.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisted first so that writing the checkpoint files reuses the
+    # computed blocks instead of running the plan a second time.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def with_sequential_ids(
@@ -37,6 +48,7 @@ def with_sequential_ids(
     start: Column | int = 0,
     id_col: str = "id",
     partitions: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... in ``order_cols`` order.
 
@@ -48,8 +60,16 @@ def with_sequential_ids(
     any recomputation.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
+    base = start if isinstance(start, Column) else F.lit(start)
+    if small_rows is not None:
+        df = materialize(df)
+        if df.count() <= small_rows:
+            # Size checked above: one ordered window over at most small_rows
+            # materialised rows; the order is total, so ids never change.
+            window = Window.orderBy(*ordered)
+            return df.withColumn(id_col, (base + F.row_number().over(window)).cast("long"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered))
     indexed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id()
@@ -62,7 +82,6 @@ def with_sequential_ids(
         "_pid",
         (F.sum("_rows").over(_all_partitions_window()) - F.col("_rows")).alias("_offset"),
     )
-    base = start if isinstance(start, Column) else F.lit(start)
     out = indexed.join(F.broadcast(offsets), "_pid").withColumn(
         id_col, (base + F.col("_offset") + F.col("_local") + 1).cast("long")
     )
@@ -70,8 +89,6 @@ def with_sequential_ids(
 
 
 def _all_partitions_window():
-    from pyspark.sql import Window
-
     # One row per partition, so a single ordered window is bounded.
     return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -99,19 +116,28 @@ def insert_if_absent(
     key_cols: Sequence[str],
     order_cols: Sequence[str] | None = None,
     id_col: str | None = "id",
+    small_rows: int | None = None,
 ) -> Inserted:
     """Append the ``candidates`` whose key ``existing`` lacks.
 
     ``candidates`` holds one row per key and every column of the table but
     ``id_col``. New ids continue after the largest existing id, in
-    ``order_cols`` order (the key by default). Keys must be non-NULL.
+    ``order_cols`` order (the key by default). Keys must be non-NULL. When
+    the new rows number at most ``small_rows`` they are numbered in one
+    window; otherwise, or when ``small_rows`` is None, by the distributed
+    path of ``with_sequential_ids``.
     """
     absent = candidates.join(existing.select(*key_cols), list(key_cols), "left_anti")
     columns = existing.columns
     if id_col is None:
-        new_rows = materialize(absent.select(*columns))
+        numbered = absent
     else:
-        new_rows = with_sequential_ids(
-            absent, order_cols or key_cols, start=max_id(existing, id_col), id_col=id_col
-        ).select(*columns)
+        numbered = with_sequential_ids(
+            absent,
+            order_cols or key_cols,
+            start=max_id(existing, id_col),
+            id_col=id_col,
+            small_rows=small_rows,
+        )
+    new_rows = materialize(numbered.select(*columns))
     return Inserted(existing.unionByName(new_rows), new_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions import gender_code
-from payledger.operators.keys import Inserted, insert_if_absent
+from payledger.operators.keys import SMALL_TABLE_ROWS, Inserted, insert_if_absent
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
 PERSON = ("nombres", "apellidos")
@@ -156,7 +156,7 @@ def insert_employees(
 ) -> Inserted:
     """Employee table after inserting the candidates whose name is new."""
     candidates = employee_candidates(staging, resolve, type_employee)
-    return insert_if_absent(existing, candidates, ["name"])
+    return insert_if_absent(existing, candidates, ["name"], small_rows=SMALL_TABLE_ROWS)
 
 
 def attach_employee(rows: DataFrame, employee: DataFrame) -> DataFrame:

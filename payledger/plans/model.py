@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payledger.operators import dimensions as dims
 from payledger.operators import facts, history, people
+from payledger.operators.keys import materialize
 from payledger.sources.tables import (
     MODEL_ORDER,
     MODEL_SCHEMAS,
@@ -58,9 +59,14 @@ class ModelBuild:
         self.store.append(name, inserted.new_rows)
         return self.store.read(name)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Staging's organisation summary, materialised once for all dimensions."""
+        return materialize(dims.org_summary(self.staging))
+
     @cached_property
     def division(self) -> DataFrame:
-        return self._finish("division", dims.new_divisions(self.staging, self._before("division")))
+        return self._finish("division", dims.new_divisions(self.summary, self._before("division")))
 
     @cached_property
     def type_employee(self) -> DataFrame:
@@ -73,20 +79,20 @@ class ModelBuild:
         return self._finish(
             "department",
             dims.new_departments(
-                self.staging, self.branch, self.division, self._before("department")
+                self.summary, self.branch, self.division, self._before("department")
             ),
         )
 
     @cached_property
     def position(self) -> DataFrame:
-        return self._finish("position", dims.new_positions(self.staging, self._before("position")))
+        return self._finish("position", dims.new_positions(self.summary, self._before("position")))
 
     @cached_property
     def department_position(self) -> DataFrame:
         return self._finish(
             "department_position",
             dims.new_department_positions(
-                self.staging,
+                self.summary,
                 self.branch,
                 self.division,
                 self.department,
