@@ -185,7 +185,7 @@ class ModelStore:
         """Create the table from its seed if needed, then append ``rows``."""
         if not self.exists(name):
             start = self.read(name)
-            start.write.mode("overwrite").parquet(self.path(name))
+            start.write.mode("append").parquet(self.path(name))
         conform_to(rows, MODEL_SCHEMAS[name]).write.mode("append").parquet(self.path(name))
 
     def tables(self) -> dict[str, DataFrame]:

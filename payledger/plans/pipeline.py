@@ -8,7 +8,9 @@ lookups, because they choose the latest row by period.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +23,15 @@ from payledger.sources.staging_store import read_staging, replace_staging
 
 @dataclass
 class LoadPaths:
-    """Where one deployment keeps its outputs."""
+    """Where one deployment keeps its outputs; each run's audit goes to its
+    own folder."""
 
     root: str
+    run_id: str = field(default_factory=lambda: f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
 
     @property
     def audit(self) -> str:
-        return f"{self.root}/ingest_audit"
+        return f"{self.root}/ingest_audit/run={self.run_id}"
 
     @property
     def staging(self) -> str:
@@ -51,15 +55,15 @@ def run_payroll_load(
     with its row count after the run.
 
     ``listing`` is the landing folder's file list (path, size_bytes,
-    modified_at) and ``sheet_cells`` the decoded workbook rows. When no file
-    yields rows the stored staging table is kept and the model is loaded
-    from it.
+    modified_at) and ``sheet_cells`` the decoded workbook rows, e.g. from
+    ``payledger.sources.workbooks``. When no file yields rows the stored
+    staging table is kept and the model is loaded from it.
     """
     spark = listing.sparkSession
     files = ingest.discover_files(listing, folder, pattern)
     scan = ingest.scan_workbooks(sheet_cells, files)
     layouts = ingest.workbook_layouts(scan)
-    ingest.ingest_audit(files, scan, layouts).write.mode("overwrite").parquet(paths.audit)
+    ingest.ingest_audit(files, scan, layouts).write.mode("errorifexists").parquet(paths.audit)
 
     extracted = ingest.filter_extracted(ingest.conform_rows(scan, layouts))
     replace_staging(backfill.build_staging(extracted), paths.staging)

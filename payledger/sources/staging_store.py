@@ -1,27 +1,64 @@
-"""The stored staging table: Parquet partitioned by payroll period."""
+"""The stored staging table: versioned Parquet, partitioned by period.
+
+Each replacement writes a complete new version folder and then a commit
+marker naming it; readers take the newest committed version. Nothing is
+overwritten or deleted, a failed write leaves the current version in place,
+and a run without rows writes nothing at all.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payledger.sources.tables import STAGING_SCHEMA
 
 STAGING_COLUMNS = [f.name for f in STAGING_SCHEMA.fields]
+_COMMITS = "_commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Name of the newest committed version under ``root``, if any."""
+    commits, fs = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}")
+    if not fs.exists(commits):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
+    return names[-1] if names else None
 
 
-def replace_staging(staging: DataFrame, path: str) -> bool:
-    """Replace the whole staging table at ``path`` with ``staging``.
+def replace_staging(staging: DataFrame, root: str) -> bool:
+    """Make ``staging`` the stored staging table under ``root``.
 
-    Leaves the stored table untouched and returns False when ``staging`` has
-    no rows. Files are written per period folder (``fecha=...``); each task
-    writes its own rows, so no period is funnelled through one task.
+    Returns False, writing nothing, when ``staging`` has no rows. Files are
+    written per period folder (``fecha=...``) by the tasks that hold the
+    rows, so no period is funnelled through one task.
     """
     if staging.isEmpty():
         return False
-    staging.select(*STAGING_COLUMNS).write.mode("overwrite").partitionBy("fecha").parquet(path)
+    spark = staging.sparkSession
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    base = root.rstrip("/")
+    staging.select(*STAGING_COLUMNS).write.mode("errorifexists").partitionBy("fecha").parquet(
+        f"{base}/version={version}"
+    )
+    marker, fs = _fs(spark, f"{base}/{_COMMITS}/{version}")
+    fs.create(marker, False).close()
     return True
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """The stored staging table with its columns in staging order."""
+def read_staging(spark: SparkSession, root: str) -> DataFrame:
+    """The current stored staging table, columns in staging order; empty
+    when nothing was ever committed."""
+    version = current_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], STAGING_SCHEMA)
+    path = f"{root.rstrip('/')}/version={version}"
     return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)

@@ -24,6 +24,17 @@ STAGING_SCHEMA = T.StructType(
     ]
 )
 
+# Decoded workbook rows: one row per spreadsheet row, cells as texts.
+SHEET_CELLS_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("sheet_index", T.IntegerType()),
+        T.StructField("sheet_name", T.StringType()),
+        T.StructField("row_index", T.LongType()),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+    ]
+)
+
 MONEY = T.DecimalType(19, 2)
 
 # The nine model tables, in load order.

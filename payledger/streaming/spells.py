@@ -2,7 +2,8 @@
 
 State is a log of per-(person, month, title) groups: the smallest source
 position and the highest salary seen so far. Merging a batch into it with
-min and max is idempotent, so a replayed batch cannot change it. For every
+min and max is idempotent, and a replayed batch skips the outputs it already
+committed. For every
 person a batch touches, the person's spells are re-derived from the whole
 state with the batch spell operator and written as that batch's snapshot;
 the current spells of a person are those of the person's latest snapshot.
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payledger.operators.history import position_spells
 from payledger.operators.people import PERSON
 from payledger.sources.tables import STAGING_SCHEMA
+from payledger.streaming.workbooks import committed
 
 GROUP_COLUMNS = (*PERSON, "fecha", "posicion")
 
@@ -54,12 +56,15 @@ def start_spell_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if committed(spark, f"{spells}/batch={batch_id}"):
+            return
         delta = reduce_groups(batch)
-        delta.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        if not committed(spark, f"{state}/batch={batch_id}"):
+                delta.write.mode("errorifexists").parquet(f"{state}/batch={batch_id}")
         touched = delta.select(*PERSON).distinct()
         groups = spark.read.parquet(state).drop("batch").join(touched, list(PERSON), "left_semi")
         snapshot = position_spells(reduce_groups(groups))
-        snapshot.write.mode("overwrite").parquet(f"{spells}/batch={batch_id}")
+        snapshot.write.mode("errorifexists").parquet(f"{spells}/batch={batch_id}")
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

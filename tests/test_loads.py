@@ -109,3 +109,21 @@ def test_whole_run_writes_every_table(spark):
     assert set(counts) == {"ingest_audit", "staging", *KEYS}
     assert counts["staging"] == jobs.extract_payroll(spark, folder).count()
     assert counts["employee"] > 0 and counts["payroll_detail"] > 0
+
+
+def test_staging_replace_keeps_table_when_no_rows(spark):
+    from payledger.sources.staging_store import current_version, read_staging, replace_staging
+
+    folder = table_dir("sf0.001")
+    root = new_run_dir(spark, "staging-store")
+    staging = read_table(spark, folder, "staging_payroll")
+    assert read_staging(spark, root).count() == 0
+    assert replace_staging(staging, root)
+    first = current_version(spark, root)
+    assert read_staging(spark, root).count() == staging.count()
+    assert not replace_staging(staging.limit(0), root)
+    assert current_version(spark, root) == first
+    smaller = staging.where(F.col("fecha") <= F.lit("2025-06-30").cast("date"))
+    assert replace_staging(smaller, root)
+    assert current_version(spark, root) != first
+    assert rows_of(read_staging(spark, root)) == rows_of(smaller)
