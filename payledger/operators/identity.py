@@ -47,15 +47,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         new_labels = materialize(
             memberships.join(key_label, "key").groupBy("node").agg(F.min("label").alias("label"))
         )
-        changed = (
+        settled = (
             new_labels.alias("n")
             .join(labels.alias("o"), "node")
             .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = new_labels
-        if changed == 0:
+        if settled:
             return labels
 
 

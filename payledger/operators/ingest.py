@@ -50,19 +50,23 @@ def discover_files(
 
 
 def scan_workbooks(
-    sheet_cells: DataFrame, files: DataFrame, missing_words: Sequence[str] = rules.MISSING_CELL_WORDS
+    sheet_cells: DataFrame,
+    files: DataFrame,
+    missing_words: Sequence[str] = rules.MISSING_CELL_WORDS,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """First-sheet rows of the discovered files, blank rows included, with
     missing-value cell texts turned into NULL.
 
-    Columns: source_file, source_row, cells. Rows listed twice under one
-    (path, sheet, row) are copies and kept once.
+    Columns: source_file, source_row, cells. Decoded rows hold one row per
+    (path, sheet, row); for inputs that may list a row twice, ``drop_copies``
+    keeps one of each (at the cost of a shuffle of all cells).
     """
     words = F.array(*[F.lit(w) for w in missing_words])
     first_sheet = sheet_cells.where(F.col("sheet_index") == 0).join(
         files.select("path"), "path", "left_semi"
     )
-    rows = first_sheet.dropDuplicates(["path", "sheet_index", "row_index"])
+    rows = first_sheet.dropDuplicates(["path", "sheet_index", "row_index"]) if drop_copies else first_sheet
     return rows.select(
         base_name(F.col("path")).alias("source_file"),
         F.col("row_index").alias("source_row"),

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payledger.session import work_dir
+from payledger.session import new_run_dir, work_dir
 
 # New rows up to this count are numbered in one ordered window after a
 # count; larger sets take the distributed range-partitioned path.
@@ -26,15 +26,26 @@ _PARTITION_SHIFT = 33
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the cluster's checkpoint folder and read
+    it back, cutting its lineage in one job.
 
     Used where a result is read more than once, or appended to a table it
     was computed from; a lost executor then re-reads files instead of
     recomputing the plan.
     """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_in_place(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` keeping its partitions, in order, as they are.
+
+    Persisted first so that writing the checkpoint files reuses the computed
+    blocks instead of running the plan a second time.
+    """
     work_dir(df.sparkSession)
-    # Persisted first so that writing the checkpoint files reuses the
-    # computed blocks instead of running the plan a second time.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)
@@ -70,7 +81,7 @@ def with_sequential_ids(
             window = Window.orderBy(*ordered)
             return df.withColumn(id_col, (base + F.row_number().over(window)).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered))
+    ranged = checkpoint_in_place(df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered))
     indexed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id()
     )

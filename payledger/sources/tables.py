@@ -114,9 +114,25 @@ SEED_TABLES = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """One input table, stored as ``<folder>/<name>.parquet``.
+
+    With ``spread``, a table whose files yield fewer read partitions than the
+    session's parallelism (a few large row groups) is spread round-robin to
+    that parallelism, so the per-row text work is not left to a few tasks;
+    tables that already read in enough partitions are left as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_out(df) if spread else df
+
+
+def spread_out(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin to at least ``partitions`` (default:
+    the session's parallelism) when it reads in fewer."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def empty_model_table(spark: SparkSession, name: str) -> DataFrame:

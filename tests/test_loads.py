@@ -121,7 +121,7 @@ def test_staging_replace_keeps_table_when_no_rows(spark):
     assert replace_staging(staging, root)
     first = current_version(spark, root)
     assert read_staging(spark, root).count() == staging.count()
-    assert not replace_staging(staging.limit(0), root)
+    assert not replace_staging(staging.where(F.lit(False)), root)
     assert current_version(spark, root) == first
     smaller = staging.where(F.col("fecha") <= F.lit("2025-06-30").cast("date"))
     assert replace_staging(smaller, root)
