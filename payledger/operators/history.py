@@ -100,6 +100,26 @@ def returns_to_former_post(spell_rows: DataFrame) -> DataFrame:
     return ranked.where(F.col("_n") > 1).select(*PERSON, "posicion", "start_date", "first_start_date")
 
 
+def title_transitions(spell_rows: DataFrame) -> DataFrame:
+    """Moves between job titles per period: for every spell that follows
+    another spell of the same person, the period it starts, the previous
+    title and the new one, counted over persons.
+
+    Columns: fecha, from_posicion, to_posicion, moves. The spells are
+    already partitioned by person, so the lag needs no further shuffle, and
+    the count is a map-side-combined aggregation.
+    """
+    w = Window.partitionBy(*PERSON).orderBy("start_date")
+    moves = spell_rows.select(
+        F.col("start_date").alias("fecha"),
+        F.lag("posicion").over(w).alias("from_posicion"),
+        F.col("posicion").alias("to_posicion"),
+    ).where(F.col("from_posicion").isNotNull())
+    return moves.groupBy("fecha", "from_posicion", "to_posicion").agg(
+        F.count(F.lit(1)).alias("moves")
+    )
+
+
 def employee_monthly_posts(resolved: DataFrame, employee: DataFrame) -> DataFrame:
     """Monthly department-positions per employee, keyed by full name.
 
@@ -212,3 +232,16 @@ FROM spells a
 WHERE EXISTS (SELECT 1 FROM spells b WHERE b.nombres = a.nombres AND b.apellidos = a.apellidos
                 AND b.posicion = a.posicion AND b.start_date < a.start_date)
 """
+
+TITLE_TRANSITIONS_SQL = """
+WITH spells AS (""" + POSITION_SPELLS_SQL + """),
+moves AS (
+  SELECT start_date AS fecha,
+         lag(posicion) OVER (PARTITION BY nombres, apellidos ORDER BY start_date) AS from_posicion,
+         posicion AS to_posicion
+  FROM spells
+)
+SELECT fecha, from_posicion, to_posicion, count(*) AS moves
+FROM moves WHERE from_posicion IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the workbook ingest and cleaning jobs.
+"""SQL (DuckDB dialect) stating the results of the workbook ingest and cleaning jobs.
 
 Written from the definitions over the views workbook_files and sheet_cells;
 tests compare the Spark jobs with them. STRIP below removes Unicode white

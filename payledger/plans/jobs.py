@@ -309,6 +309,10 @@ def returns_to_former_post(spark: SparkSession, folder: str) -> DataFrame:
     return history.returns_to_former_post(history.position_spells(_staging(spark, folder)))
 
 
+def title_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.title_transitions(history.position_spells(_staging(spark, folder)))
+
+
 def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     model = _model(spark, folder)
     return facts.point_in_time_join(model.staging, model.employee, model.employee_position_history)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model tables of a first load.
+"""SQL (DuckDB dialect) stating the model tables of a first load.
 
 Each constant states one table's rows over the views staging_payroll,
 branch, known_divisions, known_types, known_positions and known_payrolls,

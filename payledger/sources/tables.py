@@ -114,15 +114,24 @@ SEED_TABLES = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+# Input tables of a fixed, small size; they are never spread.
+FIXED_TABLES = frozenset(
+    {"branch", "known_divisions", "known_types", "known_positions", "known_payrolls"}
+)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
     """One input table, stored as ``<folder>/<name>.parquet``.
 
-    With ``spread``, a table whose files yield fewer read partitions than the
-    session's parallelism (a few large row groups) is spread round-robin to
-    that parallelism, so the per-row text work is not left to a few tasks;
-    tables that already read in enough partitions are left as they are.
+    A table that grows with the data and whose files yield fewer read
+    partitions than the session's parallelism (a few large row groups) is
+    spread round-robin to that parallelism, so the per-row text work is not
+    left to a few tasks; tables that already read in enough partitions, and
+    the fixed small tables, are left as they are. ``spread`` overrides this.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread is None:
+        spread = name not in FIXED_TABLES
     return spread_out(df) if spread else df
 
 

@@ -32,7 +32,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_sql_statement(spark, dataset, name):
     job, sql = CASES[name]
     folder = table_dir(dataset)
     actual = rows_of(job(spark, folder))

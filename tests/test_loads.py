@@ -1,5 +1,5 @@
 """Whole loads over the test tables: repeatable, insert-only, keys unique,
-references resolvable, and independent of partitioning."""
+foreign keys resolvable, and independent of partitioning."""
 
 import pytest
 from pyspark.sql import Window
@@ -50,7 +50,7 @@ def test_keys_and_ids_unique(loaded):
             assert df.select("id").distinct().count() == df.count(), name
 
 
-def test_references_resolve(loaded):
+def test_foreign_keys_resolve(loaded):
     store, *_ = loaded
     t = store.tables()
     emp, hist, dp, det = t["employee"], t["employee_position_history"], t["department_position"], t["payroll_detail"]
@@ -86,11 +86,11 @@ def test_reload_keeps_old_rows_and_repeats_to_nothing(spark):
 
 def test_results_do_not_depend_on_partitioning(spark):
     folder = table_dir("sf0.01")
-    baseline = rows_of(jobs.employee_position_history(spark, folder))
+    expected = rows_of(jobs.employee_position_history(spark, folder))
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        assert rows_of(jobs.employee_position_history(spark, folder)) == baseline
+        assert rows_of(jobs.employee_position_history(spark, folder)) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
