@@ -23,11 +23,12 @@ from payledger.operators import (
     people,
     quality,
 )
+from payledger.operators.keys import materialize
 from payledger.plans.model import ModelBuild, ModelStore, load_model
 from payledger.plans.pipeline import LoadPaths, run_payroll_load as run_load
 from payledger.session import new_run_dir
 from payledger.sources.staging_store import read_staging, replace_staging
-from payledger.sources.tables import read_table, seed_tables
+from payledger.sources.tables import read_table, seed_tables, spread_out
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,9 +148,13 @@ def hire_date_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Build staging from the workbooks, replace the stored table, return it."""
+    """Build staging from the workbooks, replace the stored table, return it.
+
+    The extracted rows are written once, since both lookups and the typed
+    rows read them.
+    """
     path = new_run_dir(spark, "staging") + "/staging"
-    replace_staging(backfill.build_staging(_extracted(spark, folder)), path)
+    replace_staging(backfill.build_staging(spread_out(materialize(_extracted(spark, folder)))), path)
     return read_staging(spark, path)
 
 

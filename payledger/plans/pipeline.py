@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from payledger import rules
 from payledger.operators import backfill, ingest
+from payledger.operators.keys import materialize
 from payledger.plans.model import ModelStore, load_model
 from payledger.sources.staging_store import read_staging, replace_staging
+from payledger.sources.tables import spread_out
 
 
 @dataclass
@@ -65,7 +67,8 @@ def run_payroll_load(
     layouts = ingest.workbook_layouts(scan)
     ingest.ingest_audit(files, scan, layouts).write.mode("errorifexists").parquet(paths.audit)
 
-    extracted = ingest.filter_extracted(ingest.conform_rows(scan, layouts))
+    # Written once: both lookups and the typed rows read the extracted rows.
+    extracted = spread_out(materialize(ingest.filter_extracted(ingest.conform_rows(scan, layouts))))
     replace_staging(backfill.build_staging(extracted), paths.staging)
     staging = read_staging(spark, paths.staging)
 

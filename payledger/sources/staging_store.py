@@ -37,18 +37,26 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 def replace_staging(staging: DataFrame, root: str) -> bool:
     """Make ``staging`` the stored staging table under ``root``.
 
-    Returns False, writing nothing, when ``staging`` has no rows. Files are
-    written per period folder (``fecha=...``) by the tasks that hold the
-    rows, so no period is funnelled through one task.
+    Returns False, committing nothing, when ``staging`` has no rows. Files
+    are written per period folder (``fecha=...``) after a rebalance on the
+    period: adaptive execution cuts each period into tasks of the advisory
+    size (a hot period is split, small ones are combined), so a period is
+    neither funnelled through one task nor scattered over a small file from
+    every task. Emptiness is read off
+    the written folder rather than checked beforehand, so the rows are
+    computed once.
     """
-    if staging.isEmpty():
-        return False
     spark = staging.sparkSession
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     base = root.rstrip("/")
-    staging.select(*STAGING_COLUMNS).write.mode("errorifexists").partitionBy("fecha").parquet(
-        f"{base}/version={version}"
-    )
+    target = f"{base}/version={version}"
+    staging.select(*STAGING_COLUMNS).hint("rebalance", "fecha").write.mode("errorifexists").partitionBy("fecha").parquet(target)
+    written, fs = _fs(spark, target)
+    if not any(s.isDirectory() for s in fs.listStatus(written)):
+        # No period folder: the rows were empty. The folder was made by this
+        # call under a fresh name, so it is removed again.
+        fs.delete(written, True)
+        return False
     marker, fs = _fs(spark, f"{base}/{_COMMITS}/{version}")
     fs.create(marker, False).close()
     return True
