@@ -3,8 +3,7 @@
 State is a log of per-(person, month, title) groups: the smallest source
 position and the highest salary seen so far. Merging a batch into it with
 min and max is idempotent, and a replayed batch skips the outputs it already
-committed. For every
-person a batch touches, the person's spells are re-derived from the whole
+committed. For every person a batch touches, the person's spells are re-derived from the whole
 state with the batch spell operator and written as that batch's snapshot;
 the current spells of a person are those of the person's latest snapshot.
 Late rows for old months therefore split, merge or re-price spells already
@@ -60,7 +59,7 @@ def start_spell_stream(
             return
         delta = reduce_groups(batch)
         if not committed(spark, f"{state}/batch={batch_id}"):
-                delta.write.mode("errorifexists").parquet(f"{state}/batch={batch_id}")
+            delta.write.mode("errorifexists").parquet(f"{state}/batch={batch_id}")
         touched = delta.select(*PERSON).distinct()
         groups = spark.read.parquet(state).drop("batch").join(touched, list(PERSON), "left_semi")
         snapshot = position_spells(reduce_groups(groups))
