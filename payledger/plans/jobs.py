@@ -23,12 +23,13 @@ from payledger.operators import (
     people,
     quality,
 )
-from payledger.operators.keys import materialize
+from payledger.operators.keys import materialize, with_sequential_ids
+from payledger.operators.people import full_name
 from payledger.plans.model import ModelBuild, ModelStore, load_model
 from payledger.plans.pipeline import LoadPaths, run_payroll_load as run_load
 from payledger.session import new_run_dir
 from payledger.sources.staging_store import read_staging, replace_staging
-from payledger.sources.tables import read_table, seed_tables, spread_out
+from payledger.sources.tables import SEED_TABLES, read_table, seed_tables, spread_out
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +159,46 @@ def build_staging(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(spark, path)
 
 
+def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a stored staging table with the staged rows, then offer an
+    empty replacement, which leaves it in place; return the stored table."""
+    root = new_run_dir(spark, "staging") + "/staging"
+    staging = _staging(spark, folder)
+    replace_staging(staging, root)
+    replace_staging(staging.where(F.lit(False)), root)
+    return read_staging(spark, root)
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables a model load reads (staging, branch and the seeded
+    dimension tables) with their row counts, one aggregate per table so an
+    empty table still has its row."""
+    names = ("staging_payroll", "branch", *sorted(set(SEED_TABLES.values())))
+    counts = [
+        read_table(spark, folder, name, spread=False)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table"), "rows")
+        for name in names
+    ]
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged full name with a sequential id in name order, numbered
+    by the path large tables take: range partitions, a checkpoint, and
+    per-partition offsets."""
+    names = (
+        _staging(spark, folder)
+        .select(full_name().alias("name"))
+        .where(F.col("name").isNotNull())
+        .distinct()
+    )
+    return with_sequential_ids(names, ["name"])
+
+
 # People ---------------------------------------------------------------------
 
 

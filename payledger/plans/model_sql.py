@@ -241,3 +241,28 @@ JOIN department dpt ON dpt.id = dp.department_id
 JOIN division d ON d.id = dpt.division_id
 GROUP BY 1, 2
 """
+
+# The stored staging table after replacing it with the staged rows and then
+# offering an empty replacement, which keeps it.
+STAGING_OVERWRITE_SQL = """
+SELECT cantidad, sucursal, direccion, departamento, nombres, apellidos, posicion, sueldo_nominal,
+       estatus, genero, fecha, fecha_contratacion, source_file, source_row
+FROM staging_payroll
+"""
+
+# The tables a model load reads, with their row counts.
+TABLE_SCAN_SQL = """
+SELECT 'staging_payroll' AS "table", count(*) AS rows FROM staging_payroll
+UNION ALL SELECT 'branch', count(*) FROM branch
+UNION ALL SELECT 'known_divisions', count(*) FROM known_divisions
+UNION ALL SELECT 'known_types', count(*) FROM known_types
+UNION ALL SELECT 'known_positions', count(*) FROM known_positions
+UNION ALL SELECT 'known_payrolls', count(*) FROM known_payrolls
+"""
+
+# Every staged full name with a sequential id in name order.
+SURROGATE_KEYS_SQL = """
+SELECT name, row_number() OVER (ORDER BY name) AS id
+FROM (SELECT DISTINCT nombres || ' ' || apellidos AS name FROM staging_payroll
+      WHERE nombres IS NOT NULL AND apellidos IS NOT NULL)
+"""
