@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm.decontaminate import find_contamination
+from payledger.llm.near_duplicates import near_duplicates
 from payledger.llm.repeats import remove_repeated_passages
 
 
@@ -34,3 +35,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of earlier documents."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, by shingles of four words."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle_words=4, min_percent=80)
