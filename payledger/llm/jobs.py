@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payledger.llm.decontaminate import find_contamination
 from payledger.llm.near_duplicates import near_duplicates
 from payledger.llm.repeats import remove_repeated_passages
+from payledger.llm.rules import BASE, accepted, rule_ledger
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates, by shingles of four words."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4, min_percent=80)
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measurements, the hard limits' verdict and the full policy's."""
+    ledger = accepted(accepted(rule_ledger(_table(spark, folder, "documents")), BASE, "passes_base"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~F.col("passes_base")).alias("base_failed"), "kept", "failures",
+    )
