@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payledger.llm.decontaminate import find_contamination
 from payledger.llm.near_duplicates import near_duplicates
+from payledger.llm.privacy import PATTERNS, find_private_spans, listed
 from payledger.llm.repeats import remove_repeated_passages
 from payledger.llm.rules import BASE, accepted, rule_ledger
 
@@ -50,3 +51,19 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~F.col("passes_base")).alias("base_failed"), "kept", "failures",
     )
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the words that disclose it."""
+    found = find_private_spans(_table(spark, folder, "documents"))
+    counts = [
+        F.expr(f"cast(size(filter(base, x -> x.kind = {i})) as long)").alias(f"n_{kind}")
+        for i, kind in enumerate(PATTERNS)
+    ]
+    terms = F.transform("terms", lambda x: x.dropFields("only"))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.concat("base", terms)).alias("spans"),
+    )
