@@ -6,11 +6,15 @@ document, with checksums in place of long texts and lists.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm.decontaminate import find_contamination
 from payledger.llm.near_duplicates import near_duplicates
+from payledger.llm.pieces import decode_documents, encode_documents
 from payledger.llm.privacy import PATTERNS, find_private_spans, listed
 from payledger.llm.repeats import remove_repeated_passages
 from payledger.llm.rules import BASE, accepted, rule_ledger
@@ -67,3 +71,20 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.concat("base", terms)).alias("spans"),
     )
+
+
+def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's pieces and the text they decode to, as checksums.
+
+    ``model_file`` defaults to the 32,000-piece BPE model in ``TOKENIZER_DIR``.
+    """
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = Path(path).read_bytes()
+    encoded = encode_documents(_table(spark, folder, "documents"), model)
+    return decode_documents(encoded, model).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("ends", 256).alias("ends_sha256"),
+    )
