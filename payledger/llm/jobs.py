@@ -9,11 +9,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm.decontaminate import find_contamination
 from payledger.llm.near_duplicates import near_duplicates
+from payledger.llm.neighbours import fit_neighbours, score_quality
 from payledger.llm.pieces import decode_documents, encode_documents
 from payledger.llm.privacy import PATTERNS, find_private_spans, listed
 from payledger.llm.repeats import remove_repeated_passages
@@ -88,3 +89,22 @@ def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None =
         F.sha2("text", 256).alias("decoded_sha256"),
         F.sha2("ends", 256).alias("ends_sha256"),
     )
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from three quarters of the labels."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    training = documents.select("doc_id", "text").join(labels.where(~_held_out(4, 2)), "doc_id")
+    scored = score_quality(documents, fit_neighbours(documents, training))
+    return scored.select(
+        "doc_id",
+        _held_out(4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
