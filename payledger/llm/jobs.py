@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payledger.llm.decontaminate import find_contamination
+from payledger.llm.language import fit_languages, identify_languages
 from payledger.llm.near_duplicates import near_duplicates
 from payledger.llm.neighbours import fit_neighbours, score_quality
 from payledger.llm.pieces import decode_documents, encode_documents
@@ -108,3 +109,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents."""
+    documents = _table(spark, folder, "documents")
+    found = identify_languages(documents, fit_languages(documents.where(~_held_out(3, 1))))
+    return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
