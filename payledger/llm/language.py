@@ -22,7 +22,7 @@ HIDDEN = 8
 STRETCH = 96
 # Texts used for training, of each language; of each, one stretch per round.
 ROWS_PER_LANGUAGE = 500
-ROUNDS = 60
+ROUNDS = 40
 _SIDE_BY_SIDE = 2048
 UNDETERMINED = "und"
 
@@ -47,30 +47,32 @@ class LanguageModel:
     bias: np.ndarray
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.negative(x, out=x)
-    np.exp(x, out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
-
-
 def _run(net: Direction, codes: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-    """States after every step, codes being steps x texts; and what training needs."""
+    """States after every step (steps x hidden x texts), codes being steps x texts.
+
+    With ``keep``, also what the way back needs. A gate is (1 + tanh) / 2.
+    """
     steps, n = codes.shape
-    h = np.zeros((n, HIDDEN), dtype=np.float32)
-    states, trace = np.empty((steps, n, HIDDEN), dtype=np.float32), []
+    turned = np.ascontiguousarray(net.state.T)
+    h = np.zeros((HIDDEN, n), dtype=np.float32)
+    states, trace = np.empty((steps, HIDDEN, n), dtype=np.float32), []
+    x = np.empty((3 * HIDDEN, n), dtype=np.float32)
     for t in range(steps):
-        x = net.inputs[codes[t]]
-        u = h @ net.state
-        gates = _sigmoid(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        inner = u[:, 2 * HIDDEN :]
-        new = _sigmoid(2 * (x[:, 2 * HIDDEN :] + r * inner))
-        new *= 2
-        new -= 1
+        x[:] = net.inputs[codes[t]].T
+        u = turned @ h
+        gates, new, inner = x[: 2 * HIDDEN], x[2 * HIDDEN :], u[2 * HIDDEN :]
+        gates += u[: 2 * HIDDEN]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        z, r = gates[:HIDDEN], gates[HIDDEN:]
+        new += r * inner
+        np.tanh(new, out=new)
         if keep:
-            trace.append((h, z, r, inner, new))
-        h = new + z * (h - new)
+            trace.append((h, z.copy(), r.copy(), inner, new.copy()))
+        h = h - new
+        h *= z
+        h += new
         states[t] = h
     return states, trace
 
@@ -83,26 +85,23 @@ def _back(net: Direction, codes: np.ndarray, trace: list, d_states: np.ndarray)
         before, z, r, inner, new = trace[t]
         d_h = d_h + d_states[t]
         d_new = d_h * (1 - z) * (1 - new * new)
-        d_z = d_h * (before - new) * z * (1 - z)
-        d_r = d_new * inner * r * (1 - r)
-        d_u = np.concatenate((d_z, d_r, d_new * r), axis=1)
-        np.add.at(d_inputs, codes[t], np.concatenate((d_z, d_r, d_new), axis=1))
-        d_state += before.T @ d_u
-        d_h = d_h * z + d_u @ net.state.T
+        d_z = d_h * (before - new) * 2 * z * (1 - z)
+        d_r = d_new * inner * 2 * r * (1 - r)
+        d_u = np.concatenate((d_z, d_r, d_new * r))
+        np.add.at(d_inputs, codes[t], np.concatenate((d_z, d_r, d_new)).T)
+        d_state += before @ d_u.T
+        d_h = d_h * z + net.state @ d_u
     return [d_inputs, d_state]
 
 
-def _probabilities(model: LanguageModel, codes: np.ndarray) -> np.ndarray:
-    """Language probabilities of every position."""
-    ahead, _ = _run(model.forward, codes)
-    back, _ = _run(model.backward, codes[::-1])
-    return _softmax(ahead @ model.forward.out + back[::-1] @ model.backward.out + model.bias)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
+def _probabilities(model: LanguageModel, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Language probabilities of every position: steps x languages x texts."""
+    x = np.matmul(model.forward.out.T, ahead)
+    x += np.matmul(model.backward.out.T, back[::-1])
+    x += model.bias[:, None]
+    x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= x.sum(axis=1, keepdims=True)
     return x
 
 
@@ -141,17 +140,17 @@ def train(texts: list[bytes], labels: np.ndarray, languages: list[str], seed: in
 def _gradients(model: LanguageModel, codes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     ahead, ahead_trace = _run(model.forward, codes, keep=True)
     back, back_trace = _run(model.backward, codes[::-1], keep=True)
-    d = _softmax(ahead @ model.forward.out + back[::-1] @ model.backward.out + model.bias)
-    d[:, np.arange(len(labels)), labels] -= 1
-    d *= ((codes < 256) / max(1, (codes < 256).sum()))[:, :, None].astype(np.float32)
+    d = _probabilities(model, ahead, back)
+    d[:, labels, np.arange(len(labels))] -= 1
+    d *= ((codes < 256) / max(1, (codes < 256).sum()))[:, None].astype(np.float32)
     out = []
     for net, states, trace, d_out, seen in (
         (model.forward, ahead, ahead_trace, d, codes),
         (model.backward, back, back_trace, d[::-1], codes[::-1]),
     ):
-        out += _back(net, seen, trace, d_out @ net.out.T)
-        out.append(np.einsum("tbh,tbk->hk", states, d_out))
-    return [*out, d.sum(axis=(0, 1))]
+        out += _back(net, seen, trace, np.matmul(net.out, d_out))
+        out.append(np.einsum("thb,tkb->hk", states, d_out))
+    return [*out, d.sum(axis=(0, 2))]
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
@@ -193,8 +192,9 @@ def _pooled(model: LanguageModel, block: words.TextBlock) -> np.ndarray:
         places = low + np.arange(STRETCH)[:, None]
         inside = places < block.offsets[own + 1]
         codes = np.where(inside, data[places], 256)
-        found = _probabilities(model, codes)
-        np.add.at(total, own, np.einsum("tbk,tb->bk", found, inside.astype(np.float32)))
+        found = _probabilities(model, _run(model.forward, codes)[0], _run(model.backward, codes[::-1])[0])
+        found *= inside[:, None]
+        np.add.at(total, own, found.sum(axis=0).T)
     return total / np.maximum(sizes, 1)[:, None]
 
 
