@@ -20,6 +20,7 @@ from payledger.llm.pieces import decode_documents, encode_documents
 from payledger.llm.privacy import PATTERNS, find_private_spans, listed
 from payledger.llm.repeats import remove_repeated_passages
 from payledger.llm.rules import BASE, accepted, rule_ledger
+from payledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +117,17 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     found = identify_languages(documents, fit_languages(documents.where(~_held_out(3, 1))))
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    training = documents.select("doc_id", "text").join(labels.where(~_held_out(5, 0)), "doc_id")
+    scored = score_toxicity(documents, fit_toxicity(documents, training))
+    return scored.select(
+        "doc_id",
+        _held_out(5, 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -127,16 +127,25 @@ def find_words(block: TextBlock, word_bytes: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
-def word_hashes(block: TextBlock, words: Words, fold: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit hash of every word, after mapping its bytes through ``fold``.
+class SpanHashes:
+    """64-bit hashes of any byte spans of a block, after mapping through ``fold``.
 
-    Polynomial hashes over random byte codes: one running sum serves all words.
+    Polynomial hashes over random byte codes: one running sum serves all spans.
     """
-    codes = _BYTE_CODES if fold is None else _BYTE_CODES[fold]
-    up, down = _POWERS.upto(len(block.data) + 1)
-    sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
-    np.cumsum(codes[block.data] * up[:-1], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * down[words.starts])
+
+    def __init__(self, block: TextBlock, fold: np.ndarray | None = None) -> None:
+        codes = _BYTE_CODES if fold is None else _BYTE_CODES[fold]
+        up, self._down = _POWERS.upto(len(block.data) + 1)
+        self._sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
+        np.cumsum(codes[block.data] * up[:-1], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
+def word_hashes(block: TextBlock, words: Words, fold: np.ndarray | None = None) -> np.ndarray:
+    """A hash of every word, after mapping its bytes through ``fold``."""
+    return SpanHashes(block, fold)(words.starts, words.ends)
 
 
 def gram_hashes(hashes: np.ndarray, n: int, salt: int = 0) -> np.ndarray:
