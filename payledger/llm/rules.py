@@ -147,6 +147,7 @@ def keep_good_documents(documents: DataFrame, policy: Policy = DEFAULT) -> DataF
     Documents are told apart by doc_id, so of repeated ids all go or none, and
     rows without an id are judged together.
     """
-    rejected = accepted(rule_ledger(documents), policy).where("not kept")
-    ids = materialize(rejected.select(F.col("doc_id").alias("_rejected")).distinct())
-    return documents.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("_rejected")), "left_anti")
+    # Stored first: a filter on the ledger would otherwise measure texts again.
+    ledger = materialize(rule_ledger(documents))
+    rejected = accepted(ledger, policy).where("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
+    return documents.join(rejected, F.col("doc_id").cast("long").eqNullSafe(F.col("_rejected")), "left_anti")
