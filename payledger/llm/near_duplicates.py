@@ -6,9 +6,9 @@ Of each minimum two bits are kept, and candidates whose packed bits agree too
 rarely for the threshold, after correction for chance, are dropped. The rest is
 confirmed on the full shingle sets, and confirmed links are joined to classes.
 
-A band may hold any number of nodes, so its pairs are never all made. First each
-node is compared with one node per band, the same for all. Only nodes that this
-leaves in different classes are then compared with each other.
+A band may hold any number of nodes, so its pairs are never all made. In a few
+turns, each node is compared with one other per band, drawn anew every turn. Only
+nodes that this leaves in different classes are then compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ KEPT_BITS = 2
 # An estimate from 128 minima is off by 0.042 at a similarity of 0.8; pairs
 # five such errors below the threshold are dropped without a look at their sets.
 ESTIMATE_MARGIN = 0.21
+# Rounds of comparison with one node per band before any pairs are made.
+HUB_TURNS = 2
+# Nodes that share a band and stay unlinked are told apart by longer signatures:
+# 2,048 single bits, off by 0.013 at a similarity of 0.8.
+FINE_HASHES, FINE_MARGIN = 2048, 0.066
 # Bits of the set that says whose shingles to send: 16 MB.
 NEEDED_BITS = 1 << 27
 
@@ -93,6 +98,24 @@ def _signatures(ids: pa.Array, block: words.TextBlock, size: int) -> pa.RecordBa
     )
 
 
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit each of many minima, for sets that short signatures can't tell apart."""
+    factors = words.mix(np.arange(HASHES + 1, HASHES + FINE_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    shifts = np.arange(64, dtype=np.uint64)
+    for batch in batches:
+        lists = batch.column(1)
+        bounds = lists.offsets.to_numpy()
+        shingles = lists.values.to_numpy().view(np.uint64)[bounds[0] : bounds[-1]]
+        low = np.empty((len(batch), FINE_HASHES), dtype=np.uint64)
+        for i, factor in enumerate(factors):
+            low[:, i] = words.mix(np.minimum.reduceat(shingles * factor, bounds[:-1] - bounds[0])) & np.uint64(1)
+        packed = np.bitwise_or.reduce(low.reshape(len(batch), -1, 64) << shifts, axis=2)
+        lengths = np.full(len(batch), FINE_HASHES // 64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), words.list_array(words.signed(packed.reshape(-1)), lengths)], names=["node", "fine"]
+        )
+
+
 def _estimated(a: str, b: str) -> Column:
     """Similarity from packed bits: the share of equal minima beyond chance."""
     lanes = "6148914691236517205L"  # every second bit
@@ -104,24 +127,24 @@ def _estimated(a: str, b: str) -> Column:
     return F.expr(f"(1 - ({unequal}) / {HASHES}.0D - {chance}D) / (1 - {chance}D)")
 
 
+def _finely_estimated(a: str, b: str) -> Column:
+    unequal = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(FINE_HASHES // 64))
+    return F.expr(f"1 - 2 * ({unequal}) / {FINE_HASHES}.0D")
+
+
 def _needed_bit(ids: np.ndarray) -> np.ndarray:
     return (words.mix(ids.view(np.uint64)) % np.uint64(NEEDED_BITS)).astype(np.int64)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose full shingle sets are similar enough."""
-    needed = materialize(
-        pairs.select(F.explode(F.array("a", "b")).alias("node"))
-        .distinct()
-        .join(nodes.select("node", "set_id", "doc_id"), "node")
-    )
+def _stored_sets(nodes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """Full shingle sets of ``nodes`` (node, doc_id): node, shingles."""
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield bits.position_rows(_needed_bit(batch.column(0).to_numpy()))
 
     wanted = documents.sparkSession.sparkContext.broadcast(
-        bits.shared_bits(needed.select("doc_id").mapInArrow(positions, bits.POSITIONS_SCHEMA), NEEDED_BITS, 1)
+        bits.shared_bits(nodes.select("doc_id").mapInArrow(positions, bits.POSITIONS_SCHEMA), NEEDED_BITS, 1)
     )
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +162,12 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
                     names=["doc_id", "shingles"],
                 )
 
-    sets = materialize(
-        documents.mapInArrow(shingles, "doc_id long, shingles array<long>")
-        .join(needed.select("node", "doc_id"), "doc_id")
-        .select("node", "shingles")
-    )
+    found = documents.mapInArrow(shingles, "doc_id long, shingles array<long>")
+    return materialize(found.join(nodes.select("node", "doc_id"), "doc_id").select("node", "shingles"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose full shingle sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
@@ -202,44 +226,58 @@ def near_duplicates(
 
 def _links(nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links that hold every class of similar nodes together."""
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = materialize(banded.join(hubs.select("band", "hub"), "band"))
-    packed = nodes.select("node", "packed")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        with_a = packed.select(F.col("node").alias("a"), F.col("packed").alias("of_a"))
-        with_b = packed.select(F.col("node").alias("b"), F.col("packed").alias("of_b"))
-        near = _estimated("of_a", "of_b") >= percent / 100 - ESTIMATE_MARGIN
-        return pairs.join(with_a, "a").join(with_b, "b").where(near).select("a", "b")
-
-    to_hubs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    first = materialize(_confirmed(materialize(similar(to_hubs)), nodes, documents, size, percent))
-    classes = connected_components(first)
-    placed = (
-        members.join(classes, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(packed, "node")
+    banded = nodes.select("node", "packed", F.explode("bands").alias("band"))
+    crowded = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = materialize(banded.join(crowded.select("band"), "band"))
+    sets = _stored_sets(
+        members.select("node").distinct().join(nodes.select("node", "doc_id"), "node"), documents, size
+    )
+    near = _estimated("x.packed", "y.packed") >= percent / 100 - ESTIMATE_MARGIN
+    links = None
+    for turn in range(HUB_TURNS):
+        unsettled = _unsettled(members, links)
+        # Another node for every band and turn, so that outliers of a class meet
+        # many of its nodes and few are left for the last comparison.
+        rank = F.xxhash64("node", "band", F.lit(turn))
+        hubs = unsettled.groupBy("band").agg(F.min_by(F.struct("node", "component", "packed"), rank).alias("y"))
+        pairs = (
+            unsettled.alias("x")
+            .join(hubs, "band")
+            .where((F.col("x.component") != F.col("y.component")) & near)
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        )
+        found = _confirmed(pairs.distinct(), sets, percent)
+        links = materialize(found if links is None else links.unionByName(found))
+    rest = _unsettled(members, links)
+    fine = sets.join(rest.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _fine_signatures, "node long, fine array<long>"
+    )
+    rest = materialize(rest.join(fine, "node").join(nodes.select("node", "bands"), "node"))
+    apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+    nearer = _finely_estimated("x.fine", "y.fine") >= percent / 100 - FINE_MARGIN
+    # A pair is made in the first of the bands that it shares.
+    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    across = (
+        rest.alias("x")
+        .join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & apart & near & nearer & first)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    )
+    return materialize(links.unionByName(_confirmed(across, sets, percent)))
+
+
+def _unsettled(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``members`` of bands with nodes of several classes, with those classes."""
+    if links is None:
+        return members.withColumn("component", F.col("node"))
+    placed = members.join(connected_components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
-    open_bands = (
+    several = (
         placed.groupBy("band")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
-        .select("band")
     )
-    rest = materialize(placed.join(open_bands, "band"))
-    # Pairs with the band's hub have been compared.
-    one, other = rest.alias("x"), rest.alias("y")
-    across = one.join(
-        other,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.node") != F.col("x.hub"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (_estimated("x.packed", "y.packed") >= percent / 100 - ESTIMATE_MARGIN),
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    second = _confirmed(materialize(across.distinct()), nodes, documents, size, percent)
-    return materialize(first.unionByName(second))
+    return materialize(placed.join(several.select("band"), "band"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
