@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm import words
+from payledger.llm.samples import labelled_sample
 
 PAIR_TERMS = 2048
 FORM_TERMS = 256
@@ -116,15 +117,8 @@ def fit_neighbours(documents: DataFrame, labelled: DataFrame, rows_per_label: in
     """
     frequencies, total = document_frequencies(documents)
     weights = (np.log((1 + total) / (1 + frequencies)) + 0.3).astype(np.float32)
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Ranks are taken over ids alone; only the chosen rows' texts are read.
-    chosen = (
-        labelled.where("label in (0, 1)")
-        .select("doc_id", "label")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= rows_per_label)
-        .select("doc_id", "label")
-    )
+    # Only the chosen rows' texts are read; the sample bounds the broadcast.
+    chosen = F.broadcast(labelled_sample(labelled, {0: rows_per_label, 1: rows_per_label}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +129,7 @@ def fit_neighbours(documents: DataFrame, labelled: DataFrame, rows_per_label: in
                     names=["label", "counts"],
                 )
 
-    texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("label").cast("int"), "text")
+    texts = labelled.where("label in (0, 1)").join(chosen, "doc_id").select(F.col("label").cast("int"), "text")
     rows = texts.mapInArrow(count, "label int, counts binary").collect()  # at most twice rows_per_label
     if not rows:
         return NeighbourModel(weights, np.zeros((TERMS, LATENT), np.float32), np.zeros((1, LATENT), np.float32), np.array([0.5]))

@@ -15,10 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm import words
+from payledger.llm.samples import labelled_sample
 
 # Letters that digits and symbols stand for.
 LOOKALIKES = {
@@ -179,15 +180,9 @@ def _measures(model: ToxicityModel, block: words.TextBlock, test: Callable) -> n
 
 
 def _sample(labelled: DataFrame) -> DataFrame:
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("label in (0, 1)")
-        .select("doc_id", "label")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= F.when(F.col("label") == 1, TOXIC_ROWS).otherwise(CLEAN_ROWS))
-        .select("doc_id", (F.col("place") % 2).alias("half"))
-    )
-    return labelled.select("doc_id", "text", F.col("label").cast("int")).join(F.broadcast(chosen), "doc_id")
+    chosen = labelled_sample(labelled, {1: TOXIC_ROWS, 0: CLEAN_ROWS})
+    rows = labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
+    return rows.join(F.broadcast(chosen), "doc_id")  # bounded by the sample's size
 
 
 def _text_counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
@@ -237,7 +232,7 @@ def fit_toxicity(documents: DataFrame, labelled: DataFrame) -> ToxicityModel:
                 yield pa.RecordBatch.from_arrays([labels, *(pa.array(c) for c in found.T[1:])], names=["label", "a", "b"])
 
     second = sample.where("half = 0").select("text", "label").mapInArrow(measure, "label int, a double, b double")
-    rows = np.array([tuple(r) for r in second.collect()], dtype=float).reshape(-1, 3)  # at most 4,500
+    rows = np.array([tuple(r) for r in second.collect()], dtype=float).reshape(-1, 3)  # about 4,500 at most
     sample.unpersist()
     if len(set(rows[:, 0])) == 2:
         model.weights = _logistic(np.column_stack((np.ones(len(rows)), rows[:, 1:])), rows[:, 0])
