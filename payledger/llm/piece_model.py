@@ -16,7 +16,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 _NONE = np.int32(2**31 - 1)
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 250_000
 # Words up to this length are merged side by side, longer ones on their own.
 _BATCH_CHARS = 48
 _TABLE_BITS = 20

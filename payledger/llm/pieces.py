@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from payledger.llm.piece_model import PieceModel
 
 # Texts encoded at once; bounds a task's memory beside one long text.
-_BATCH_CHARS = 2_000_000
+_BATCH_CHARS = 1_000_000
 
 _ENCODED_SCHEMA = "doc_id long, n_tokens long, ids binary, ends binary"
 
