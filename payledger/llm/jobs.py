@@ -84,12 +84,14 @@ def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None =
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = Path(path).read_bytes()
     encoded = encode_documents(_table(spark, folder, "documents"), model)
-    return decode_documents(encoded, model).select(
+    # Spans are summed up first, so that decoding carries the ids alone.
+    summed = encoded.select("doc_id", "n_tokens", "ids", F.sha2("ends", 256).alias("ends_sha256"))
+    return decode_documents(summed, model).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
-        F.sha2("ends", 256).alias("ends_sha256"),
+        "ends_sha256",
     )
 
 

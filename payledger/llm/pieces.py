@@ -15,6 +15,7 @@ from payledger.llm.piece_model import PieceModel
 
 # Texts encoded at once; bounds a task's memory beside one long text.
 _BATCH_CHARS = 1_000_000
+_DECODED_ROWS = 500
 
 _ENCODED_SCHEMA = "doc_id long, n_tokens long, ids binary, ends binary"
 
@@ -80,14 +81,16 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _model(shared.value)
-        for batch in batches:
-            texts = [
-                None if ids is None else pieces.decode(np.frombuffer(ids, "<u4").tolist())
-                for ids in batch.column(place).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
-            )
+        for whole in batches:
+            for start in range(0, len(whole), _DECODED_ROWS):
+                batch = whole.slice(start, _DECODED_ROWS)
+                texts = [
+                    None if ids is None else pieces.decode(np.frombuffer(ids, "<u4").tolist())
+                    for ids in batch.column(place).to_pylist()
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"]
+                )
 
     schema = T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())])
     return encoded.mapInArrow(decode, schema)
