@@ -67,7 +67,7 @@ def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "false")
         .load(folder)
-        .select(F.regexp_replace("path", "^file:", "").alias("path"), "content")
+        .select(F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "").alias("path"), "content")
     )
     return binary.mapInArrow(_decode_batches, SHEET_CELLS_SCHEMA)
 
@@ -85,7 +85,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     rows["sheet_name"].append(sheet_name)
                     rows["row_index"].append(row_index)
                     rows["cells"].append(cells)
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, TypeError):
+            except Exception:  # a damaged file, however it fails, must not stop the scan
                 continue
             if rows["path"]:
                 yield pa.RecordBatch.from_pydict(
