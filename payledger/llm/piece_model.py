@@ -102,13 +102,45 @@ class PairTable:
         return out
 
 
-class PieceModel:
+class PieceSurfaces:
+    """The bytes that each piece stands for; all that decoding needs."""
+
+    def __init__(self, serialized: bytes) -> None:
+        proto = sentencepiece_model_pb2.ModelProto()
+        proto.ParseFromString(serialized)
+        self.normalizer = proto.normalizer_spec
+        kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+        self.surfaces: list[bytes] = []
+        for piece in proto.pieces:
+            surface = piece.piece.replace(SPACE, " ").encode()
+            if piece.type == kinds.BYTE:
+                surface = bytes([int(piece.piece[3:5], 16)])
+            elif piece.type == kinds.CONTROL:
+                surface = b""
+            elif piece.type == kinds.UNKNOWN:
+                surface = proto.trainer_spec.unk_surface.encode()
+            self.surfaces.append(surface)
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of piece ids. Bytes that are no UTF-8 become U+FFFD."""
+        surfaces = self.surfaces
+        data = b"".join([surfaces[i] for i in ids])
+        spec = self.normalizer
+        if spec.remove_extra_whitespaces:
+            data = data.lstrip(b" ")
+        elif spec.add_dummy_prefix and data[:1] == b" ":
+            data = data[1:]
+        return data.decode("utf-8", "replace")
+
+
+class PieceModel(PieceSurfaces):
     """Encoding and decoding as the model file defines them."""
 
     def __init__(self, serialized: bytes) -> None:
+        super().__init__(serialized)
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(serialized)
-        trainer, self.normalizer = proto.trainer_spec, proto.normalizer_spec
+        trainer = proto.trainer_spec
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         if trainer.model_type != trainer.BPE or not trainer.byte_fallback:
             raise ValueError("Only BPE models with byte fallback are supported")
@@ -119,21 +151,12 @@ class PieceModel:
         self.begin, self.end = trainer.bos_id, trainer.eos_id
         self.byte_ids = np.zeros(256, dtype=np.int64)
         self.ids: dict[str, int] = {}
-        self.surfaces: list[bytes] = []
         scores = []
         for i, piece in enumerate(proto.pieces):
-            surface = piece.piece.replace(SPACE, " ").encode()
             if piece.type == kinds.BYTE:
-                value = int(piece.piece[3:5], 16)
-                self.byte_ids[value] = i
-                surface = bytes([value])
-            elif piece.type == kinds.CONTROL:
-                surface = b""
-            elif piece.type == kinds.UNKNOWN:
-                surface = trainer.unk_surface.encode()
-            else:
+                self.byte_ids[self.surfaces[i][0]] = i
+            elif piece.type not in (kinds.CONTROL, kinds.UNKNOWN):
                 self.ids[piece.piece.replace(SPACE, " ")] = i
-            self.surfaces.append(surface)
             scores.append(piece.score)
         self.sizes = np.array([len(s) for s in self.surfaces])
         self._rank_pairs(np.array(scores))
@@ -316,17 +339,6 @@ class PieceModel:
     def _rank_of(self, left: int, right: int) -> int:
         return int(self.pairs.ranks(np.array([left]), np.array([right]))[0])
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of piece ids. Bytes that are no UTF-8 become U+FFFD."""
-        surfaces = self.surfaces
-        data = b"".join([surfaces[i] for i in ids])
-        spec = self.normalizer
-        if spec.remove_extra_whitespaces:
-            data = data.lstrip(b" ")
-        elif spec.add_dummy_prefix and data[:1] == b" ":
-            data = data[1:]
-        return data.decode("utf-8", "replace")
-
 
 # Spaces, and the characters up to the next space.
 _WORDS = re.compile(" *[^ ]+| +")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payledger.llm.piece_model import PieceModel
+from payledger.llm.piece_model import PieceModel, PieceSurfaces
 
 # Texts encoded at once; bounds a task's memory beside one long text.
 _BATCH_CHARS = 1_000_000
@@ -26,6 +26,12 @@ def _model(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
 
 
+@lru_cache(maxsize=2)
+def _surfaces(serialized: bytes) -> PieceSurfaces:
+    """Decoding runs in workers of its own, without the encoder's tables."""
+    return PieceSurfaces(serialized)
+
+
 def _portions(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
     start, chars = 0, 0
     for i, text in enumerate(texts):
@@ -80,7 +86,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     place = encoded.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _model(shared.value)
+        pieces = _surfaces(shared.value)
         for whole in batches:
             for start in range(0, len(whole), _DECODED_ROWS):
                 batch = whole.slice(start, _DECODED_ROWS)
