@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ from payledger import rules
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _INNER_SPACE = r"(?U)\s+"
 
+# Latin capitals with accents, and with strokes, which Unicode doesn't take apart.
+_PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if letter.isupper() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
+} | dict(zip("ØŁĐĦŦ", "OLDHT", strict=True))
+
 
 def strip(col: Column | str) -> Column:
     """Remove surrounding Unicode white space, like Python's ``str.strip``."""
@@ -34,7 +43,8 @@ def loose_name(col: Column | str) -> Column:
     """Upper-case name with single inner spaces and no accents, for matching
     spelling variants of one person."""
     collapsed = F.regexp_replace(strip(col), _INNER_SPACE, " ")
-    return F.translate(F.upper(collapsed), rules.ACCENTED_UPPER, rules.PLAIN_UPPER)
+    plain = F.translate(F.upper(collapsed), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"\p{M}", "")
 
 
 def _col(col: Column | str) -> Column:

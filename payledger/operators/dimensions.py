@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger import rules
-from payledger.operators.keys import SMALL_TABLE_ROWS, Inserted, insert_if_absent
+from payledger.operators.keys import Inserted, insert_if_absent
 
 
 # A whole number with optional sign and surrounding white space.
@@ -52,7 +52,7 @@ def new_divisions(staging: DataFrame, existing: DataFrame) -> Inserted:
         .select(F.col("direccion").alias("name"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["name"], small_rows=SMALL_TABLE_ROWS)
+    return insert_if_absent(existing, names, ["name"])
 
 
 def new_types(staging: DataFrame, existing: DataFrame) -> Inserted:
@@ -62,7 +62,7 @@ def new_types(staging: DataFrame, existing: DataFrame) -> Inserted:
         .select(F.col("estatus").alias("description"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["description"], small_rows=SMALL_TABLE_ROWS)
+    return insert_if_absent(existing, names, ["description"])
 
 
 def new_positions(staging: DataFrame, existing: DataFrame) -> Inserted:
@@ -72,7 +72,7 @@ def new_positions(staging: DataFrame, existing: DataFrame) -> Inserted:
         .select(F.col("posicion").alias("name"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["name"], small_rows=SMALL_TABLE_ROWS)
+    return insert_if_absent(existing, names, ["name"])
 
 
 def payroll_description(payroll_date: Column, months=rules.MONTHS_TITLE) -> Column:
@@ -90,7 +90,7 @@ def new_payrolls(staging: DataFrame, existing: DataFrame) -> Inserted:
     """One payroll per staged period the payroll table lacks, in date order."""
     dates = staging.select(F.col("fecha").alias("payroll_date")).distinct()
     rows = dates.select("payroll_date", payroll_description(F.col("payroll_date")).alias("description"))
-    return insert_if_absent(existing, rows, ["payroll_date"], small_rows=SMALL_TABLE_ROWS)
+    return insert_if_absent(existing, rows, ["payroll_date"])
 
 
 def org_tuples(staging: DataFrame) -> DataFrame:
@@ -130,7 +130,6 @@ def new_departments(
         rows,
         ["branch_id", "division_id", "name"],
         ["branch_id", "division_id", "name"],
-        small_rows=SMALL_TABLE_ROWS,
     )
 
 
@@ -169,7 +168,7 @@ def new_department_positions(
         F.min("min_salary").cast("decimal(19,2)").alias("base_salary")
     )
     return insert_if_absent(
-        existing, rows, ["department_id", "position_id"], small_rows=SMALL_TABLE_ROWS
+        existing, rows, ["department_id", "position_id"]
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payledger.operators.keys import SMALL_TABLE_ROWS, Inserted, insert_if_absent
+from payledger.operators.keys import Inserted, insert_if_absent
 from payledger.operators.people import PERSON, full_name, source_order
 
 
@@ -190,7 +190,7 @@ def employee_spells(monthly: DataFrame) -> DataFrame:
 def insert_spells(monthly: DataFrame, existing: DataFrame) -> Inserted:
     """History after inserting spells whose (employee_id, start_date) is new."""
     return insert_if_absent(
-        existing, employee_spells(monthly), ["employee_id", "start_date"], small_rows=SMALL_TABLE_ROWS
+        existing, employee_spells(monthly), ["employee_id", "start_date"]
     )
 
 

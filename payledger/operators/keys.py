@@ -10,16 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.session import new_run_dir, work_dir
-
-# New rows up to this count are numbered in one ordered window after a
-# count; larger sets take the distributed range-partitioned path.
-SMALL_TABLE_ROWS = 1_000_000
+from payledger.session import new_run_dir
 
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
@@ -39,69 +35,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def checkpoint_in_place(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` keeping its partitions, in order, as they are.
-
-    Persisted first so that writing the checkpoint files reuses the computed
-    blocks instead of running the plan a second time.
-    """
-    work_dir(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def with_sequential_ids(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    start: Column | int = 0,
-    id_col: str = "id",
-    partitions: int | None = None,
-    small_rows: int | None = None,
+    df: DataFrame, order_cols: Sequence[str], start: int = 0, id_col: str = "id"
 ) -> DataFrame:
     """Add ``id_col`` = start + 1, start + 2, ... in ``order_cols`` order.
 
     ``order_cols`` must be unique in ``df``. The rows are range-partitioned on
-    the order and checkpointed, so every partition holds one contiguous key
-    range in a fixed place; each partition's row count then gives its offset.
-    Only the per-partition counts, one row per partition, are broadcast, so
-    no task ever sees more than its own range and the ids are the same on
-    any recomputation.
+    the order and written once with their partition and their place in it, so
+    ids are the same on any later read. Each partition's row count, one number
+    per partition, then gives its offset.
     """
-    spark = df.sparkSession
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
-    base = start if isinstance(start, Column) else F.lit(start)
-    if small_rows is not None:
-        df = materialize(df)
-        if df.count() <= small_rows:
-            # Size checked above: one ordered window over at most small_rows
-            # materialised rows; the order is total, so ids never change.
-            window = Window.orderBy(*ordered)
-            return df.withColumn(id_col, (base + F.row_number().over(window)).cast("long"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpoint_in_place(df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered))
-    indexed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
+    part = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT)
+    placed = materialize(
+        df.repartitionByRange(*ordered).sortWithinPartitions(*ordered).withColumns({"_part": part, "_place": place})
     )
-    indexed = indexed.withColumn(
-        "_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), _PARTITION_SHIFT)
-    )
-    counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_rows").over(_all_partitions_window()) - F.col("_rows")).alias("_offset"),
-    )
-    out = indexed.join(F.broadcast(offsets), "_pid").withColumn(
-        id_col, (base + F.col("_offset") + F.col("_local") + 1).cast("long")
-    )
-    return out.drop("_pid", "_local", "_offset")
-
-
-def _all_partitions_window():
-    # One row per partition, so a single ordered window is bounded.
-    return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = dict(placed.groupBy("_part").count().collect())
+    offsets = list(accumulate((rows.get(i, 0) for i in range(max(rows, default=0))), initial=start))
+    offset = F.element_at(F.array(*map(F.lit, offsets)).cast("array<long>"), F.col("_part") + 1)
+    return placed.withColumn(id_col, offset + F.col("_place") + 1).drop("_part", "_place")
 
 
 def max_id(existing: DataFrame, id_col: str = "id") -> int:
@@ -127,28 +80,18 @@ def insert_if_absent(
     key_cols: Sequence[str],
     order_cols: Sequence[str] | None = None,
     id_col: str | None = "id",
-    small_rows: int | None = None,
 ) -> Inserted:
     """Append the ``candidates`` whose key ``existing`` lacks.
 
     ``candidates`` holds one row per key and every column of the table but
     ``id_col``. New ids continue after the largest existing id, in
-    ``order_cols`` order (the key by default). Keys must be non-NULL. When
-    the new rows number at most ``small_rows`` they are numbered in one
-    window; otherwise, or when ``small_rows`` is None, by the distributed
-    path of ``with_sequential_ids``.
+    ``order_cols`` order (the key by default). Keys must be non-NULL. New rows
+    are written once, before they can be appended to what they are read from.
     """
     absent = candidates.join(existing.select(*key_cols), list(key_cols), "left_anti")
-    columns = existing.columns
     if id_col is None:
-        numbered = absent
+        new_rows = materialize(absent)
     else:
-        numbered = with_sequential_ids(
-            absent,
-            order_cols or key_cols,
-            start=max_id(existing, id_col),
-            id_col=id_col,
-            small_rows=small_rows,
-        )
-    new_rows = materialize(numbered.select(*columns))
+        new_rows = with_sequential_ids(absent, order_cols or key_cols, max_id(existing, id_col), id_col)
+    new_rows = new_rows.select(*existing.columns)
     return Inserted(existing.unionByName(new_rows), new_rows)

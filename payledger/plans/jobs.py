@@ -29,7 +29,7 @@ from payledger.plans.model import ModelBuild, ModelStore, load_model
 from payledger.plans.pipeline import LoadPaths, run_payroll_load as run_load
 from payledger.session import new_run_dir
 from payledger.sources.staging_store import read_staging, replace_staging
-from payledger.sources.tables import SEED_TABLES, read_table, seed_tables, spread_out
+from payledger.sources.tables import SEED_TABLES, read_table, seed_tables
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +103,9 @@ def extract_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every workbook: written as a table, then read back."""
     scan = _scan(spark, folder)
-    return ingest.ingest_audit(_files(spark, folder), scan, ingest.workbook_layouts(scan))
+    return materialize(ingest.ingest_audit(_files(spark, folder), scan, materialize(ingest.workbook_layouts(scan))))
 
 
 # Cleaning and backfill ----------------------------------------------------
@@ -155,7 +156,7 @@ def build_staging(spark: SparkSession, folder: str) -> DataFrame:
     rows read them.
     """
     path = new_run_dir(spark, "staging") + "/staging"
-    replace_staging(backfill.build_staging(spread_out(materialize(_extracted(spark, folder)))), path)
+    replace_staging(backfill.build_staging(materialize(_extracted(spark, folder))), path)
     return read_staging(spark, path)
 
 
@@ -175,7 +176,7 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     empty table still has its row."""
     names = ("staging_payroll", "branch", *sorted(set(SEED_TABLES.values())))
     counts = [
-        read_table(spark, folder, name, spread=False)
+        read_table(spark, folder, name)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table"), "rows")
         for name in names
@@ -188,8 +189,7 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged full name with a sequential id in name order, numbered
-    by the path large tables take: range partitions, a checkpoint, and
-    per-partition offsets."""
+    from range partitions and their offsets."""
     names = (
         _staging(spark, folder)
         .select(full_name().alias("name"))

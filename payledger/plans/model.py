@@ -22,8 +22,9 @@ from payledger.sources.tables import (
     MODEL_ORDER,
     MODEL_SCHEMAS,
     conform_to,
-    empty_model_table,
+    empty_table,
 )
+from payledger.sources.writes import add_write, finished_writes
 
 
 class ModelBuild:
@@ -50,7 +51,7 @@ class ModelBuild:
     def _before(self, name: str) -> DataFrame:
         if name in self.existing:
             return conform_to(self.existing[name], MODEL_SCHEMAS[name])
-        return empty_model_table(self.spark, name)
+        return empty_table(self.spark, MODEL_SCHEMAS[name])
 
     def _finish(self, name: str, inserted) -> DataFrame:
         """Full table after this load; appended to the store when there is one."""
@@ -156,6 +157,8 @@ class ModelBuild:
 class ModelStore:
     """The nine model tables as Parquet folders under one root.
 
+    A table is the sum of its finished writes, so a stopped load leaves no rows.
+
     ``seed`` maps table names to rows that a table starts with when its
     folder does not exist yet (dimension rows of an earlier system).
     """
@@ -168,25 +171,18 @@ class ModelStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-
     def read(self, name: str) -> DataFrame:
-        if self.exists(name):
-            return self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(self.path(name))
+        if writes := finished_writes(self.spark, self.path(name)):
+            return self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(*writes)
         if name in self.seed:
             return conform_to(self.seed[name], MODEL_SCHEMAS[name])
-        return empty_model_table(self.spark, name)
+        return empty_table(self.spark, MODEL_SCHEMAS[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Create the table from its seed if needed, then append ``rows``."""
-        if not self.exists(name):
-            start = self.read(name)
-            start.write.mode("append").parquet(self.path(name))
-        conform_to(rows, MODEL_SCHEMAS[name]).write.mode("append").parquet(self.path(name))
+        """Start the table with its seed if needed, then add ``rows``."""
+        if name in self.seed and not finished_writes(self.spark, self.path(name)):
+            add_write(self.read(name), self.path(name))
+        add_write(conform_to(rows, MODEL_SCHEMAS[name]), self.path(name))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in MODEL_ORDER}

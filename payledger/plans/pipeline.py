@@ -20,7 +20,7 @@ from payledger.operators import backfill, ingest
 from payledger.operators.keys import materialize
 from payledger.plans.model import ModelStore, load_model
 from payledger.sources.staging_store import read_staging, replace_staging
-from payledger.sources.tables import spread_out
+from payledger.sources.workbooks import decode_workbooks, folder_path, list_folder
 
 
 @dataclass
@@ -64,11 +64,11 @@ def run_payroll_load(
     spark = listing.sparkSession
     files = ingest.discover_files(listing, folder, pattern)
     scan = ingest.scan_workbooks(sheet_cells, files)
-    layouts = ingest.workbook_layouts(scan)
+    layouts = materialize(ingest.workbook_layouts(scan))  # one row per file
     ingest.ingest_audit(files, scan, layouts).write.mode("errorifexists").parquet(paths.audit)
 
     # Written once: both lookups and the typed rows read the extracted rows.
-    extracted = spread_out(materialize(ingest.filter_extracted(ingest.conform_rows(scan, layouts))))
+    extracted = materialize(ingest.filter_extracted(ingest.conform_rows(scan, layouts)))
     replace_staging(backfill.build_staging(extracted), paths.staging)
     staging = read_staging(spark, paths.staging)
 
@@ -77,6 +77,24 @@ def run_payroll_load(
     return load_report(spark, paths, store)
 
 
+def run_folder_load(
+    spark: SparkSession,
+    folder: str,
+    branch: DataFrame,
+    seed: dict[str, DataFrame],
+    paths: LoadPaths,
+    pattern: str = rules.WORKBOOK_GLOB,
+) -> DataFrame:
+    """Run the whole job on the ``.xlsx`` workbooks in ``folder``.
+
+    Every workbook is decoded once. Damaged ones add no rows and show in the audit.
+    """
+    cells = materialize(decode_workbooks(spark, folder, pattern))
+    return run_payroll_load(
+        list_folder(spark, folder), cells, branch, seed, paths, folder_path(spark, folder), pattern
+    )
+
+
 def load_report(spark: SparkSession, paths: LoadPaths, store: ModelStore) -> DataFrame:
     """Row counts of the audit, staging and model tables, as a DataFrame."""
     parts = [

@@ -58,10 +58,6 @@ EXTRACTED_COLUMNS = (
 ACCENTED_VOWELS = "áéíóú"
 PLAIN_VOWELS = "aeiou"
 
-# Upper-case accented letters folded when names are compared loosely.
-ACCENTED_UPPER = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝ"
-PLAIN_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUNCY"
-
 # Spanish month names in calendar order, upper case for file names.
 MONTHS_UPPER = (
     "ENERO", "FEBRERO", "MARZO", "ABRIL", "MAYO", "JUNIO", "JULIO", "AGOSTO",

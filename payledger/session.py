@@ -34,17 +34,21 @@ def build_session(master: str | None = None, app_name: str = "payledger", **conf
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when none is configured,
-    as in a local test session, a fresh local folder is taken and registered.
+    Uses the session's checkpoint folder, or the one that ``spark.checkpoint.dir``
+    names. Only a local session that has neither gets a fresh local folder, since
+    the executors of a cluster can't share one.
     """
     sc = spark.sparkContext
+    if current := sc.getCheckpointDir():
+        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="payledger-")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

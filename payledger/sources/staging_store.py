@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payledger.sources.tables import STAGING_SCHEMA
+from payledger.sources.tables import STAGING_SCHEMA, empty_table
 
 STAGING_COLUMNS = [f.name for f in STAGING_SCHEMA.fields]
 _COMMITS = "_commits"
@@ -67,6 +67,6 @@ def read_staging(spark: SparkSession, root: str) -> DataFrame:
     when nothing was ever committed."""
     version = current_version(spark, root)
     if version is None:
-        return spark.createDataFrame([], STAGING_SCHEMA)
+        return empty_table(spark, STAGING_SCHEMA)
     path = f"{root.rstrip('/')}/version={version}"
     return spark.read.schema(STAGING_SCHEMA).parquet(path).select(*STAGING_COLUMNS)

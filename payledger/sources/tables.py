@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STAGING_SCHEMA = T.StructType(
@@ -114,38 +115,15 @@ SEED_TABLES = {
 }
 
 
-# Input tables of a fixed, small size; they are never spread.
-FIXED_TABLES = frozenset(
-    {"branch", "known_divisions", "known_types", "known_positions", "known_payrolls"}
-)
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
-    """One input table, stored as ``<folder>/<name>.parquet``.
-
-    A table that grows with the data and whose files yield fewer read
-    partitions than the session's parallelism (a few large row groups) is
-    spread round-robin to that parallelism, so the per-row text work is not
-    left to a few tasks; tables that already read in enough partitions, and
-    the fixed small tables, are left as they are. ``spread`` overrides this.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread is None:
-        spread = name not in FIXED_TABLES
-    return spread_out(df) if spread else df
-
-
-def spread_out(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``df`` repartitioned round-robin to at least ``partitions`` (default:
-    the session's parallelism) when it reads in fewer."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table, stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def empty_model_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], MODEL_SCHEMAS[name])
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows of ``schema``, from a plan that Spark knows to be empty, so that
+    joins with a table that starts empty are planned by its true size."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -161,5 +139,5 @@ def seed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if name in SEED_TABLES:
             tables[name] = conform_to(read_table(spark, folder, SEED_TABLES[name]), schema)
         else:
-            tables[name] = empty_model_table(spark, name)
+            tables[name] = empty_table(spark, schema)
     return tables

@@ -38,6 +38,13 @@ _DATE_CODE = re.compile(r"[dmyhs]", re.IGNORECASE)
 _EPOCH = dt.datetime(1899, 12, 30)
 
 
+def folder_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` as the paths of its listed and decoded files begin: whole, without a scheme."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toUri().getPath()
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Files directly in ``folder`` (path, size_bytes, modified_at), zero-byte
     files included. Only file metadata is listed, as Spark's own file index
@@ -158,10 +165,13 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _number_text(text: str, is_date: bool) -> str:
+def _number_text(text: str, is_date: bool) -> str | None:
     value = float(text)
     if is_date:
-        stamp = _EPOCH + dt.timedelta(days=value)
+        try:
+            stamp = _EPOCH + dt.timedelta(days=value)
+        except OverflowError:  # no date, such as 20200115 in a date cell
+            return None
         return stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
     if value.is_integer() and abs(value) < 1e16:
         return str(int(value))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payledger.operators.history import position_spells
 from payledger.operators.people import PERSON
 from payledger.sources.tables import STAGING_SCHEMA
-from payledger.streaming.workbooks import committed
+from payledger.sources.writes import add_write, finished_writes, read_batches
 
 GROUP_COLUMNS = (*PERSON, "fecha", "posicion")
 
@@ -55,15 +55,14 @@ def start_spell_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, f"{spells}/batch={batch_id}"):
+        if finished_writes(spark, f"{spells}/batch={batch_id}"):
             return
         delta = reduce_groups(batch)
-        if not committed(spark, f"{state}/batch={batch_id}"):
-            delta.write.mode("errorifexists").parquet(f"{state}/batch={batch_id}")
+        if not finished_writes(spark, f"{state}/batch={batch_id}"):
+            add_write(delta, f"{state}/batch={batch_id}")
         touched = delta.select(*PERSON).distinct()
-        groups = spark.read.parquet(state).drop("batch").join(touched, list(PERSON), "left_semi")
-        snapshot = position_spells(reduce_groups(groups))
-        snapshot.write.mode("errorifexists").parquet(f"{spells}/batch={batch_id}")
+        groups = read_batches(spark, state).drop("batch").join(touched, list(PERSON), "left_semi")
+        add_write(position_spells(reduce_groups(groups)), f"{spells}/batch={batch_id}")
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -72,6 +71,6 @@ def start_spell_stream(
 
 def current_spells(spark: SparkSession, spells: str) -> DataFrame:
     """Each person's spells from the latest batch that touched the person."""
-    log = spark.read.parquet(spells)
+    log = read_batches(spark, spells)
     latest = log.groupBy(*PERSON).agg(F.max("batch").alias("batch"))
     return log.join(latest, [*PERSON, "batch"], "left_semi").drop("batch")

@@ -5,8 +5,8 @@ sheet_index, sheet_name, row_index, cells) arrive as Parquet files in a
 landing folder; each file holds whole workbooks. Every micro-batch runs the
 batch extraction on the workbooks it brought, since a workbook's layout and
 rows depend on that workbook alone, and writes them under its own batch
-folder of the extracted table. A batch replayed after a restart finds its
-folder already committed and is skipped, so each workbook lands exactly
+folder of the extracted table. A batch replayed after a restart is skipped if
+its write was finished and written anew if not, so each workbook lands exactly
 once.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payledger import rules
 from payledger.operators import ingest
 from payledger.sources.tables import SHEET_CELLS_SCHEMA
+from payledger.sources.writes import add_write, finished_writes, read_batches
 
 
 def extract_batch(
@@ -54,23 +55,15 @@ def start_extract_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, f"{extracted}/batch={batch_id}"):
-            return
-        rows = extract_batch(batch, folder, pattern)
-        rows.write.mode("errorifexists").parquet(f"{extracted}/batch={batch_id}")
+        target = f"{extracted}/batch={batch_id}"
+        if not finished_writes(spark, target):
+            add_write(extract_batch(batch, folder, pattern), target)
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a batch folder was written completely by an earlier attempt."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
-
-
 def read_extracted(spark: SparkSession, extracted: str) -> DataFrame:
     """The extracted table written by the stream, without its batch column."""
-    return spark.read.parquet(extracted).drop("batch")
+    return read_batches(spark, extracted).drop("batch")

@@ -140,7 +140,7 @@ def test_gender_inference_ignores_case_and_accents(spark):
     model = inference.train_gender_model(coded)
     # Made-up variants of one given name.
     persons = spark.createDataFrame(
-        [("MARÍA JOSÉ", "X"), ("maria jose", "Y"), ("  María   José ", "Z")], "nombres string, apellidos string"
+        [("MARÍA JOSÉ", "X"), ("maria jose", "Y"), ("  María   José ", "Z"), ("MARI\u0301A JOS\u0112", "W")], "nombres string, apellidos string"
     )
     out = inference.predict_gender(model, persons).collect()
     assert len({(r.predicted, round(r.confidence, 9)) for r in out}) == 1

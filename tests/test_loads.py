@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from payledger.operators.keys import with_sequential_ids
 from payledger.plans import jobs
 from payledger.plans.model import ModelStore, load_model
 from payledger.plans.pipeline import LoadPaths, run_payroll_load
@@ -127,3 +128,24 @@ def test_staging_replace_keeps_table_when_no_rows(spark):
     assert replace_staging(smaller, root)
     assert current_version(spark, root) != first
     assert rows_of(read_staging(spark, root)) == rows_of(smaller)
+
+
+def test_unfinished_writes_are_never_read(spark):
+    seed = seed_tables(spark, table_dir("sf0.001"))
+    store = ModelStore(spark, new_run_dir(spark, "stopped"), seed)
+    unfinished = f"{store.path('division')}/write=stopped"
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        seed["division"].write.parquet(unfinished)
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert spark.read.parquet(unfinished).count() == seed["division"].count()
+    store.append("division", seed["division"].where(F.lit(False)))
+    assert rows_of(store.read("division")) == rows_of(seed["division"])
+
+
+def test_ids_follow_the_order_over_many_partitions(spark):
+    rows = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("key"))
+    numbered = with_sequential_ids(rows, ["key"], start=10)
+    assert numbered.where("id != key + 11").count() == 0 and numbered.count() == 5000
+    assert with_sequential_ids(rows.where("key < 0"), ["key"]).count() == 0

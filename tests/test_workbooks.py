@@ -8,7 +8,11 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
+from payledger import rules
 from payledger.operators import ingest
+from payledger.plans.pipeline import LoadPaths, run_folder_load, run_payroll_load
+from payledger.session import new_run_dir
+from payledger.sources.tables import read_table, seed_tables
 from payledger.sources.workbooks import decode_workbooks, list_folder
 from tests.conftest import table_dir
 
@@ -109,6 +113,7 @@ def test_cell_types_and_broken_files(spark):
         2: ['<c t="s"><v>0</v></c>', '<c t="s"><v>1</v></c>', "Ingreso Bruto", "Fecha", "Apellidos"],
         3: ['<c><v>1</v></c>', "ANA", '<c><v>25000.5</v></c>', '<c s="1"><v>43845</v></c>', "DIAZ"],
         4: ['<c><v>2</v></c>', None, '<c t="e"><v>#N/A</v></c>', '<c s="2"><v>43845.5</v></c>', '<c t="b"><v>1</v></c>'],
+        5: ["3", '<c s="1"><v>20200115</v></c>', "x"],  # no such date
     }
     write_workbook(os.path.join(folder, "NOMINA-EMPLEADO-FIJO-MARZO-2026.xlsx"), [("NOMINA", rows), ("Resumen", {0: ["x"]})],
                    shared=("Cant.", "NOMBRE"), styles=styles)
@@ -123,6 +128,7 @@ def test_cell_types_and_broken_files(spark):
         (0, 2): ["Cant.", "NOMBRE", "Ingreso Bruto", "Fecha", "Apellidos"],
         (0, 3): ["1", "ANA", "25000.5", "2020-01-15 00:00:00", "DIAZ"],
         (0, 4): ["2", None, None, "2020-01-15 12:00:00", "True"],
+        (0, 5): ["3", None, "x"],
         (1, 0): ["x"],
     }
     listing = list_folder(spark, folder)
@@ -136,3 +142,22 @@ def test_cell_types_and_broken_files(spark):
         "NOMINA-EMPLEADO-FIJO-ABRIL-2026.xlsx": ("unreadable", 0),
         "NOMINA-EMPLEADO-FIJO-MAYO-2026.xlsx": ("empty", 0),
     }
+
+
+def test_whole_load_from_a_folder_that_is_not_local(spark):
+    tables = table_dir("sf0.001")
+    cells = spark.read.parquet(f"{tables}/sheet_cells.parquet")
+    books = {}
+    for r in cells.where(F.col("path").startswith(rules.LANDING_FOLDER)).collect():
+        books.setdefault(r.path, {}).setdefault((r.sheet_index, r.sheet_name), {})[r.row_index] = list(r.cells)
+    folder = tempfile.mkdtemp(prefix="payledger-xlsx-")
+    for path, sheets in books.items():
+        write_workbook(os.path.join(folder, os.path.basename(path)), [(name, rows) for (_, name), rows in sorted(sheets.items())])
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.payroll.link./books", f"file://{folder}")
+    branch, seed = read_table(spark, tables, "branch"), seed_tables(spark, tables)
+    found = run_folder_load(spark, "viewfs://payroll/books", branch, seed, LoadPaths(new_run_dir(spark, "from-folder")))
+    expected = run_payroll_load(
+        read_table(spark, tables, "workbook_files"), cells, branch, seed, LoadPaths(new_run_dir(spark, "from-cells"))
+    )
+    counts, wanted = ({r.table: r.rows for r in report.collect() if r.table != "ingest_audit"} for report in (found, expected))
+    assert counts == wanted and counts["payroll_detail"] > 0
