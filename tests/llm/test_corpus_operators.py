@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from payledger.llm import language, neighbours, privacy, rules, toxicity
+from payledger.llm import language, licenses, neighbours, privacy, rules, toxicity
 from payledger.llm.components import connected_components
 from payledger.llm.decontaminate import find_contamination, remove_contamination
 from payledger.llm.licenses import find_licenses
@@ -266,3 +266,27 @@ def test_licenses_stated_and_inherited(spark):
         "a/b/d/COPYING": ("GPL-3.0", None), "a/b/d/e/z.txt": ("GPL-3.0", "a/b/d"), "q/w.txt": (None, None), None: (None, None),
     }
     assert find_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_licenses_of_whole_texts_and_wrapped_headers(spark):
+    texts = {p.stem: p.read_text() for p in Path(licenses.__file__).with_name("license_texts").glob("*.txt")}
+    rows = [(f"{name}/LICENSE", f"Some License\n\nCopyright (c) 2020 Jo Doe\nAll rights reserved.\n\n{text}") for name, text in texts.items()]
+    rows += [(f"{name}/src/x.c", "int x;") for name in texts]
+    gnu = """/* Tool is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU {} License as published by
+     * the Free Software Foundation, either version {} of the License, or
+     * (at your option) any later version. */
+    int x;"""
+    headers = {
+        "GPL-2.0": gnu.format("General Public", "2"), "GPL-3.0": gnu.format("General Public", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public", "2.1"), "AGPL-3.0": gnu.format("Affero General Public", "3"),
+        "Apache-2.0": "# Licensed under the Apache License,\n# Version 2.0 (the \"License\"); you may not use this\n# file except in compliance with the License.\nx = 1",
+        "MIT": "# Released under\n# the MIT License\nx = 1",
+    }
+    rows += [(f"headers/{name}", text) for name, text in headers.items()]
+    rows += [(f"prose/{i}", f"plain words number {i} of this and that") for i in range(50)]
+    found = {r.path: r.license for r in find_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: name for name in texts}
+    assert {name: found[f"{name}/src/x.c"] for name in texts} == {name: name for name in texts}
+    assert {name: found[f"headers/{name}"] for name in headers} == {name: name for name in headers}
+    assert {found[f"prose/{i}"] for i in range(50)} == {None}
