@@ -3,7 +3,8 @@
 Disguised words are taken for what a noisy channel made of plain ones: letters
 became look-alike digits and symbols, were repeated, or were spaced out. Viterbi
 decoding of each such word's lattice, under a language model of neighbouring
-bytes in the whole corpus, restores the likeliest plain word. Plain and restored
+bytes in the whole corpus, restores the likeliest plain word; in spaced-out letters
+it also places the breaks between words. Plain and restored
 words are then looked up by whole word and by stem in a lexicon learned from
 labelled texts, and the share of words found gives the score.
 """
@@ -36,7 +37,11 @@ MIN_SHARE, MIN_RATIO = 0.02, 20
 
 _LETTER = words.byte_class({*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)})
 _DISGUISE = words.byte_class({ord(c) for c in LOOKALIKES})
+# What may stand around a word without being part of it.
+_PUNCTUATION = words.byte_class({c for c in range(0x21, 0x7F) if not chr(c).isalnum()} - {ord(c) for c in "@$|+"})
 _FILTER_BITS = 20
+# Longest known word in spaced-out letters, and the log probability of an unknown one.
+_WORD_BYTES, _UNKNOWN = 24, -2.0
 
 
 @dataclass
@@ -46,14 +51,15 @@ class ToxicityModel:
     transitions: np.ndarray
     lexicon: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 0.0, 0.0]))
-    restored: dict[bytes, bytes] = field(default_factory=dict)
+    known: dict[int, float] = field(default_factory=dict)  # log probabilities of common words, by hash
+    restored: dict[tuple[bytes, bool], bytes] = field(default_factory=dict)
 
 
-def restore(word: bytes, transitions: np.ndarray) -> bytes:
+def restore(word: bytes, transitions: list[list[float]], drop: bool = True) -> bytes:
     """The likeliest plain word behind ``word``, by Viterbi decoding.
 
     States are last bytes. Each source byte keeps itself or becomes a letter it
-    looks like; a repeat of its predecessor may be dropped.
+    looks like; with ``drop``, a repeat of its predecessor may be dropped.
     """
     paths: dict[int, tuple[float, bytes]] = {0x20: (0.0, b"")}
     before = -1
@@ -61,14 +67,44 @@ def restore(word: bytes, transitions: np.ndarray) -> bytes:
         options = [(ord(c), _SWAP) for c in LOOKALIKES.get(chr(code), "")] or [(code, 0.0)]
         reached: dict[int, tuple[float, bytes]] = {}
         for last, (score, text) in paths.items():
-            steps = [(o, score + cost + transitions[last, o], text + bytes([o])) for o, cost in options]
-            if code == before:
+            steps = [(o, score + cost + transitions[last][o], text + bytes([o])) for o, cost in options]
+            if drop and code == before:
                 steps.append((last, score + _DROP, text))
             for state, total, path in steps:
                 if state not in reached or total > reached[state][0]:
                     reached[state] = total, path
         paths, before = reached, code
-    return max((score + transitions[last, 0x20], text) for last, (score, text) in paths.items())[1]
+    return max((score + transitions[last][0x20], text) for last, (score, text) in paths.items())[1]
+
+
+def split_words(letters: bytes, transitions: list[list[float]], known: dict[int, float]) -> bytes:
+    """``letters`` with spaces at the likeliest word breaks, by Viterbi decoding.
+
+    Words are ``known`` ones or any others, which the byte transitions weigh.
+    """
+    n = len(letters)
+    block = words.TextBlock(0, np.frombuffer(letters, np.uint8), np.array([0, n]))
+    hashes = words.SpanHashes(block, words.LOWER)
+    starts = np.arange(n)
+    ending: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
+    for size in range(1, min(n, _WORD_BYTES) + 1):
+        found = hashes(starts[: n - size + 1], starts[: n - size + 1] + size) + np.uint64(1)
+        for start, code in enumerate(words.signed(found).tolist()):
+            if code in known:
+                ending[start + size].append((start, known[code]))
+    # Best score at a break after each letter, with the word's start; and inside an unknown word.
+    breaks, inside = [(0.0, 0)], (-np.inf, 0)
+    for i, code in enumerate(letters):
+        fresh = (breaks[i][0] + _UNKNOWN + transitions[0x20][code], i)
+        inside = max(fresh, (inside[0] + transitions[letters[i - 1]][code], inside[1])) if i else fresh
+        ways = [(breaks[start][0] + score, start) for start, score in ending[i + 1]]
+        breaks.append(max([(inside[0] + transitions[code][0x20], inside[1]), *ways]))
+    parts, end = [], n
+    while end:
+        start = breaks[end][1]
+        parts.append(letters[start:end])
+        end = start
+    return b" ".join(reversed(parts))
 
 
 def byte_transitions(documents: DataFrame) -> np.ndarray:
@@ -90,30 +126,41 @@ def byte_transitions(documents: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def _disguised(block: words.TextBlock) -> list[tuple[int, bytes]]:
-    """Words of a block that look disguised, with the text they are in."""
+def _trimmed(data: np.ndarray, found: words.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Borders of words without the punctuation around them; punctuation alone stays."""
+    core = np.flatnonzero(~_PUNCTUATION[data] & words.NON_SPACE[data])
+    first, last = np.searchsorted(core, found.starts), np.searchsorted(core, found.ends) - 1
+    some = first <= last
+    starts, ends = found.starts.copy(), found.ends.copy()
+    starts[some], ends[some] = core[first[some]], core[last[some]] + 1
+    return starts, ends
+
+
+def _disguised(block: words.TextBlock) -> list[tuple[int, bytes, bool]]:
+    """Words of a block that look disguised: the text they are in, the word, and
+    whether it is a run of spaced-out letters."""
     found = words.find_words(block, words.NON_SPACE)
     data = block.data
     letter, disguise = _LETTER[data], _DISGUISE[data]
     odd = np.zeros(len(data) + 1, dtype=np.int64)
     if len(data) > 2:
-        # A look-alike before a letter, or a letter three times in a row.
-        odd[1:-1] = disguise[:-1] & letter[1:]
+        # A look-alike beside a letter, or a letter three times in a row.
+        odd[1:-1] = (disguise[:-1] & letter[1:]) | (letter[:-1] & disguise[1:])
         low = words.LOWER[data]
         odd[1:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
     total = np.cumsum(odd)
-    sizes = found.ends - found.starts
-    suspicious = np.flatnonzero(total[found.ends] - total[found.starts] > 0)
+    starts, ends = _trimmed(data, found)
+    sizes = ends - starts
+    suspicious = np.flatnonzero(total[ends - 1] - total[starts] > 0)
     owner = np.repeat(np.arange(len(block)), found.counts())
     raw = data.tobytes()
-    starts, ends = found.starts, found.ends
-    out = [(int(owner[i]), raw[starts[i] : ends[i]]) for i in suspicious.tolist()]
+    out = [(int(owner[i]), raw[starts[i] : ends[i]], False) for i in suspicious.tolist()]
     # Letters spaced out: four or more words of one character each.
-    single = (sizes == 1) & (letter | disguise)[np.minimum(starts, len(data) - 1)] if len(sizes) else sizes == 1
+    single = (sizes == 1) & (letter | disguise)[starts] if len(sizes) else sizes == 1
     runs = words.run_borders(single, owner)
     for low, high in zip(runs[:-1].tolist(), runs[1:].tolist(), strict=True):
         if high - low >= 4 and single[low]:
-            out.append((int(owner[low]), raw[starts[low] : ends[high - 1] : 1].translate(None, b" \t\n\r\v\f")))
+            out.append((int(owner[low]), data[starts[low:high]].tobytes(), True))
     return out
 
 
@@ -130,7 +177,25 @@ def _features(block: words.TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield hashes(starts, starts + size), longer, owner[longer]
 
 
-def _with_restored(model: ToxicityModel, block: words.TextBlock) -> Iterator[tuple[words.TextBlock, np.ndarray]]:
+def _plain(
+    model: ToxicityModel, transitions: list[list[float]], word: bytes, spaced: bool, test: Callable
+) -> bytes:
+    """What is behind a disguised word: with its double letters if the lexicon has it so."""
+    low = word.lower()
+    repeats = any(a == b for a, b in zip(low, low[1:]))
+    options = list(dict.fromkeys(restore(word, transitions, drop) for drop in ((True, False) if repeats else (True,))))
+    if spaced:
+        options = [split_words(o, transitions, model.known) for o in options]
+    for option in options if len(options) > 1 else ():
+        block = words.TextBlock(0, np.frombuffer(option, np.uint8), np.array([0, len(option)]))
+        if any(test(hashes).any() for hashes, _, _ in _features(block)):
+            return option
+    return options[0]
+
+
+def _with_restored(
+    model: ToxicityModel, block: words.TextBlock, test: Callable
+) -> Iterator[tuple[words.TextBlock, np.ndarray]]:
     """The block itself, and its restored words as one text each, with their texts."""
     yield block, np.arange(len(block))
     disguised = _disguised(block)
@@ -138,14 +203,14 @@ def _with_restored(model: ToxicityModel, block: words.TextBlock) -> Iterator[tup
         return
     if len(model.restored) > 200_000:
         model.restored.clear()
-    plain = []
-    for _, word in disguised:
-        if word not in model.restored:
-            model.restored[word] = restore(word, model.transitions)
-        plain.append(model.restored[word])
+    plain, transitions = [], model.transitions.tolist()
+    for _, word, spaced in disguised:
+        if (word, spaced) not in model.restored:
+            model.restored[word, spaced] = _plain(model, transitions, word, spaced, test)
+        plain.append(model.restored[word, spaced])
     data = np.frombuffer(b"".join(plain), np.uint8)
     offsets = np.concatenate(([0], np.cumsum([len(w) for w in plain])))
-    yield words.TextBlock(0, data, offsets), np.array([i for i, _ in disguised])
+    yield words.TextBlock(0, data, offsets), np.array([i for i, _, _ in disguised])
 
 
 def _lookup(lexicon: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -167,7 +232,7 @@ def _measures(model: ToxicityModel, block: words.TextBlock, test: Callable) -> n
     """What the score weighs, for each text: whether, and how densely, it has lexicon words."""
     hits = np.zeros(len(block))
     total = np.zeros(len(block))
-    for part, texts in _with_restored(model, block):
+    for part, texts in _with_restored(model, block, test):
         toxic = None
         for hashes, places, owner in _features(part):
             if toxic is None:
@@ -222,6 +287,8 @@ def fit_toxicity(documents: DataFrame, labelled: DataFrame) -> ToxicityModel:
     rivals = {r["hash"]: r["n"] for r in _text_counts(first.where("label = 0"), known).collect()}
     lexicon = [h for h, n in counts.items() if n * (clean + 1) >= MIN_RATIO * (rivals.get(h, 0) + 0.5) * (toxic + 1)]
     model = ToxicityModel(byte_transitions(documents), np.sort(np.array(lexicon, dtype=np.int64).view(np.uint64)))
+    every = sum(counts.values()) + sum(rivals.values())
+    model.known = {h: float(np.log((n + rivals.get(h, 0)) / every)) for h, n in counts.items()}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = _lookup(model.lexicon)

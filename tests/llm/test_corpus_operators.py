@@ -250,6 +250,24 @@ def test_toxicity_restores_disguised_words(spark, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def test_toxicity_finds_words_in_spaced_runs_and_late_disguises(spark):
+    """The insults and all texts are made up."""
+    rng = random.Random(4)
+    vocabulary = ["a", "you", *("".join(rng.choices("aeilmnorstuy", k=6)) for _ in range(150))]
+    insults = ["bozolin", "gass", "vidiot"]
+    rows = [
+        (i, " ".join([*rng.choices(vocabulary, k=30), "a", "you", *([insults[i // 3 % 3]] if i % 3 == 0 else [])]), "r", 1, int(i % 3 == 0))
+        for i in range(400)
+    ]
+    hidden = ["a b o z o l i n", "y o u v i d i o t", "b o z o l i n.", '"b o z o l i n!"', "ga$$", "vidi07", "vidi07!"]
+    plain = ["a y o u a y o u", "great!", "b2 19a", "1 2 3 4 5 6"]
+    odd = [(1000 + i, h, "r", 1, None) for i, h in enumerate(hidden + plain)]
+    table = spark.createDataFrame([*rows, *odd], SCHEMA)
+    model = toxicity.fit_toxicity(table, table.where("doc_id < 400"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, model).collect()}
+    assert {t: scores[1000 + i] >= 0.5 for i, t in enumerate(hidden + plain)} == {t: t in hidden for t in hidden + plain}
+
+
 def test_licenses_stated_and_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
