@@ -35,13 +35,17 @@ MAX_DISCLOSURE = 0.8
 MIN_PASSAGES = 3
 
 
+def _quoted(pattern: str) -> str:
+    """A pattern as an SQL string."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _located(text: str, pattern: str) -> str:
-    """SQL for the matches of ``pattern`` with their places in code points."""
-    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    """SQL for the matches of the SQL expression ``pattern`` with their places in code points."""
     return f"""
-        if(regexp_like({text}, '{quoted}'),
+        if(regexp_like({text}, {pattern}),
           aggregate(
-            zip_with(split({text}, '{quoted}'), regexp_extract_all({text}, '{quoted}', 0),
+            zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0),
                      (p, f) -> named_struct('piece', p, 'found', f)),
             named_struct('at', 0, 'all', cast(array() as array<struct<start:int,end:int,found:string>>)),
             (s, x) -> named_struct(
@@ -67,11 +71,11 @@ _CHECKS = {"ip": _PARTS_FIT, "card": _LUHN}
 
 
 def _entities(documents: DataFrame) -> DataFrame:
-    """Rows with their pattern matches: row, doc_id, text_hash, n_ words, found."""
+    """Rows with their pattern matches: row, doc_id, text, text_hash, found, around."""
     text = F.coalesce("text", F.lit("")).alias("text")
     found = documents.select(F.col("doc_id").cast("long"), text)
     for kind, pattern in PATTERNS.items():
-        matches = _located("text", pattern)
+        matches = _located("text", _quoted(pattern))
         if kind in _CHECKS:
             matches = f"filter({matches}, x -> {_CHECKS[kind]})"
         found = found.withColumn(kind, F.expr(matches))
@@ -90,6 +94,7 @@ def _entities(documents: DataFrame) -> DataFrame:
     return found.withColumn("found", spans).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
+        "text",
         F.xxhash64("text").alias("text_hash"),
         "found",
         around.alias("around"),
@@ -110,7 +115,7 @@ def _neighbours(found: DataFrame) -> DataFrame:
         )).alias("side"),
     )
     return beside.withColumn("part", F.col("side.part")).select(
-        "row", "entity", "passage", "side.at", F.explode(F.expr(_located("part", _TERM))).alias("word")
+        "row", "entity", "passage", "side.at", F.explode(F.expr(_located("part", _quoted(_TERM)))).alias("word")
     ).select(
         "row", "entity", "passage",
         F.lower("word.found").alias("term"),
@@ -148,7 +153,7 @@ def find_private_spans(documents: DataFrame) -> DataFrame:
     """Spans of ``documents`` (doc_id, text) that name or disclose a person.
 
     One row per input row: doc_id, ``text_hash``, ``base`` (email, ip, card and
-    phone matches) and ``terms`` (disclosing words beside them), each an array of
+    phone matches) and ``terms`` (disclosing words, wherever they occur), each an array of
     spans with ``kind`` (its place in ``KINDS``), ``start`` and ``end`` in code
     points, end exclusive, in that order; terms also have ``only``. Null and empty
     texts have no spans. Repeated rows count as texts of their own but their
@@ -157,13 +162,20 @@ def find_private_spans(documents: DataFrame) -> DataFrame:
     """
     found = materialize(_entities(documents))
     neighbours = materialize(_neighbours(found))
-    telling = disclosing_terms(documents, found, neighbours)
-    spans = F.array_sort(F.collect_set(F.struct(
-        F.lit(KINDS.index("term")).alias("kind"), "start", "end", "only"
-    )))
-    terms = neighbours.join(telling, ["entity", "term"]).groupBy("row").agg(spans.alias("terms"))
+    telling = disclosing_terms(documents, found, neighbours).groupBy("term").agg(F.max("only").alias("only"))
+    held = found.select("row", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
+    told = held.join(telling, "term").groupBy("row").agg(
+        F.collect_list("term").alias("told"), F.collect_list(F.when(F.col("only"), F.col("term"))).alias("alone")
+    )
+    # Words inside an entity go with it.
+    either = r"concat('(?iu)(?<!\\p{L})(?:', array_join(told, '|'), ')(?!\\p{L})')"
+    terms = F.expr(f"""
+        if(told is null, null, transform(
+          filter({_located("text", either)}, x -> not exists(found, f -> f.start < x.end and x.start < f.end)),
+          x -> struct({KINDS.index("term")} as kind, x.start, x.end, array_contains(alone, lower(x.found)) as only)))
+    """)
     nothing = F.array().cast("array<struct<kind:int,start:int,end:int,only:boolean>>")
-    return found.join(terms, "row", "left").select(
+    return found.join(told, "row", "left").withColumn("terms", terms).select(
         "doc_id",
         "text_hash",
         F.transform("found", lambda x: x.dropFields("found")).alias("base"),

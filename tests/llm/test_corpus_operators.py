@@ -172,6 +172,15 @@ def test_private_spans_and_disclosing_words(spark, nothing):
     assert privacy.sanitise(nothing).columns == nothing.columns and privacy.sanitise(nothing).count() == 0
 
 
+def test_disclosing_words_go_wherever_they_occur(spark):
+    """Names and addresses are made up."""
+    texts = [f"{i} write to Almira at a@b.org today" for i in range(8)] + ["Almira " + "is out today " * 20, "today at noon"]
+    texts += [f"write to us today at noon {i}" for i in range(2000)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert clean[0] == "0 write to [term] at [email] today" and clean[8].startswith("[term] is out")
+    assert clean[9] == texts[9]
+
+
 @pytest.fixture(scope="module")
 def model_bytes():
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
