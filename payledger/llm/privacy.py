@@ -31,8 +31,8 @@ CONTEXT_CHARS = 60
 _TERM = r"\p{L}{4,}+"
 # A word goes if it tells this share of what the entity itself would.
 MAX_DISCLOSURE = 0.8
-# Different passages that must show a word beside an entity.
-MIN_PASSAGES = 3
+# Standard deviations by which few passages lower a word's estimated disclosure.
+CAUTION = 1.645
 
 
 def _quoted(pattern: str) -> str:
@@ -129,18 +129,21 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, neighbours: DataFra
     never occurs without it (``only``)."""
     together = neighbours.groupBy("entity", "term", "passage").agg(F.max("row").alias("row"))
     together = together.groupBy("entity", "term").agg(F.count("*").alias("passages"))
-    together = together.where(F.col("passages") >= MIN_PASSAGES)
-    pairs = neighbours.join(together.select("entity", "term"), ["entity", "term"])
-    both = materialize(pairs.groupBy("entity", "term").agg(F.count_distinct("row").alias("n_both")))
+    rows = neighbours.groupBy("entity", "term").agg(F.count_distinct("row").alias("n_both"))
+    both = materialize(rows.join(together, ["entity", "term"]))
     texts = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-    n_term = texts.join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    n_term = texts.groupBy("term").agg(F.count("*").alias("n_term"))
     n_entity = found.select(
         "row", F.explode("found").alias("f")
     ).select("row", F.concat_ws(":", "f.kind", F.lower("f.found")).alias("entity")).groupBy("entity").agg(
         F.count_distinct("row").alias("n_entity")
     )
     total = found.agg(F.count("*").alias("n"))
-    share = F.expr("ln(n * n_both / (n_term * n_entity)) / ln(n / n_entity)")
+    # The lower end of Wilson's interval for the share of the word's texts that have
+    # the entity, with copies of a passage counted once.
+    p, m, z = "(n_both / n_term)", "(passages * n_term / n_both)", CAUTION
+    least = f"(({p} + {z**2 / 2} / {m} - {z} * sqrt({p} * (1 - {p}) / {m} + {z**2 / 4} / ({m} * {m}))) / (1 + {z**2} / {m}))"
+    share = F.expr(f"1 + ln({least}) / ln(n / n_entity)")
     return (
         both.join(n_term, "term").join(n_entity, "entity").join(F.broadcast(total))  # one row
         .where("n > n_entity")
@@ -157,8 +160,8 @@ def find_private_spans(documents: DataFrame) -> DataFrame:
     spans with ``kind`` (its place in ``KINDS``), ``start`` and ``end`` in code
     points, end exclusive, in that order; terms also have ``only``. Null and empty
     texts have no spans. Repeated rows count as texts of their own but their
-    passages as one, so copies alone never make a word disclosing. Other columns
-    are ignored.
+    passages as one, so copies add no evidence that a word is disclosing. Other
+    columns are ignored.
     """
     found = materialize(_entities(documents))
     neighbours = materialize(_neighbours(found))

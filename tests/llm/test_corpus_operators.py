@@ -181,6 +181,13 @@ def test_disclosing_words_go_wherever_they_occur(spark):
     assert clean[9] == texts[9]
 
 
+def test_names_beside_an_address_seen_once(spark):
+    """Names and addresses are made up."""
+    texts = ["write to Almira at c@d.org today", *(f"write to us today at noon {i}" for i in range(3000))]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert clean[0] == "write to  at [email] today" and clean[1] == texts[1]
+
+
 @pytest.fixture(scope="module")
 def model_bytes():
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
