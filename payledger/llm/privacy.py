@@ -28,7 +28,7 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 # Characters on either side of an entity in which words count as beside it.
 CONTEXT_CHARS = 60
-_TERM = r"\p{L}{4,}+"
+_TERM = r"\p{L}++"
 # A word goes if it tells this share of what the entity itself would.
 MAX_DISCLOSURE = 0.8
 # Standard deviations by which few passages lower a word's estimated disclosure.

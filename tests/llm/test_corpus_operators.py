@@ -161,6 +161,7 @@ def test_private_spans_and_disclosing_words(spark, nothing):
     rows = [(i, t, "r", 1, None) for i, t in enumerate(odd)]
     rows += [(100 + i, f"{a} ring Almira now at a@b.org please {a}", "r", 1, None) for i, a in enumerate("klmnopqr")]
     rows += [(200 + i, f"please ring now {i}", "r", 1, None) for i in range(80)]
+    rows += [(300 + i, f"back at noon {i}", "r", 1, None) for i in range(80)]
     table = spark.createDataFrame(rows, SCHEMA)
     found = {r.doc_id: r.base for r in privacy.find_private_spans(table).select("doc_id", privacy.listed(F.col("base")).alias("base")).collect()}
     assert [found[i] for i in range(6)] == [
@@ -188,6 +189,13 @@ def test_names_beside_an_address_seen_once(spark):
     assert clean[0] == "write to  at [email] today" and clean[1] == texts[1]
 
 
+def test_short_names_disclose(spark):
+    """Names and addresses are made up."""
+    texts = ["write to Lee at c@d.org today", "write to 金 at e@f.org today", *(f"write to us today at noon {i}" for i in range(3000))]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert clean[0] == clean[1] == "write to  at [email] today" and clean[2] == texts[2]
+
+
 @pytest.fixture(scope="module")
 def model_bytes():
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
