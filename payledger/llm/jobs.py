@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from payledger.llm.decontaminate import find_contamination
 from payledger.llm.language import fit_languages, identify_languages
+from payledger.llm.mixing import mix_sources, words_taken
 from payledger.llm.near_duplicates import near_duplicates
 from payledger.llm.neighbours import fit_neighbours, score_quality
+from payledger.llm.phrases import mine_phrases
 from payledger.llm.pieces import decode_documents, encode_documents
 from payledger.llm.privacy import PATTERNS, find_private_spans, listed
 from payledger.llm.repeats import remove_repeated_passages
 from payledger.llm.rules import BASE, accepted, rule_ledger
 from payledger.llm.toxicity import fit_toxicity, score_toxicity
+from payledger.llm.whitening import fit_whitening, whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,3 +136,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def recurring_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The most cohesive phrases of every language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four components of greatest variance, a row for each."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    model = fit_whitening(vectors, components=4)
+    value = F.posexplode("whitened").alias("place", "whitened")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whiten(vectors, model).select("vec_id", "deviation", value).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of weighted sources takes."""
+    taken = words_taken(mix_sources(_table(spark, folder, "documents")))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
