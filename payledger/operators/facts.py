@@ -8,6 +8,8 @@ employee has only a handful of spells.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +96,31 @@ def insert_payroll_detail(
     return insert_if_absent(existing, rows, ["payroll_id", "employee_id"], id_col=None)
 
 
+def payroll_statement(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The payroll facts in words: one row per fact, with names instead of ids.
+
+    Facts keep their employee and spell ids through three joins with tables of their
+    own size; departments and positions are small.
+    """
+    spells = tables["employee_position_history"].select(
+        F.col("id").alias("employee_position_history_id"), "department_position_id", "start_date"
+    )
+    posts = (
+        tables["department_position"]
+        .join(tables["department"].select(F.col("id").alias("department_id"), F.col("name").alias("department")), "department_id")
+        .join(tables["position"].select(F.col("id").alias("position_id"), F.col("name").alias("posicion")), "position_id")
+        .select(F.col("id").alias("department_position_id"), "department", "posicion")
+    )
+    return (
+        tables["payroll_detail"]
+        .join(tables["employee"].select(F.col("id").alias("employee_id"), F.col("name").alias("employee")), "employee_id")
+        .join(spells, "employee_position_history_id")
+        .join(posts, "department_position_id")
+        .join(tables["payroll"].select(F.col("id").alias("payroll_id"), "payroll_date"), "payroll_id")
+        .select("payroll_id", "payroll_date", "employee", "department", "posicion", "start_date", "salary", "deductions")
+    )
+
+
 def payroll_cost_by_division(
     detail: DataFrame,
     payroll: DataFrame,

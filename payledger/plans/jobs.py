@@ -30,6 +30,7 @@ from payledger.plans.pipeline import LoadPaths, run_payroll_load as run_load
 from payledger.session import new_run_dir
 from payledger.sources.staging_store import read_staging, replace_staging
 from payledger.sources.tables import SEED_TABLES, read_table, seed_tables
+from payledger.sources.workbooks import decode_files, sheet_rows, unreadable_files
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +109,20 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(ingest.ingest_audit(_files(spark, folder), scan, materialize(ingest.workbook_layouts(scan))))
 
 
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    return decode_files(read_table(spark, folder, "workbook_bytes"), first_sheet_only=True)
+
+
+def workbook_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """First-sheet rows of every workbook that is stored as bytes."""
+    return sheet_rows(_decoded(spark, folder)).select("path", "row_index", "cells")
+
+
+def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each unreadable workbook can't be read."""
+    return unreadable_files(_decoded(spark, folder))
+
+
 # Cleaning and backfill ----------------------------------------------------
 
 

@@ -20,7 +20,13 @@ from payledger.operators import backfill, ingest
 from payledger.operators.keys import materialize
 from payledger.plans.model import ModelStore, load_model
 from payledger.sources.staging_store import read_staging, replace_staging
-from payledger.sources.workbooks import decode_workbooks, folder_path, list_folder
+from payledger.sources.workbooks import (
+    decode_workbooks,
+    folder_path,
+    list_folder,
+    sheet_rows,
+    unreadable_files,
+)
 
 
 @dataclass
@@ -35,6 +41,10 @@ class LoadPaths:
     def audit(self) -> str:
         return f"{self.root}/ingest_audit/run={self.run_id}"
 
+    @property
+    def unreadable(self) -> str:
+        return f"{self.root}/unreadable_workbooks/run={self.run_id}"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -87,11 +97,13 @@ def run_folder_load(
 ) -> DataFrame:
     """Run the whole job on the ``.xlsx`` workbooks in ``folder``.
 
-    Every workbook is decoded once. Damaged ones add no rows and show in the audit.
+    Every workbook's first sheet is decoded once. Damaged ones add no rows and show in
+    the audit; why they can't be read is written beside it.
     """
-    cells = materialize(decode_workbooks(spark, folder, pattern))
+    decoded = materialize(decode_workbooks(spark, folder, pattern, first_sheet_only=True))
+    unreadable_files(decoded).write.mode("errorifexists").parquet(paths.unreadable)
     return run_payroll_load(
-        list_folder(spark, folder), cells, branch, seed, paths, folder_path(spark, folder), pattern
+        list_folder(spark, folder), sheet_rows(decoded), branch, seed, paths, folder_path(spark, folder), pattern
     )
 
 

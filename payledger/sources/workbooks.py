@@ -1,14 +1,15 @@
 """Landing-folder listing and distributed decoding of .xlsx workbooks.
 
 Spark has no Excel source, so workbook bytes are read with the binaryFile
-source and each workbook is parsed on an executor inside ``mapInArrow``.
-A workbook cannot be split, so parallelism is one task slot per file; the
-decoded rows are the cell-rows table (path, sheet_index, sheet_name,
-row_index, cells) that the ingest operators read. Only what the payroll
-scan needs is decoded: sheet order from the workbook relationships, shared
-and inline strings, booleans, cached formula values and numbers, with
-date-styled numbers written as ``YYYY-MM-DD HH:MM:SS`` and whole numbers
-without a trailing ``.0``; error cells are NULL.
+source, or taken from a table, and each workbook is parsed on an executor inside
+``mapInArrow``. A workbook cannot be split, so parallelism is one task slot per
+file. Every workbook is read whole or not at all: one that can't be read leaves
+a single row that says why.
+
+Cells become texts: shared and inline strings with their formatted runs joined,
+booleans, stored results of formulas and numbers as plain decimals, or as
+``YYYY-MM-DD HH:MM:SS`` in a date format. Blank, empty and error cells, and
+dates after the year 9999, are NULL.
 """
 
 from __future__ import annotations
@@ -17,25 +18,36 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payledger.sources.tables import SHEET_CELLS_SCHEMA
 
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_MAIN = "{%s}" % _NS["m"]
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _DATE_CODE = re.compile(r"[dmyhs]", re.IGNORECASE)
-_EPOCH = dt.datetime(1899, 12, 30)
+_EPOCH, _EPOCH_1904 = dt.datetime(1899, 12, 30), dt.datetime(1904, 1, 1)
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+# Decoded rows, and ``reason`` in the only row of a workbook that can't be read.
+DECODED_SCHEMA = T.StructType([*SHEET_CELLS_SCHEMA.fields, T.StructField("reason", T.StringType())])
+_DECODED_ARROW = pa.schema(
+    [
+        ("path", pa.string()),
+        ("sheet_index", pa.int32()),
+        ("sheet_name", pa.string()),
+        ("row_index", pa.int64()),
+        ("cells", pa.list_(pa.string())),
+        ("reason", pa.string()),
+    ]
+)
 
 
 def folder_path(spark: SparkSession, folder: str) -> str:
@@ -66,155 +78,201 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(entries, "path string, size_bytes bigint, modified_at timestamp")
 
 
-def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Decoded rows of every sheet of the workbooks in ``folder`` whose name
-    matches ``pattern``. Undecodable files yield no rows."""
+def decode_workbooks(
+    spark: SparkSession, folder: str, pattern: str = "*.xlsx", first_sheet_only: bool = False
+) -> DataFrame:
+    """``decode_files`` for the workbooks in ``folder`` whose name matches ``pattern``."""
     binary = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "false")
         .load(folder)
-        .select(F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "").alias("path"), "content")
     )
-    return binary.mapInArrow(_decode_batches, SHEET_CELLS_SCHEMA)
+    return decode_files(binary.withColumn("path", F.regexp_replace("path", _SCHEME, "")), first_sheet_only)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            rows = {"path": [], "sheet_index": [], "sheet_name": [], "row_index": [], "cells": []}
-            try:
-                for sheet_index, sheet_name, row_index, cells in decode_workbook(content):
-                    rows["path"].append(path)
-                    rows["sheet_index"].append(sheet_index)
-                    rows["sheet_name"].append(sheet_name)
-                    rows["row_index"].append(row_index)
-                    rows["cells"].append(cells)
-            except Exception:  # a damaged file, however it fails, must not stop the scan
-                continue
-            if rows["path"]:
-                yield pa.RecordBatch.from_pydict(
-                    rows,
-                    schema=pa.schema(
-                        [
-                            ("path", pa.string()),
-                            ("sheet_index", pa.int32()),
-                            ("sheet_name", pa.string()),
-                            ("row_index", pa.int64()),
-                            ("cells", pa.list_(pa.string())),
-                        ]
-                    ),
-                )
+def decode_files(files: DataFrame, first_sheet_only: bool = False) -> DataFrame:
+    """Rows of the workbooks in ``files`` (path, content), as ``DECODED_SCHEMA``.
+
+    Rows run from 0 to a sheet's last row with a value, blank ones between included.
+    ``sheet_rows`` and ``unreadable_files`` take the result apart.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                try:
+                    rows = [(path, *row, None) for row in decode_workbook(content.as_py(), first_sheet_only)]
+                except Exception as error:  # a damaged file, however it fails, must not stop the others
+                    rows = [(path, None, None, None, None, _reason(error))]
+                if rows:
+                    columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, f.type) for c, f in zip(columns, _DECODED_ARROW, strict=True)], schema=_DECODED_ARROW
+                    )
+
+    return files.select("path", "content").mapInArrow(decode, DECODED_SCHEMA)
+
+
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of all workbooks that could be read."""
+    return decoded.where(F.col("reason").isNull()).drop("reason")
+
+
+def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """The workbooks that couldn't be read: path and reason."""
+    return decoded.where(F.col("reason").isNotNull()).select("path", "reason")
+
+
+class UnreadableWorkbook(ValueError):
+    """A workbook whose parts don't fit together."""
+
+
+def _reason(error: Exception) -> str:
+    if isinstance(error, UnreadableWorkbook):
+        return str(error)
+    if isinstance(error, zipfile.BadZipFile):
+        return "no workbook, or cut off"
+    if isinstance(error, (zlib.error, EOFError)):
+        return "damaged data"
+    if isinstance(error, ET.ParseError):
+        return "damaged sheet"
+    return f"damaged: {type(error).__name__}"
 
 
-def decode_workbook(content: bytes):
-    """Yield (sheet_index, sheet_name, row_index, cells) for every row of
-    every sheet; row_index counts from 0 and cells are texts or None."""
+def decode_workbook(content: bytes, first_sheet_only: bool = False) -> list[tuple[int, str, int, list[str | None]]]:
+    """(sheet_index, sheet_name, row_index, cells) for every row, in sheet order.
+
+    Raises an error if the first sheet can't be read whole; a later sheet that can't
+    is left out.
+    """
+    if not content:
+        raise UnreadableWorkbook("empty file")
+    out = []
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         names = set(book.namelist())
+        if "xl/workbook.xml" not in names:
+            raise UnreadableWorkbook("no workbook, or cut off")
+        workbook = ET.fromstring(book.read("xl/workbook.xml"))
+        settings = workbook.find("{*}workbookPr")
+        old = settings is not None and settings.get("date1904") in ("1", "true")
         shared = _shared_strings(book) if "xl/sharedStrings.xml" in names else []
-        date_styles = _date_styles(book) if "xl/styles.xml" in names else set()
-        for sheet_index, (sheet_name, target) in enumerate(_sheets(book)):
-            for row_index, cells in _sheet_rows(book, target, shared, date_styles):
-                yield sheet_index, sheet_name, row_index, cells
+        texts = _CellTexts(shared, _date_styles(book) if "xl/styles.xml" in names else set(), _EPOCH_1904 if old else _EPOCH)
+        for sheet_index, (sheet_name, target) in enumerate(_sheets(book, workbook)):
+            if sheet_index and first_sheet_only:
+                break
+            try:
+                rows = _sheet_rows(book, target, texts)
+            except Exception:
+                if not sheet_index:
+                    raise
+                continue
+            out += [(sheet_index, sheet_name, i, cells) for i, cells in enumerate(rows)]
+    return out
 
 
-def _sheets(book: zipfile.ZipFile):
-    workbook = ET.fromstring(book.read("xl/workbook.xml"))
-    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", _NS)}
+def _sheets(book: zipfile.ZipFile, workbook: ET.Element) -> list[tuple[str, str]]:
+    """Name and file of every sheet, in the workbook's own order."""
+    links = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {link.get("Id"): link.get("Target").lstrip("/") for link in links.findall("{*}Relationship")}
     out = []
-    for sheet in workbook.find("m:sheets", _NS).findall("m:sheet", _NS):
-        target = targets[sheet.get("{%s}id" % _NS["r"])].lstrip("/")
+    for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
+        target = targets[next(v for k, v in sheet.items() if k.endswith("}id"))]
         out.append((sheet.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
+    if not out:
+        raise UnreadableWorkbook("no sheets")
     return out
 
 
+def _joined_runs(item: ET.Element) -> str:
+    """A text with its formatted runs joined, without notes on its pronunciation."""
+    return "".join(t.text or "" for part in ("{*}t", "{*}r/{*}t") for t in item.iterfind(part))
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    root = ET.fromstring(book.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.findall("m:si", _NS)]
+    return [_joined_runs(item) for item in ET.fromstring(book.read("xl/sharedStrings.xml")).iterfind("{*}si")]
 
 
 def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Cell styles whose number format shows a date or time."""
     root = ET.fromstring(book.read("xl/styles.xml"))
-    custom = {}
-    formats = root.find("m:numFmts", _NS)
-    if formats is not None:
-        for f in formats.findall("m:numFmt", _NS):
-            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", ""))
-            custom[int(f.get("numFmtId"))] = bool(_DATE_CODE.search(code))
-    xfs = root.find("m:cellXfs", _NS)
-    dates = set()
-    if xfs is not None:
-        for i, xf in enumerate(xfs.findall("m:xf", _NS)):
-            fmt = int(xf.get("numFmtId", "0"))
-            if fmt in _DATE_FORMAT_IDS or custom.get(fmt, False):
-                dates.add(i)
-    return dates
+    dates = set(_DATE_FORMAT_IDS)
+    for custom in root.iterfind("{*}numFmts/{*}numFmt"):
+        code = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", custom.get("formatCode", ""))
+        if _DATE_CODE.search(code):
+            dates.add(int(custom.get("numFmtId")))
+    styles = root.iterfind("{*}cellXfs/{*}xf")
+    return {i for i, style in enumerate(styles) if int(style.get("numFmtId", "0")) in dates}
 
 
 def _column_index(ref: str) -> int:
     n = 0
-    for ch in ref:
-        if ch.isalpha():
-            n = n * 26 + (ord(ch.upper()) - 64)
-        else:
-            break
+    for ch in ref.rstrip("0123456789"):
+        n = n * 26 + (ord(ch.upper()) - 64)
     return n - 1
 
 
-def _number_text(text: str, is_date: bool) -> str | None:
-    value = float(text)
-    if is_date:
+class _CellTexts:
+    """Cells of one workbook as texts."""
+
+    def __init__(self, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> None:
+        self.shared, self.date_styles, self.epoch = shared, date_styles, epoch
+
+    def __call__(self, cell: ET.Element) -> str | None:
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            node = cell.find("{*}is")
+            return (_joined_runs(node) or None) if node is not None else None
+        value = cell.findtext("{*}v")
+        if not value or kind == "e":
+            return None
+        if kind == "s":
+            if not 0 <= int(value) < len(self.shared):
+                raise UnreadableWorkbook("refers to shared texts that it lacks")
+            return self.shared[int(value)] or None
+        if kind == "b":
+            return "True" if value in ("1", "true") else "False"
+        if kind in ("str", "d"):
+            return value
+        return self._date(float(value)) if int(cell.get("s", "0")) in self.date_styles else _number(value)
+
+    def _date(self, days: float) -> str | None:
+        # Day 60 is a 29 February 1900 that never was.
+        shift = 1 if self.epoch == _EPOCH and days < 60 else 0
         try:
-            stamp = _EPOCH + dt.timedelta(days=value)
+            stamp = self.epoch + dt.timedelta(days=shift, seconds=round(days * 86400))
         except OverflowError:  # no date, such as 20200115 in a date cell
             return None
-        return stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
-    if value.is_integer() and abs(value) < 1e16:
-        return str(int(value))
-    return repr(value)
-
-
-def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        node = cell.find("m:is", _NS)
-        return "".join(t.text or "" for t in node.iter(f"{_MAIN}t")) if node is not None else None
-    value = cell.find("m:v", _NS)
-    if value is None or value.text is None:
-        return None
-    if kind == "s":
-        return shared[int(value.text)]
-    if kind == "b":
-        return "True" if value.text == "1" else "False"
-    if kind == "e":
-        return None
-    if kind in ("str", "d"):
-        return value.text
-    return _number_text(value.text, int(cell.get("s", "0")) in date_styles)
-
-
-def _sheet_rows(book: zipfile.ZipFile, target: str, shared: list[str], date_styles: set[int]):
-    next_row = 0
+        return stamp.isoformat(" ")
+
+
+def _number(text: str) -> str:
+    """A plain decimal, whole numbers without a point."""
+    if re.fullmatch(r"[+-]?[0-9]+", text.strip()):
+        return str(int(text))
+    value = float(text)
+    if value.is_integer():
+        return str(int(Decimal(repr(value))))
+    return format(Decimal(repr(value)), "f")
+
+
+def _sheet_rows(book: zipfile.ZipFile, target: str, texts: _CellTexts) -> list[list[str | None]]:
+    """Cells of all rows up to the last one with a value."""
+    rows: dict[int, list[str | None]] = {}
+    at = 0
     with book.open(target) as stream:
         for _, element in ET.iterparse(stream, events=("end",)):
-            if element.tag != f"{_MAIN}row":
+            if not element.tag.endswith("}row"):
                 continue
-            row_number = int(element.get("r")) - 1 if element.get("r") else next_row
-            while next_row < row_number:
-                yield next_row, []
-                next_row += 1
-            cells: dict[int, str | None] = {}
+            at = int(element.get("r", at + 1))
+            cells: dict[int, str] = {}
             position = 0
-            for cell in element.findall("m:c", _NS):
-                ref = cell.get("r")
-                position = _column_index(ref) if ref else position
-                cells[position] = _cell_text(cell, shared, date_styles)
+            for cell in element.iterfind("{*}c"):
+                position = _column_index(cell.get("r")) if cell.get("r") else position
+                if (text := texts(cell)) is not None:
+                    cells[position] = text
                 position += 1
-            width = max((i for i, v in cells.items() if v is not None), default=-1) + 1
-            yield row_number, [cells.get(i) for i in range(width)]
-            next_row = row_number + 1
+            if cells:
+                rows[at - 1] = [cells.get(i) for i in range(max(cells) + 1)]
             element.clear()
+    return [rows.get(i, []) for i in range(max(rows, default=-1) + 1)]

@@ -13,7 +13,7 @@ from payledger.operators import ingest
 from payledger.plans.pipeline import LoadPaths, run_folder_load, run_payroll_load
 from payledger.session import new_run_dir
 from payledger.sources.tables import read_table, seed_tables
-from payledger.sources.workbooks import decode_workbooks, list_folder
+from payledger.sources.workbooks import decode_files, decode_workbooks, list_folder, sheet_rows, unreadable_files
 from tests.conftest import table_dir
 
 _CT = (
@@ -94,7 +94,7 @@ def test_round_trip_of_cell_rows(spark):
             last = max(rows)
             for row_index in range(last + 1):
                 expected.add((name, sheet_index, sheet_name, row_index, _trim(rows.get(row_index, []))))
-    decoded = decode_workbooks(spark, folder, "*.xlsx")
+    decoded = sheet_rows(decode_workbooks(spark, folder, "*.xlsx"))
     got = {
         (os.path.basename(r.path), r.sheet_index, r.sheet_name, r.row_index, _trim(r.cells))
         for r in decoded.collect()
@@ -120,7 +120,7 @@ def test_cell_types_and_broken_files(spark):
     with open(os.path.join(folder, "NOMINA-EMPLEADO-FIJO-ABRIL-2026.xlsx"), "wb") as f:
         f.write(b"not a zip file")  # made-up corrupt workbook
     open(os.path.join(folder, "NOMINA-EMPLEADO-FIJO-MAYO-2026.xlsx"), "wb").close()
-    decoded = decode_workbooks(spark, folder, "NOMINA-EMPLEADO-FIJO-*.xlsx")
+    decoded = sheet_rows(decode_workbooks(spark, folder, "NOMINA-EMPLEADO-FIJO-*.xlsx"))
     got = {(r.sheet_index, r.row_index): list(r.cells) for r in decoded.collect()}
     assert got == {
         (0, 0): ["Reporte mensual"],
@@ -161,3 +161,58 @@ def test_whole_load_from_a_folder_that_is_not_local(spark):
     )
     counts, wanted = ({r.table: r.rows for r in report.collect() if r.table != "ingest_audit"} for report in (found, expected))
     assert counts == wanted and counts["payroll_detail"] > 0
+
+
+def test_values_as_a_sheet_shows_them(spark):
+    styles = (
+        f'<styleSheet xmlns="{_MAIN}"><numFmts count="2"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+        '<numFmt numFmtId="165" formatCode="&quot;RD$ de hoy&quot;#,##0.00"/></numFmts>'
+        '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
+    )
+    cells = {
+        "<c><v>0.00001</v></c>": "0.00001",
+        "<c><v>1.5E4</v></c>": "15000",
+        "<c><v>27528.199999999999</v></c>": "27528.2",
+        "<c><v>12345678901234567</v></c>": "12345678901234567",
+        '<c s="2"><v>25000.0</v></c>': "25000",
+        '<c s="1"><v>43845.1</v></c>': "2020-01-15 02:24:00",
+        '<c s="1"><v>1</v></c>': "1900-01-01 00:00:00",
+        '<c s="1"><v>2958466</v></c>': None,
+        '<c t="s"><v>0</v></c>': None,
+        '<c t="s"><v>1</v></c>': " N/A ",
+        '<c t="str"><f>A1</f><v></v></c>': None,
+        '<c t="inlineStr"><is><r><t>a</t></r><r><t> b</t></r><rPh><t>x</t></rPh></is></c>': "a b",
+        '<c t="b"><v>0</v></c>': "False",
+        "<c><v>7</v></c>": "7",
+    }
+    folder = tempfile.mkdtemp(prefix="payledger-xlsx-")
+    path = os.path.join(folder, "a.xlsx")
+    write_workbook(path, [("NOMINA", {1: list(cells), 5: ['<c t="e"><v>#N/A</v></c>']})], shared=("", " N/A "), styles=styles)
+    rows = {r.row_index: list(r.cells) for r in sheet_rows(decode_workbooks(spark, folder)).collect()}
+    assert rows == {0: [], 1: list(cells.values())}
+
+
+def test_every_unreadable_workbook_has_its_reason(spark):
+    """The damaged workbooks are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="payledger-xlsx-")
+    path = os.path.join(folder, "a.xlsx")
+    rows = {i: ["text", "<c><v>1</v></c>"] for i in range(50)}
+    write_workbook(path, [("NOMINA", rows), ("Resumen", {0: ['<c t="s"><v>9</v></c>']})])
+    good = open(path, "rb").read()
+    write_workbook(path, [("NOMINA", rows | {50: ['<c t="s"><v>9</v></c>']})], shared=("one",))
+    lacking = open(path, "rb").read()
+    at = good.index(b"<row") + 40
+    table = spark.createDataFrame(
+        [
+            ("good", good), ("empty", b""), ("missing", None), ("page", b"<html></html>"), ("half", good[: len(good) // 2]),
+            ("lacking", lacking), ("damaged", good[:at] + b"<<<<" + good[at + 4 :]),
+        ],
+        "path string, content binary",
+    )
+    decoded = decode_files(table)
+    assert {(r.path, r.sheet_index) for r in sheet_rows(decoded).collect()} == {("good", 0)}
+    reasons = {r.path: r.reason for r in unreadable_files(decoded).collect()}
+    assert reasons == {
+        "empty": "empty file", "missing": "empty file", "page": "no workbook, or cut off", "half": "no workbook, or cut off",
+        "lacking": "refers to shared texts that it lacks", "damaged": reasons["damaged"],
+    } and reasons["damaged"]
