@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger import rules
-from payledger.operators.keys import Inserted, insert_if_absent
+from payledger.operators.keys import Inserted, Merge, insert_if_absent
 
 
 # A whole number with optional sign and surrounding white space.
@@ -42,7 +42,7 @@ def org_summary(staging: DataFrame) -> DataFrame:
     ).agg(F.min("sueldo_nominal").alias("min_salary"))
 
 
-def new_divisions(staging: DataFrame, existing: DataFrame) -> Inserted:
+def new_divisions(staging: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent) -> Inserted:
     """Distinct non-NULL, non-empty divisions the division table lacks.
 
     ``staging`` may be staging itself or its ``org_summary``; the same holds
@@ -52,27 +52,27 @@ def new_divisions(staging: DataFrame, existing: DataFrame) -> Inserted:
         .select(F.col("direccion").alias("name"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["name"])
+    return merge(existing, names, ["name"])
 
 
-def new_types(staging: DataFrame, existing: DataFrame) -> Inserted:
+def new_types(staging: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent) -> Inserted:
     """Distinct non-NULL categories (the empty text included) not yet known."""
     names = (
         staging.where(F.col("estatus").isNotNull())
         .select(F.col("estatus").alias("description"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["description"])
+    return merge(existing, names, ["description"])
 
 
-def new_positions(staging: DataFrame, existing: DataFrame) -> Inserted:
+def new_positions(staging: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent) -> Inserted:
     """Distinct non-NULL job titles (the empty text included) not yet known."""
     names = (
         staging.where(F.col("posicion").isNotNull())
         .select(F.col("posicion").alias("name"))
         .distinct()
     )
-    return insert_if_absent(existing, names, ["name"])
+    return merge(existing, names, ["name"])
 
 
 def payroll_description(payroll_date: Column, months=rules.MONTHS_TITLE) -> Column:
@@ -86,11 +86,11 @@ def payroll_description(payroll_date: Column, months=rules.MONTHS_TITLE) -> Colu
     )
 
 
-def new_payrolls(staging: DataFrame, existing: DataFrame) -> Inserted:
+def new_payrolls(staging: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent) -> Inserted:
     """One payroll per staged period the payroll table lacks, in date order."""
     dates = staging.select(F.col("fecha").alias("payroll_date")).distinct()
     rows = dates.select("payroll_date", payroll_description(F.col("payroll_date")).alias("description"))
-    return insert_if_absent(existing, rows, ["payroll_date"])
+    return merge(existing, rows, ["payroll_date"])
 
 
 def org_tuples(staging: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def _resolved_tuples(tuples: DataFrame, branch: DataFrame, divisions: DataFrame)
 
 
 def new_departments(
-    staging: DataFrame, branch: DataFrame, divisions: DataFrame, existing: DataFrame
+    staging: DataFrame, branch: DataFrame, divisions: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent
 ) -> Inserted:
     """Distinct (name, branch, division) over rows whose branch and division
     resolve and whose department is neither NULL nor empty."""
@@ -125,7 +125,7 @@ def new_departments(
         .select(F.col("departamento").alias("name"), "branch_id", "division_id")
         .distinct()
     )
-    return insert_if_absent(
+    return merge(
         existing,
         rows,
         ["branch_id", "division_id", "name"],
@@ -161,13 +161,14 @@ def new_department_positions(
     departments: DataFrame,
     positions: DataFrame,
     existing: DataFrame,
+    merge: Merge = insert_if_absent,
 ) -> Inserted:
     """Each resolving (department, position) pair with its lowest salary."""
     pairs = _department_position_tuples(org_tuples(staging), branch, divisions, departments, positions)
     rows = pairs.groupBy("department_id", "position_id").agg(
         F.min("min_salary").cast("decimal(19,2)").alias("base_salary")
     )
-    return insert_if_absent(
+    return merge(
         existing, rows, ["department_id", "position_id"]
     )
 

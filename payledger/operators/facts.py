@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.operators.keys import Inserted, insert_if_absent
+from payledger.operators.keys import Inserted, Merge, insert_if_absent
 from payledger.operators.people import full_name, source_order
 
 
@@ -91,9 +91,10 @@ def insert_payroll_detail(
     employee: DataFrame,
     history: DataFrame,
     existing: DataFrame,
+    merge: Merge = insert_if_absent,
 ) -> Inserted:
     rows = payroll_detail_rows(staging, payroll, employee, history)
-    return insert_if_absent(existing, rows, ["payroll_id", "employee_id"], id_col=None)
+    return merge(existing, rows, ["payroll_id", "employee_id"], id_col=None)
 
 
 def payroll_statement(tables: Mapping[str, DataFrame]) -> DataFrame:

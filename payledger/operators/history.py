@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payledger.operators.keys import Inserted, insert_if_absent
+from payledger.operators.keys import Inserted, Merge, insert_if_absent
 from payledger.operators.people import PERSON, full_name, source_order
 
 
@@ -187,9 +187,9 @@ def employee_spells(monthly: DataFrame) -> DataFrame:
     )
 
 
-def insert_spells(monthly: DataFrame, existing: DataFrame) -> Inserted:
+def insert_spells(monthly: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent) -> Inserted:
     """History after inserting spells whose (employee_id, start_date) is new."""
-    return insert_if_absent(
+    return merge(
         existing, employee_spells(monthly), ["employee_id", "start_date"]
     )
 

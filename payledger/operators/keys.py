@@ -1,14 +1,14 @@
-"""Insert-only loads and sequential surrogate keys.
+"""Loads by unique key and sequential surrogate keys.
 
-A model table only ever gains rows whose unique key it lacks; existing rows
-and ids never change, so repeating a load with the same input adds nothing.
-New rows get ids that continue after the table's largest id, in the order of
-their unique key.
+An insert-only load adds the rows whose unique key a table lacks and changes
+nothing else. An update also gives existing rows their new values, under their old
+ids. Either way, repeating it with the same input changes nothing. New rows get
+ids that continue after the table's largest id, in the order of their unique key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -68,12 +68,17 @@ def max_id(existing: DataFrame, id_col: str = "id") -> int:
 
 @dataclass
 class Inserted:
-    """A table after an insert-only load, and the rows that load added."""
+    """A table after a load, and the rows that load added."""
 
     table: DataFrame
     new_rows: DataFrame
 
 
+# How a load brings its candidates into a table: insert_if_absent, or update_by_key
+# with its last arguments given.
+Merge = Callable[..., Inserted]
+
+
 def insert_if_absent(
     existing: DataFrame,
     candidates: DataFrame,
@@ -95,3 +100,35 @@ def insert_if_absent(
         new_rows = with_sequential_ids(absent, order_cols or key_cols, max_id(existing, id_col), id_col)
     new_rows = new_rows.select(*existing.columns)
     return Inserted(existing.unionByName(new_rows), new_rows)
+
+
+def update_by_key(
+    existing: DataFrame,
+    candidates: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str] | None = None,
+    id_col: str | None = "id",
+    last_id: int = 0,
+    drop_missing: bool = False,
+) -> Inserted:
+    """``existing`` brought up to date with ``candidates``, and the rows this adds.
+
+    Arguments are those of ``insert_if_absent``. Rows whose key is among the candidates
+    keep their id and take the other values; the rest stay, or go with
+    ``drop_missing``. New ids continue after ``last_id``, the largest that the table has
+    ever had, so that no id is used for two rows.
+    """
+    keys = list(key_cols)
+    candidates = materialize(candidates)
+    values = [c for c in existing.columns if c not in keys and c != id_col]
+    found = candidates.select(*keys, F.struct(F.lit(True).alias("_found"), *values).alias("_new"))
+    updated = existing.join(found, keys, "inner" if drop_missing else "left").select(
+        *[
+            F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(existing[c]).alias(c) if c in values else existing[c]
+            for c in existing.columns
+        ]
+    )
+    absent = candidates.join(existing.select(*keys), keys, "left_anti")
+    new_rows = materialize(absent) if id_col is None else with_sequential_ids(absent, order_cols or keys, last_id, id_col)
+    new_rows = new_rows.select(*existing.columns)
+    return Inserted(updated.unionByName(new_rows), new_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions import gender_code
-from payledger.operators.keys import Inserted, insert_if_absent
+from payledger.operators.keys import Inserted, Merge, insert_if_absent
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
 PERSON = ("nombres", "apellidos")
@@ -152,11 +152,11 @@ def employee_candidates(
 
 
 def insert_employees(
-    staging: DataFrame, resolve, type_employee: DataFrame, existing: DataFrame
+    staging: DataFrame, resolve, type_employee: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent
 ) -> Inserted:
     """Employee table after inserting the candidates whose name is new."""
     candidates = employee_candidates(staging, resolve, type_employee)
-    return insert_if_absent(existing, candidates, ["name"])
+    return merge(existing, candidates, ["name"])
 
 
 def attach_employee(rows: DataFrame, employee: DataFrame) -> DataFrame:

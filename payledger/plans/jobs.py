@@ -25,7 +25,7 @@ from payledger.operators import (
 )
 from payledger.operators.keys import materialize, with_sequential_ids
 from payledger.operators.people import full_name
-from payledger.plans.model import ModelBuild, ModelStore, load_model
+from payledger.plans.model import ModelBuild, ModelStore, load_model, refresh_model
 from payledger.plans.pipeline import LoadPaths, run_payroll_load as run_load
 from payledger.session import new_run_dir
 from payledger.sources.staging_store import read_staging, replace_staging
@@ -419,15 +419,27 @@ def model_reload(spark: SparkSession, folder: str) -> DataFrame:
     return _reloaded_store(spark, folder).read("employee_position_history")
 
 
-def _reloaded_store(spark: SparkSession, folder: str, cutoff: str = "2025-12-31") -> ModelStore:
-    staging = _staging(spark, folder)
-    branch = read_table(spark, folder, "branch")
+def _loaded_store(spark: SparkSession, folder: str, cutoff: str = "2025-12-31") -> ModelStore:
+    """A fresh store loaded with the staged periods up to ``cutoff``."""
     store = ModelStore(spark, new_run_dir(spark, "reload"), seed_tables(spark, folder))
-    load_model(staging.where(F.col("fecha") <= F.lit(cutoff).cast("date")), branch, store)
-    load_model(staging, branch, store)
+    early = _staging(spark, folder).where(F.col("fecha") <= F.lit(cutoff).cast("date"))
+    load_model(early, read_table(spark, folder, "branch"), store)
+    return store
+
+
+def _reloaded_store(spark: SparkSession, folder: str) -> ModelStore:
+    store = _loaded_store(spark, folder)
+    load_model(_staging(spark, folder), read_table(spark, folder, "branch"), store)
     return store
 
 
+def model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load up to December 2025, then refresh from all staging; the position history."""
+    store = _loaded_store(spark, folder)
+    tables = refresh_model(_staging(spark, folder), read_table(spark, folder, "branch"), store)
+    return tables["employee_position_history"]
+
+
 def open_spell_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     hist = _reloaded_store(spark, folder).read("employee_position_history")
     open_spells = hist.where(F.col("end_date").isNull())

@@ -1,4 +1,4 @@
-"""The relational model load: staging to nine tables, insert-only.
+"""The relational model: nine tables from staging, by insert-only loads or refreshed.
 
 ``ModelBuild`` derives each table lazily from staging, the branch table and
 the tables as an earlier load left them; a table is computed only when asked
@@ -6,18 +6,20 @@ for, once. ``load_model`` runs the whole chain against a ``ModelStore`` and
 appends each table's new rows in dependency order, re-reading the stored
 table before the next step. Every step only adds rows whose unique key is
 absent, so a repeated load adds nothing and a load that stopped half-way can
-simply be run again.
+simply be run again. ``refresh_model`` runs the same chain but also updates the
+rows that are there, and replaces each table as a whole.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import re
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payledger.operators import dimensions as dims
 from payledger.operators import facts, history, people
-from payledger.operators.keys import materialize
+from payledger.operators.keys import Inserted, Merge, insert_if_absent, materialize, max_id, update_by_key
 from payledger.sources.tables import (
     MODEL_ORDER,
     MODEL_SCHEMAS,
@@ -53,7 +55,11 @@ class ModelBuild:
             return conform_to(self.existing[name], MODEL_SCHEMAS[name])
         return empty_table(self.spark, MODEL_SCHEMAS[name])
 
-    def _finish(self, name: str, inserted) -> DataFrame:
+    def _merge(self, name: str) -> Merge:
+        """How candidates get into the table."""
+        return insert_if_absent
+
+    def _finish(self, name: str, inserted: Inserted) -> DataFrame:
         """Full table after this load; appended to the store when there is one."""
         if self.store is None:
             return inserted.table
@@ -67,12 +73,12 @@ class ModelBuild:
 
     @cached_property
     def division(self) -> DataFrame:
-        return self._finish("division", dims.new_divisions(self.summary, self._before("division")))
+        return self._finish("division", dims.new_divisions(self.summary, self._before("division"), self._merge("division")))
 
     @cached_property
     def type_employee(self) -> DataFrame:
         return self._finish(
-            "type_employee", dims.new_types(self.staging, self._before("type_employee"))
+            "type_employee", dims.new_types(self.staging, self._before("type_employee"), self._merge("type_employee"))
         )
 
     @cached_property
@@ -80,13 +86,13 @@ class ModelBuild:
         return self._finish(
             "department",
             dims.new_departments(
-                self.summary, self.branch, self.division, self._before("department")
+                self.summary, self.branch, self.division, self._before("department"), self._merge("department")
             ),
         )
 
     @cached_property
     def position(self) -> DataFrame:
-        return self._finish("position", dims.new_positions(self.summary, self._before("position")))
+        return self._finish("position", dims.new_positions(self.summary, self._before("position"), self._merge("position")))
 
     @cached_property
     def department_position(self) -> DataFrame:
@@ -98,7 +104,7 @@ class ModelBuild:
                 self.division,
                 self.department,
                 self.position,
-                self._before("department_position"),
+                self._before("department_position"), self._merge("department_position"),
             ),
         )
 
@@ -117,7 +123,7 @@ class ModelBuild:
         return self._finish(
             "employee",
             people.insert_employees(
-                self.staging, self.resolve, self.type_employee, self._before("employee")
+                self.staging, self.resolve, self.type_employee, self._before("employee"), self._merge("employee")
             ),
         )
 
@@ -129,12 +135,12 @@ class ModelBuild:
     def employee_position_history(self) -> DataFrame:
         return self._finish(
             "employee_position_history",
-            history.insert_spells(self.monthly_posts, self._before("employee_position_history")),
+            history.insert_spells(self.monthly_posts, self._before("employee_position_history"), self._merge("employee_position_history")),
         )
 
     @cached_property
     def payroll(self) -> DataFrame:
-        return self._finish("payroll", dims.new_payrolls(self.staging, self._before("payroll")))
+        return self._finish("payroll", dims.new_payrolls(self.staging, self._before("payroll"), self._merge("payroll")))
 
     @cached_property
     def payroll_detail(self) -> DataFrame:
@@ -145,7 +151,7 @@ class ModelBuild:
                 self.payroll,
                 self.employee,
                 self.employee_position_history,
-                self._before("payroll_detail"),
+                self._before("payroll_detail"), self._merge("payroll_detail"),
             ),
         )
 
@@ -154,10 +160,29 @@ class ModelBuild:
         return {name: getattr(self, name) for name in MODEL_ORDER}
 
 
+class ModelRefresh(ModelBuild):
+    """Model tables brought up to date with staging; ids stay.
+
+    Employees, spells and pay rows that no longer follow from staging go; rows of the
+    other tables stay.
+    """
+
+    DERIVED = ("employee", "employee_position_history", "payroll_detail")
+
+    def _merge(self, name: str) -> Merge:
+        return partial(update_by_key, last_id=self.store.last_id(name), drop_missing=name in self.DERIVED)
+
+    def _finish(self, name: str, inserted: Inserted) -> DataFrame:
+        self.store.replace(name, inserted.table)
+        return self.store.read(name)
+
+
 class ModelStore:
     """The nine model tables as Parquet folders under one root.
 
     A table is the sum of its finished writes, so a stopped load leaves no rows.
+    Replacing a table starts a new generation of it, in a folder of its own; the
+    newest one with a finished write counts.
 
     ``seed`` maps table names to rows that a table starts with when its
     folder does not exist yet (dimension rows of an earlier system).
@@ -168,8 +193,26 @@ class ModelStore:
         self.root = root.rstrip("/")
         self.seed = dict(seed or {})
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _generations(self, name: str) -> list[int]:
+        """Numbers of the table's finished generations, the first of which is 0."""
+        later = finished_writes(self.spark, f"{self.root}/{name}/generation=*")
+        return sorted({int(re.search(r"/generation=(\d+)/", p)[1]) for p in later} | {0})
+
+    def path(self, name: str, generation: int | None = None) -> str:
+        """Folder of a generation's writes, by default the newest's."""
+        number = self._generations(name)[-1] if generation is None else generation
+        return f"{self.root}/{name}/generation={number}" if number else f"{self.root}/{name}"
+
+    def last_id(self, name: str) -> int:
+        """Largest id that the table has had in any generation; reads ids alone."""
+        if "id" not in MODEL_SCHEMAS[name].names:
+            return 0
+        paths = [w for g in self._generations(name) for w in finished_writes(self.spark, self.path(name, g))]
+        return max_id(self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(*paths) if paths else self.read(name))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Older generations stay as they are."""
+        add_write(conform_to(rows, MODEL_SCHEMAS[name]), self.path(name, self._generations(name)[-1] + 1))
 
     def read(self, name: str) -> DataFrame:
         if writes := finished_writes(self.spark, self.path(name)):
@@ -198,3 +241,14 @@ def load_model(
     existing = {name: store.read(name) for name in MODEL_ORDER}
     ModelBuild(staging, branch, existing, store=store).tables()
     return store.tables()
+
+
+def refresh_model(staging: DataFrame, branch: DataFrame, store: ModelStore) -> dict[str, DataFrame]:
+    """Bring the store's nine tables up to date with staging, in dependency order.
+
+    A refresh that stopped can be run again, and another one changes nothing. Returns
+    the stored tables.
+    """
+    existing = {name: store.read(name) for name in MODEL_ORDER}
+    ModelRefresh(staging, branch, existing, store=store).tables()
+    return store.tables()

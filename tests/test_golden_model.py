@@ -4,7 +4,7 @@ tables, loaded again, and reloaded with one more month."""
 import datetime as dt
 from decimal import Decimal
 
-from payledger.plans.model import ModelStore, load_model
+from payledger.plans.model import ModelStore, load_model, refresh_model
 from payledger.session import new_run_dir
 from payledger.sources.tables import STAGING_SCHEMA
 
@@ -107,3 +107,38 @@ def test_branch_names_do_not_matter(spark):
     named = spark.createDataFrame([(1, "Centro"), (2, "Norte")], "id int, name string")
     tables = load_model(staging(spark, ROWS), named, store)
     assert table(tables, "employee_position_history") == EXPECTED["employee_position_history"]
+
+
+def test_refresh_updates_removes_and_keeps_ids(spark):
+    store = ModelStore(spark, new_run_dir(spark, "golden-refresh"))
+    load_model(staging(spark, ROWS), branch(spark), store)
+    # Made-up corrections: one person's rows are gone and another one's have come, and
+    # a lower salary and a later month for ANA DIAZ.
+    rows = [r for r in ROWS if r[2] != "LUIS"] + [MAY_ROW]
+    rows.append((12, D(2025, 2, 28), "ANA", "DIAZ", "1", "FIN", "CAJA", "CAJERO", "60", "FIJO", None, D(2018, 1, 1)))
+    rows.append((13, D(2025, 5, 31), "RITA", "VEGA", "2", "FIN", "CAJA", "CAJERO", "50", "FIJO", "F", None))
+    expected = EXPECTED | {
+        # The second department keeps its post, with its new lowest salary.
+        "department_position": [(1, 1, 2, M(60)), (2, 1, 3, M(200)), (3, 2, 2, M(50))],
+        "employee": [(1, "ANA DIAZ", "F", 1, 2, True, D(2018, 1, 1)), (3, "RITA VEGA", "F", 1, 3, True, None)],
+        "employee_position_history": [
+            (1, 1, 1, D(2025, 1, 31), D(2025, 3, 30), M(120)),
+            (2, 1, 2, D(2025, 3, 31), D(2025, 4, 29), M(200)),
+            (3, 1, 1, D(2025, 4, 30), D(2025, 5, 30), M(130)),
+            (5, 1, 2, D(2025, 5, 31), None, M(210)),
+            (6, 3, 3, D(2025, 5, 31), None, M(50)),
+        ],
+        "payroll": [*EXPECTED["payroll"], (5, D(2025, 5, 31), "Pago nomina Mayo 2025")],
+        "payroll_detail": [
+            (1, 1, 1, M(100), M(0)), (2, 1, 1, M(120), M(0)), (3, 1, 2, M(200), M(0)), (4, 1, 3, M(130), M(0)),
+            (5, 1, 5, M(210), M(0)), (5, 3, 6, M(50), M(0)),
+        ],
+    }
+    for _ in range(2):
+        refreshed = refresh_model(staging(spark, rows), branch(spark), store)
+        for name, wanted in expected.items():
+            assert table(refreshed, name) == wanted, name
+    # An id whose row is gone is not given to another.
+    store.replace("employee", refreshed["employee"].where("id < 3"))
+    again = refresh_model(staging(spark, rows), branch(spark), store)
+    assert [r[:2] for r in table(again, "employee")] == [(1, "ANA DIAZ"), (4, "RITA VEGA")]
