@@ -3,11 +3,9 @@
 Two pairs are linked when their loosely normalised full names are equal, or
 when their normalised surnames, the first word of their normalised given
 names and their earliest hire dates are all equal. Each rule is an equality
-on a derived key, so the links form a bipartite graph of pairs and keys;
-its connected components come from iterated min-label propagation
-(pair -> key -> pair), one pair of distributed aggregations per round,
-checkpointed every round, until no label changes. Labels only decrease, so
-the loop ends, however long the chains.
+on a derived key, so linking every pair to the smallest one with its key holds
+the same clusters together as linking them all. The clusters are the connected
+components of these links.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import loose_name
+from payledger.operators.components import connected_components
 from payledger.operators.keys import materialize
 from payledger.operators.people import PERSON
 
@@ -38,29 +37,21 @@ def identity_keys(staging: DataFrame) -> DataFrame:
     return by_name.unionByName(by_hire)
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """Smallest node of each node's component: columns node, label."""
-    memberships = materialize(memberships)
-    labels = materialize(memberships.select("node").distinct().withColumn("label", F.col("node")))
-    while True:
-        key_label = memberships.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
-        new_labels = materialize(
-            memberships.join(key_label, "key").groupBy("node").agg(F.min("label").alias("label"))
-        )
-        settled = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") < F.col("o.label"))
-            .isEmpty()
-        )
-        labels = new_labels
-        if settled:
-            return labels
+def identity_links(memberships: DataFrame) -> DataFrame:
+    """Every node linked to the smallest node that shares a key: a, b."""
+    least = memberships.groupBy("key").agg(F.min("node").alias("b"))
+    return memberships.join(least, "key").select(F.col("node").alias("a"), "b")
 
 
 def person_identity_clusters(staging: DataFrame) -> DataFrame:
     """Each name pair with its cluster's smallest pair and cluster size."""
-    labels = connected_components(identity_keys(staging))
+    memberships = materialize(identity_keys(staging))
+    linked = connected_components(identity_links(memberships))
+    # Pairs without links are clusters of their own.
+    labels = materialize(
+        memberships.select("node").distinct().join(linked, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node.nombres").alias("nombres"),

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from payledger.operators import (
     backfill,
     clean,
+    costs,
     dimensions,
     facts,
     history,
     identity,
     inference,
     ingest,
+    labels,
     people,
     quality,
 )
@@ -291,6 +293,18 @@ def hire_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.hire_date_conflicts(_staging(spark, folder))
 
 
+def payroll_cost_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.payroll_cost_bridge(_staging(spark, folder))
+
+
+def salary_band_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.salary_band_outliers(_staging(spark, folder))
+
+
+def label_harmonization(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.label_harmonization(_staging(spark, folder))
+
+
 def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.person_identity_clusters(_staging(spark, folder))
 

@@ -1,43 +1,74 @@
 """Position spells maintained from a stream of staged rows.
 
-State is a log of per-(person, month, title) groups: the smallest source
-position and the highest salary seen so far. Merging a batch into it with
-min and max is idempotent, and a replayed batch skips the outputs it already
-committed. For every person a batch touches, the person's spells are re-derived from the whole
-state with the batch spell operator and written as that batch's snapshot;
-the current spells of a person are those of the person's latest snapshot.
-Late rows for old months therefore split, merge or re-price spells already
-emitted, and the final table equals the batch result over all rows.
+Every person has a state of its own: the person's months, each with the titles staged
+for it, their smallest source position and highest salary. A batch changes only the
+states of the persons in it. Their months are passed on to the batch spell operator,
+and the table of current spells is written anew with their spells in place of the
+old ones. Late rows for old months therefore split, merge or re-price spells, and the
+table always equals the batch result over all rows so far.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from payledger.operators.history import position_spells
 from payledger.operators.people import PERSON
-from payledger.sources.tables import STAGING_SCHEMA
-from payledger.sources.writes import add_write, finished_writes, read_batches
+from payledger.sources.tables import MONEY, STAGING_SCHEMA, empty_table
+from payledger.sources.writes import add_write, finished_writes
+
+_MONTH = ("fecha", "posicion")
+GROUP_SCHEMA = T.StructType(
+    [STAGING_SCHEMA[c] for c in (*PERSON, *_MONTH, "source_file", "source_row", "sueldo_nominal")]
+)
+SPELLS_SCHEMA = T.StructType(
+    [
+        *[STAGING_SCHEMA[c] for c in (*PERSON, "posicion")],
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+        T.StructField("salary", MONEY),
+    ]
+)
+
+
+def _combine(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """One row per person, month and title: the smallest source, the highest salary."""
+    first = rows.sort_values(["source_file", "source_row"]).drop_duplicates(keys).set_index(keys)
+    first["sueldo_nominal"] = rows.groupby(keys)["sueldo_nominal"].max()
+    return first.reset_index()[GROUP_SCHEMA.names]
+
 
-GROUP_COLUMNS = (*PERSON, "fecha", "posicion")
+def _combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fewer rows before the shuffle, so that a person with very many of them sends few."""
+    for batch in batches:
+        yield _combine(batch, [*PERSON, *_MONTH]) if len(batch) else batch
 
 
-def reduce_groups(rows: DataFrame) -> DataFrame:
-    """Rows with a title reduced to one row per (person, month, title), with
-    the smallest source position and the highest salary."""
-    titled = rows.where(F.col("posicion").isNotNull())
-    return titled.groupBy(*GROUP_COLUMNS).agg(
-        F.min(F.struct("source_file", "source_row")).alias("_src"),
-        F.max("sueldo_nominal").alias("sueldo_nominal"),
-    ).select(*GROUP_COLUMNS, "_src.source_file", "_src.source_row", "sueldo_nominal")
+def _update_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge new months into the person's state and pass on all of them."""
+    parts = list(batches)
+    if state.exists:
+        known = pd.DataFrame(json.loads(state.get[0]), columns=GROUP_SCHEMA.names[2:])
+        known["fecha"] = pd.to_datetime(known["fecha"]).dt.date
+        known["sueldo_nominal"] = known["sueldo_nominal"].map(Decimal)
+        parts.append(known.assign(nombres=key[0], apellidos=key[1]))
+    months = _combine(pd.concat(parts, ignore_index=True), [*PERSON, *_MONTH])
+    state.update((json.dumps(months[GROUP_SCHEMA.names[2:]].values.tolist(), default=str),))
+    yield months
 
 
 def start_spell_stream(
     spark: SparkSession,
     incoming: str,
-    state: str,
     spells: str,
     checkpoint: str,
     files_per_batch: int = 1,
@@ -45,32 +76,46 @@ def start_spell_stream(
 ) -> StreamingQuery:
     """Start maintaining spells from staged-row files landing in ``incoming``.
 
-    ``state`` holds the group log and ``spells`` the per-batch snapshots,
-    each under batch=<id>; progress is kept in ``checkpoint``.
+    ``spells`` holds the table of current spells; progress and the persons' states are
+    kept in ``checkpoint``. A stopped stream resumes from there: a batch whose table was
+    finished is not written again.
     """
-    source = (
+    titled = (
         spark.readStream.schema(STAGING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(incoming)
+        .where(F.col("posicion").isNotNull())
+        .select(*GROUP_SCHEMA.names)
+    )
+    months = (
+        titled.mapInPandas(_combine_batches, GROUP_SCHEMA)
+        .groupBy(*PERSON)
+        .applyInPandasWithState(_update_person, GROUP_SCHEMA, "months string", "update", GroupStateTimeout.NoTimeout)
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if finished_writes(spark, f"{spells}/batch={batch_id}"):
+        if _last_batch(spark, spells) >= batch_id:
             return
-        delta = reduce_groups(batch)
-        if not finished_writes(spark, f"{state}/batch={batch_id}"):
-            add_write(delta, f"{state}/batch={batch_id}")
-        touched = delta.select(*PERSON).distinct()
-        groups = read_batches(spark, state).drop("batch").join(touched, list(PERSON), "left_semi")
-        add_write(position_spells(reduce_groups(groups)), f"{spells}/batch={batch_id}")
-
-    writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        changed = position_spells(batch.persist())
+        touched = batch.select(*PERSON).distinct()
+        others = current_spells(spark, spells).join(touched, list(PERSON), "left_anti")
+        add_write(others.unionByName(changed), f"{spells}/batch={batch_id}")
+        batch.unpersist()
+
+    writer = months.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _last_batch(spark: SparkSession, spells: str) -> int:
+    """Number of the last batch whose table was finished, -1 before the first."""
+    paths = finished_writes(spark, f"{spells}/batch=*")
+    return max((int(p.rsplit("/batch=", 1)[1].split("/")[0]) for p in paths), default=-1)
+
+
 def current_spells(spark: SparkSession, spells: str) -> DataFrame:
-    """Each person's spells from the latest batch that touched the person."""
-    log = read_batches(spark, spells)
-    latest = log.groupBy(*PERSON).agg(F.max("batch").alias("batch"))
-    return log.join(latest, [*PERSON, "batch"], "left_semi").drop("batch")
+    """The table of current spells, as the last finished batch left it."""
+    last = _last_batch(spark, spells)
+    if last < 0:
+        return empty_table(spark, SPELLS_SCHEMA)
+    return spark.read.schema(SPELLS_SCHEMA).parquet(*finished_writes(spark, f"{spells}/batch={last}"))
