@@ -2,11 +2,11 @@
 
 Email and IP addresses, card and phone numbers are found by pattern. Around each
 of them, words may still tell whose they are: a name that stands beside one
-address all over the corpus discloses it as surely as the address itself. How
-much a word tells is the share of an entity's information that it carries,
-pointwise mutual information over the entity's own information content, both
-from counts over all texts. Words above a threshold are generalised, and
-removed when they never occur without the entity.
+address all over the corpus discloses it as surely as the address itself. What a
+word leaves open is counted in bits: how surprising the entity still is beside the
+word, and the word beside the entity, from counts over all texts. These bits don't
+depend on how many other texts there are. Words that leave few of them are
+generalised, and removed when they never occur without the entity.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ KINDS = (*PATTERNS, "term")
 # Characters on either side of an entity in which words count as beside it.
 CONTEXT_CHARS = 60
 _TERM = r"\p{L}++"
-# A word goes if it tells this share of what the entity itself would.
-MAX_DISCLOSURE = 0.8
+# A word goes if it leaves no more than this many bits open.
+MAX_OPEN_BITS = 2.0
 # Standard deviations by which few passages lower a word's estimated disclosure.
 CAUTION = 1.645
 
@@ -71,9 +71,8 @@ _CHECKS = {"ip": _PARTS_FIT, "card": _LUHN}
 
 
 def _entities(documents: DataFrame) -> DataFrame:
-    """Rows with their pattern matches: row, doc_id, text, text_hash, found, around."""
-    text = F.coalesce("text", F.lit("")).alias("text")
-    found = documents.select(F.col("doc_id").cast("long"), text)
+    """Rows with their pattern matches: row, doc_id, text_hash, found, around."""
+    found = documents
     for kind, pattern in PATTERNS.items():
         matches = _located("text", _quoted(pattern))
         if kind in _CHECKS:
@@ -94,8 +93,7 @@ def _entities(documents: DataFrame) -> DataFrame:
     return found.withColumn("found", spans).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        "text",
-        F.xxhash64("text").alias("text_hash"),
+        "text_hash",
         "found",
         around.alias("around"),
     )
@@ -125,33 +123,40 @@ def _neighbours(found: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(documents: DataFrame, found: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Words that tell an entity: entity, term, disclosure, and whether the word
-    never occurs without it (``only``)."""
+    """Words that tell an entity: entity, term, the bits they leave open, and whether
+    the word never occurs without it (``only``)."""
     together = neighbours.groupBy("entity", "term", "passage").agg(F.max("row").alias("row"))
     together = together.groupBy("entity", "term").agg(F.count("*").alias("passages"))
     rows = neighbours.groupBy("entity", "term").agg(F.count_distinct("row").alias("n_both"))
     both = materialize(rows.join(together, ["entity", "term"]))
-    texts = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-    n_term = texts.groupBy("term").agg(F.count("*").alias("n_term"))
+    n_term = documents.select(_different_words()).groupBy("term").agg(F.count("*").alias("n_term"))
     n_entity = found.select(
         "row", F.explode("found").alias("f")
     ).select("row", F.concat_ws(":", "f.kind", F.lower("f.found")).alias("entity")).groupBy("entity").agg(
         F.count_distinct("row").alias("n_entity")
     )
-    total = found.agg(F.count("*").alias("n"))
     # The lower end of Wilson's interval for the share of the word's texts that have
     # the entity, with copies of a passage counted once.
     p, m, z = "(n_both / n_term)", "(passages * n_term / n_both)", CAUTION
     least = f"(({p} + {z**2 / 2} / {m} - {z} * sqrt({p} * (1 - {p}) / {m} + {z**2 / 4} / ({m} * {m}))) / (1 + {z**2} / {m}))"
-    share = F.expr(f"1 + ln({least}) / ln(n / n_entity)")
     return (
-        both.join(n_term, "term").join(n_entity, "entity").join(F.broadcast(total))  # one row
-        .where("n > n_entity")
-        .select("entity", "term", share.alias("disclosure"), (F.col("n_both") >= F.col("n_term")).alias("only"))
-        .where(F.col("disclosure") >= MAX_DISCLOSURE)
+        both.join(n_term, "term")
+        .join(n_entity, "entity")
+        .select(
+            "entity",
+            "term",
+            F.expr(f"-log2({least}) - log2(n_both / n_entity)").alias("open_bits"),
+            (F.col("n_both") >= F.col("n_term")).alias("only"),
+        )
+        .where(F.col("open_bits") <= MAX_OPEN_BITS)
     )
 
 
+def _different_words() -> Column:
+    """Each different word of a text, in lower case."""
+    return F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")
+
+
 def find_private_spans(documents: DataFrame) -> DataFrame:
     """Spans of ``documents`` (doc_id, text) that name or disclose a person.
 
@@ -163,29 +168,44 @@ def find_private_spans(documents: DataFrame) -> DataFrame:
     passages as one, so copies add no evidence that a word is disclosing. Other
     columns are ignored.
     """
-    found = materialize(_entities(documents))
+    text = F.coalesce("text", F.lit(""))
+    docs = documents.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    found = materialize(_entities(docs))
     neighbours = materialize(_neighbours(found))
-    telling = disclosing_terms(documents, found, neighbours).groupBy("term").agg(F.max("only").alias("only"))
-    held = found.select("row", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-    told = held.join(telling, "term").groupBy("row").agg(
-        F.collect_list("term").alias("told"), F.collect_list(F.when(F.col("only"), F.col("term"))).alias("alone")
+    # Written first, so that joins with these short lists are planned by their size.
+    telling = materialize(
+        disclosing_terms(docs, found, neighbours).groupBy("term").agg(F.max("only").alias("only"))
     )
+    terms = _places(docs, telling).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     # Words inside an entity go with it.
-    either = r"concat('(?iu)(?<!\\p{L})(?:', array_join(told, '|'), ')(?!\\p{L})')"
-    terms = F.expr(f"""
-        if(told is null, null, transform(
-          filter({_located("text", either)}, x -> not exists(found, f -> f.start < x.end and x.start < f.end)),
-          x -> struct({KINDS.index("term")} as kind, x.start, x.end, array_contains(alone, lower(x.found)) as only)))
-    """)
+    outside = F.expr("filter(terms, x -> not exists(found, f -> f.start < x.end and x.start < f.end))")
     nothing = F.array().cast("array<struct<kind:int,start:int,end:int,only:boolean>>")
-    return found.join(told, "row", "left").withColumn("terms", terms).select(
+    return found.join(terms, same, "left").select(
         "doc_id",
         "text_hash",
         F.transform("found", lambda x: x.dropFields("found")).alias("base"),
-        F.coalesce("terms", nothing).alias("terms"),
+        F.coalesce(outside, nothing).alias("terms"),
     )
 
 
+def _places(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """Where the ``telling`` words occur: a row of doc_id, text_hash and terms for each text."""
+    told = materialize(
+        docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), _different_words())
+        .join(telling, "term")
+        .groupBy("id", "hash")
+        .agg(F.collect_set("term").alias("told"), F.collect_set(F.when(F.col("only"), F.col("term"))).alias("alone"))
+    )
+    either = r"concat('(?iu)(?<!\\p{L})(?:', array_join(told, '|'), ')(?!\\p{L})')"
+    places = F.expr(f"""
+        transform({_located("text", either)},
+          x -> struct({KINDS.index("term")} as kind, x.start, x.end, array_contains(alone, lower(x.found)) as only))
+    """)
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return docs.join(told, same).select("doc_id", "text_hash", places.alias("terms")).dropDuplicates(["doc_id", "text_hash"])
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -201,22 +221,24 @@ def sanitise(documents: DataFrame) -> DataFrame:
     without such spans, null ones included, are unchanged.
     """
     spans = find_private_spans(documents).select(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id"),
-        F.col("text_hash").alias("_hash"),
+        F.col("doc_id").alias("id"),
+        F.col("text_hash").alias("hash"),
         F.expr("""array_sort(concat(
             transform(base, x -> struct(x.start, x.end, x.kind, false as only)),
-            transform(terms, x -> struct(x.start, x.end, x.kind, x.only))))""").alias("_spans"),
-    ).where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"])
+            transform(terms, x -> struct(x.start, x.end, x.kind, x.only))))""").alias("spans"),
+    ).where(F.size("spans") > 0).dropDuplicates(["id", "hash"])
     names = ", ".join(f"'[{k}]'" for k in KINDS)
     replaced = F.expr(f"""
-        aggregate(_spans, named_struct('at', 0, 'parts', cast(array() as array<string>)),
+        aggregate(spans, named_struct('at', 0, 'parts', cast(array() as array<string>)),
           (s, x) -> if(x.end <= s.at, s, named_struct('at', x.end, 'parts', concat(s.parts, array(
-            substring(text, s.at + 1, greatest(x.start - s.at, 0)),
+            substring(document.text, s.at + 1, greatest(x.start - s.at, 0)),
             if(x.only or x.start < s.at, '', array({names})[x.kind]))))),
-          s -> concat(array_join(s.parts, ''), substring(text, s.at + 1)))
+          s -> concat(array_join(s.parts, ''), substring(document.text, s.at + 1)))
     """)
-    same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("_id")) & (
-        F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")
+    same = F.col("document.doc_id").cast("long").eqNullSafe(F.col("id")) & (
+        F.xxhash64(F.coalesce("document.text", F.lit(""))) == F.col("hash")
     )
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(replaced)
-    return documents.join(spans, same, "left").withColumn("text", text).select(*documents.columns)
+    # Whole rows are one column here, whatever their own columns are called.
+    joined = documents.select(F.struct("*").alias("document")).join(spans, same, "left")
+    text = F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(replaced)
+    return joined.select(*[(text if c == "text" else F.col("document")[c]).alias(c) for c in documents.columns])
