@@ -107,8 +107,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learned from three quarters of the labels."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    training = documents.select("doc_id", "text").join(labels.where(~_held_out(4, 2)), "doc_id")
-    scored = score_quality(documents, fit_neighbours(documents, training))
+    scored = score_quality(documents, fit_neighbours(documents, labels.where(~_held_out(4, 2))))
     return scored.select(
         "doc_id",
         _held_out(4, 2).alias("held_out"),
@@ -128,8 +127,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from four fifths of the labels."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    training = documents.select("doc_id", "text").join(labels.where(~_held_out(5, 0)), "doc_id")
-    scored = score_toxicity(documents, fit_toxicity(documents, training))
+    scored = score_toxicity(documents, fit_toxicity(documents, labels.where(~_held_out(5, 0))))
     return scored.select(
         "doc_id",
         _held_out(5, 0).alias("held_out"),

@@ -108,8 +108,8 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     return out[:-1], int(out[-1])
 
 
-def fit_neighbours(documents: DataFrame, labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> NeighbourModel:
-    """A model from ``labelled`` rows (doc_id, text, label 0 or 1).
+def fit_neighbours(documents: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> NeighbourModel:
+    """A model from ``documents`` (doc_id, text) and their ``labels`` (doc_id, label 0 or 1).
 
     Term weights come from all ``documents``. Of each label at most
     ``rows_per_label`` rows are used, those whose id hashes lowest; null labels are
@@ -117,8 +117,7 @@ def fit_neighbours(documents: DataFrame, labelled: DataFrame, rows_per_label: in
     """
     frequencies, total = document_frequencies(documents)
     weights = (np.log((1 + total) / (1 + frequencies)) + 0.3).astype(np.float32)
-    # Only the chosen rows' texts are read; the sample bounds the broadcast.
-    chosen = F.broadcast(labelled_sample(labelled, {0: rows_per_label, 1: rows_per_label}))
+    sample = labelled_sample(documents, labels, {0: rows_per_label, 1: rows_per_label})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,8 +128,7 @@ def fit_neighbours(documents: DataFrame, labelled: DataFrame, rows_per_label: in
                     names=["label", "counts"],
                 )
 
-    texts = labelled.where("label in (0, 1)").join(chosen, "doc_id").select(F.col("label").cast("int"), "text")
-    rows = texts.mapInArrow(count, "label int, counts binary").collect()  # at most twice rows_per_label
+    rows = sample.select("label", "text").mapInArrow(count, "label int, counts binary").collect()  # at most twice rows_per_label
     if not rows:
         return NeighbourModel(weights, np.zeros((TERMS, LATENT), np.float32), np.zeros((1, LATENT), np.float32), np.array([0.5]))
     counts = np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]).astype(np.float32)

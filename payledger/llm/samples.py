@@ -8,19 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.operators.keys import materialize
 
-def labelled_sample(labelled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Ids of at most ``sizes[label]`` rows of each label: doc_id, half (0 or 1).
 
-    Those whose id hashes lowest, so the choice doesn't depend on the order of
-    rows. Every task sends on no more rows than are asked for.
+def labelled_sample(documents: DataFrame, labels: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """At most ``sizes[label]`` rows of each label: label, text, half (0 or 1).
+
+    ``labels`` has columns doc_id and label. Those of ``documents`` whose id hashes
+    lowest are taken, so the choice doesn't depend on the order of rows, and only
+    their texts are read. Every task sends on no more ids than are asked for.
     """
+    present = labels.select("doc_id", F.col("label").cast("int")).join(documents.select("doc_id"), "doc_id", "left_semi")
     parts = [
-        labelled.where(F.col("label") == label)
-        .select("doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size)
+        present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
         for label, size in sizes.items()
     ]
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    return reduce(DataFrame.union, parts).withColumn("half", half).distinct()
+    # Written first: at most the sum of ``sizes``, which bounds the broadcast.
+    chosen = materialize(reduce(DataFrame.union, parts).distinct())
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.select("label", "text", half.alias("half"))

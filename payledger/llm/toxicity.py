@@ -1,7 +1,8 @@
 """Toxicity of texts whose insults may be disguised.
 
 Disguised words are taken for what a noisy channel made of plain ones: letters
-became look-alike digits and symbols, were repeated, or were spaced out. Viterbi
+became look-alike digits, symbols or letters of other scripts, were starred out,
+repeated, or set apart by spaces or points. Viterbi
 decoding of each such word's lattice, under a language model of neighbouring
 bytes in the whole corpus, restores the likeliest plain word; in spaced-out letters
 it also places the breaks between words. Plain and restored
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 
 from payledger.llm import words
 from payledger.llm.samples import labelled_sample
+from payledger.operators.keys import materialize
 
 # Letters that digits and symbols stand for.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
+# Letters of other scripts that look Latin, in words that also have Latin letters.
+FOREIGN_LOOKALIKES = str.maketrans("аеорсухіјѕԁһкмтвнАВЕКМНОРСТУХІЈЅαορυινκ", "aeopcyxijsdhkmtbhabekmhopctyxijsaopuivk")
+VOWELS = b"aeiou"  # what a star inside a word may stand for
 _SWAP, _DROP = -1.0, -0.5  # log probabilities of a disguised and a repeated letter
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Labelled rows used of each label, half of them to find words, half to weigh them.
@@ -36,7 +41,10 @@ TOXIC_ROWS, CLEAN_ROWS = 3000, 6000
 MIN_SHARE, MIN_RATIO = 0.02, 20
 
 _LETTER = words.byte_class({*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)})
-_DISGUISE = words.byte_class({ord(c) for c in LOOKALIKES})
+_DISGUISE = words.byte_class({ord(c) for c in [*LOOKALIKES, "*"]})
+_LATIN = words.byte_class({*range(0x41, 0x5B), *range(0x61, 0x7B)})
+_FOREIGN = words.byte_class(range(0xCE, 0xD5))  # first bytes of Greek and Cyrillic letters
+_SEPARATOR = words.byte_class(b".-_*/,~")
 # What may stand around a word without being part of it.
 _PUNCTUATION = words.byte_class({c for c in range(0x21, 0x7F) if not chr(c).isalnum()} - {ord(c) for c in "@$|+"})
 _FILTER_BITS = 20
@@ -61,20 +69,45 @@ def restore(word: bytes, transitions: list[list[float]], drop: bool = True) -> b
     States are last bytes. Each source byte keeps itself or becomes a letter it
     looks like; with ``drop``, a repeat of its predecessor may be dropped.
     """
-    paths: dict[int, tuple[float, bytes]] = {0x20: (0.0, b"")}
+    letters = bytearray()
+    scores: dict[int, float] = {0x20: 0.0}
+    steps: list[dict[int, tuple[int, bool]]] = []  # where each state came from, and whether with a new letter
+
+    def settle(state: int) -> None:
+        """Write down the path to ``state``."""
+        path = bytearray()
+        for origin in reversed(steps):
+            last, new = origin[state]
+            if new:
+                path.append(state)
+            state = last
+        letters.extend(reversed(path))
+        steps.clear()
+
+    swaps = {ord(c): [(ord(o), _SWAP) for o in others] for c, others in LOOKALIKES.items()}
     before = -1
     for code in word.lower():
-        options = [(ord(c), _SWAP) for c in LOOKALIKES.get(chr(code), "")] or [(code, 0.0)]
-        reached: dict[int, tuple[float, bytes]] = {}
-        for last, (score, text) in paths.items():
-            steps = [(o, score + cost + transitions[last][o], text + bytes([o])) for o, cost in options]
-            if drop and code == before:
-                steps.append((last, score + _DROP, text))
-            for state, total, path in steps:
-                if state not in reached or total > reached[state][0]:
-                    reached[state] = total, path
-        paths, before = reached, code
-    return max((score + transitions[last][0x20], text) for last, (score, text) in paths.items())[1]
+        repeated = drop and code == before
+        before = code
+        if len(scores) == 1 and code not in swaps and not repeated:
+            # One way only: what came before is settled, and scores start anew.
+            settle(next(iter(scores)))
+            letters.append(code)
+            scores = {code: 0.0}
+            continue
+        reached: dict[int, float] = {}
+        origin: dict[int, tuple[int, bool]] = {}
+        for last, score in scores.items():
+            ways = [(o, score + cost + transitions[last][o], True) for o, cost in swaps.get(code, [(code, 0.0)])]
+            if repeated:
+                ways.append((last, score + _DROP, False))
+            for state, total, new in ways:
+                if state not in reached or total > reached[state]:
+                    reached[state], origin[state] = total, (last, new)
+        steps.append(origin)
+        scores = reached
+    settle(max(scores, key=lambda last: (scores[last] + transitions[last][0x20], last)))
+    return bytes(letters)
 
 
 def split_words(letters: bytes, transitions: list[list[float]], known: dict[int, float]) -> bytes:
@@ -138,7 +171,7 @@ def _trimmed(data: np.ndarray, found: words.Words) -> tuple[np.ndarray, np.ndarr
 
 def _disguised(block: words.TextBlock) -> list[tuple[int, bytes, bool]]:
     """Words of a block that look disguised: the text they are in, the word, and
-    whether it is a run of spaced-out letters."""
+    whether its letters were set apart."""
     found = words.find_words(block, words.NON_SPACE)
     data = block.data
     letter, disguise = _LETTER[data], _DISGUISE[data]
@@ -148,18 +181,33 @@ def _disguised(block: words.TextBlock) -> list[tuple[int, bytes, bool]]:
         odd[1:-1] = (disguise[:-1] & letter[1:]) | (letter[:-1] & disguise[1:])
         low = words.LOWER[data]
         odd[1:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
-    total = np.cumsum(odd)
     starts, ends = _trimmed(data, found)
     sizes = ends - starts
-    suspicious = np.flatnonzero(total[ends - 1] - total[starts] > 0)
+
+    def inside(marks: np.ndarray) -> np.ndarray:
+        """How many marked bytes each word has."""
+        total = np.concatenate(([0], np.cumsum(marks)))
+        return total[ends] - total[starts]
+
+    total = np.cumsum(odd)
+    foreign = inside(_FOREIGN[data])
+    mixed = (foreign > 0) & (inside(_LATIN[data]) > 0) if foreign.any() else foreign > 0
+    # Letters between separators: every other character is one.
+    apart = np.zeros(len(data), dtype=bool)
+    if len(data) > 2:
+        single = letter | disguise & ~_SEPARATOR[data]
+        apart[1:-1] = _SEPARATOR[data][1:-1] & single[:-2] & single[2:]
+    spelled = (sizes >= 5) & (2 * inside(apart) + 1 == sizes)
+    suspicious = np.flatnonzero(((total[ends - 1] - total[starts] > 0) | mixed) & ~spelled)
     owner = np.repeat(np.arange(len(block)), found.counts())
     raw = data.tobytes()
     out = [(int(owner[i]), raw[starts[i] : ends[i]], False) for i in suspicious.tolist()]
-    # Letters spaced out: four or more words of one character each.
+    out += [(int(owner[i]), raw[starts[i] : ends[i] : 2], True) for i in np.flatnonzero(spelled).tolist()]
+    # Letters spaced out: three or more words of one character each.
     single = (sizes == 1) & (letter | disguise)[starts] if len(sizes) else sizes == 1
     runs = words.run_borders(single, owner)
     for low, high in zip(runs[:-1].tolist(), runs[1:].tolist(), strict=True):
-        if high - low >= 4 and single[low]:
+        if high - low >= 3 and single[low]:
             out.append((int(owner[low]), data[starts[low:high]].tobytes(), True))
     return out
 
@@ -181,16 +229,25 @@ def _plain(
     model: ToxicityModel, transitions: list[list[float]], word: bytes, spaced: bool, test: Callable
 ) -> bytes:
     """What is behind a disguised word: with its double letters if the lexicon has it so."""
+    if not word.isascii():
+        word = word.decode(errors="replace").translate(FOREIGN_LOOKALIKES).encode()
     low = word.lower()
+    if b"*" in low.strip(b"*") and len(low) <= _WORD_BYTES:
+        # The vowel that makes it a known word, or else the first.
+        filled = [low.replace(b"*", bytes([v])) for v in VOWELS]
+        plain = [_plain(model, transitions, w, spaced, test) for w in filled]
+        return next((w for w in plain if _is_known(w, test)), plain[0])
     repeats = any(a == b for a, b in zip(low, low[1:]))
     options = list(dict.fromkeys(restore(word, transitions, drop) for drop in ((True, False) if repeats else (True,))))
     if spaced:
         options = [split_words(o, transitions, model.known) for o in options]
-    for option in options if len(options) > 1 else ():
-        block = words.TextBlock(0, np.frombuffer(option, np.uint8), np.array([0, len(option)]))
-        if any(test(hashes).any() for hashes, _, _ in _features(block)):
-            return option
-    return options[0]
+    return next((o for o in options if len(options) > 1 and _is_known(o, test)), options[0])
+
+
+def _is_known(text: bytes, test: Callable) -> bool:
+    """Whether a text has a word or stem of the lexicon."""
+    block = words.TextBlock(0, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    return any(test(hashes).any() for hashes, _, _ in _features(block))
 
 
 def _with_restored(
@@ -244,12 +301,6 @@ def _measures(model: ToxicityModel, block: words.TextBlock, test: Callable) -> n
     return np.stack((np.ones(len(block)), np.minimum(hits, 3) / 3, np.minimum(100 * hits / (total + 20), 2)), axis=1)
 
 
-def _sample(labelled: DataFrame) -> DataFrame:
-    chosen = labelled_sample(labelled, {1: TOXIC_ROWS, 0: CLEAN_ROWS})
-    rows = labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
-    return rows.join(F.broadcast(chosen), "doc_id")  # bounded by the sample's size
-
-
 def _text_counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
     """In how many different texts each word or stem occurs, of ``known`` ones only."""
 
@@ -269,18 +320,20 @@ def _text_counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame
     return distinct.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def fit_toxicity(documents: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """A model from ``labelled`` rows (doc_id, text, label 0 or 1).
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS
+) -> ToxicityModel:
+    """A model from ``documents`` (doc_id, text) and their ``labels`` (doc_id, label 0 or 1).
 
-    The language model comes from all ``documents``. Of labelled rows at most
-    3,000 toxic and 6,000 clean ones are used, those whose id hashes lowest; rows
+    The language model comes from all ``documents``. Of labelled ones at most
+    ``toxic_rows`` and ``clean_rows`` are used, those whose id hashes lowest; rows
     without a label are left out. Without toxic rows nothing scores high.
     """
-    sample = _sample(labelled).persist()
+    sample = materialize(labelled_sample(documents, labels, {1: toxic_rows, 0: clean_rows}))
     first = sample.where("half = 1")
     sizes = {r["label"]: r["n"] for r in first.select("label", "text").distinct().groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    # At most what 1,500 texts can share between them.
+    # At most what the sampled toxic texts can share between them.
     common = _text_counts(first.where("label = 1")).where(F.col("n") >= max(3, MIN_SHARE * toxic)).collect()
     counts = {r["hash"]: r["n"] for r in common}
     known = np.array(sorted(counts), dtype=np.int64).view(np.uint64)
@@ -299,8 +352,7 @@ def fit_toxicity(documents: DataFrame, labelled: DataFrame) -> ToxicityModel:
                 yield pa.RecordBatch.from_arrays([labels, *(pa.array(c) for c in found.T[1:])], names=["label", "a", "b"])
 
     second = sample.where("half = 0").select("text", "label").mapInArrow(measure, "label int, a double, b double")
-    rows = np.array([tuple(r) for r in second.collect()], dtype=float).reshape(-1, 3)  # about 4,500 at most
-    sample.unpersist()
+    rows = np.array([tuple(r) for r in second.collect()], dtype=float).reshape(-1, 3)  # about half of the sample
     if len(set(rows[:, 0])) == 2:
         model.weights = _logistic(np.column_stack((np.ones(len(rows)), rows[:, 1:])), rows[:, 0])
     return model
