@@ -4,6 +4,7 @@ The first pass finds which word sequences can be frequent at all. Every task sen
 its counts on as a summary for each hash partition, where the summaries are merged
 by the rule of Misra and Gries: with more counters than the partition's occurrences
 divided by the threshold, every sequence that reaches the threshold keeps a counter.
+The longest sequences need none, since both shorter ones inside them must survive.
 The second pass counts the surviving sequences exactly.
 """
 
@@ -30,7 +31,6 @@ CONTAINED_PERCENT = 80
 _SLACK = 4
 # Characters of text for each hash partition, which bound the memory of a summary.
 _PART_CHARS = 1 << 23
-_BLOCK_BYTES = 1 << 22
 # Survivors are marked in a bit set of 32 MB. Beyond some ten million of them it lets
 # more sequences through to the exact count, with the same result.
 _SURVIVOR_BITS = 1 << 28
@@ -51,14 +51,14 @@ def _words(block: words.TextBlock) -> tuple[words.Words, np.ndarray]:
 
 
 def _sequences(
-    block: words.TextBlock, found: words.Words, hashes: np.ndarray, langs: np.ndarray
+    block: words.TextBlock, found: words.Words, hashes: np.ndarray, langs: np.ndarray, longest: int = MAX_WORDS
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each length's word sequences inside pieces: length, first words, hashes."""
     owner = np.repeat(np.arange(len(block)), found.counts())
     # Grows at every end of a piece or a text, so it is equal inside pieces only.
     ends = np.concatenate(([0], np.cumsum(_PIECE_END[block.data])))
     piece = ends[found.starts] + owner
-    for size in range(1, MAX_WORDS + 1):
+    for size in range(1, longest + 1):
         grams = words.gram_hashes(hashes, size)
         first = np.flatnonzero(piece[: len(grams)] == piece[size - 1 :]) if len(grams) else np.empty(0, np.int64)
         yield size, first, grams[first] ^ langs[owner[first]]
@@ -70,9 +70,10 @@ def _local_summaries(parts: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).to_numpy().view(np.uint64)
-            for block in words.text_blocks(batch.column(1), _BLOCK_BYTES):
+            for block in words.text_blocks(batch.column(1)):
                 own = langs[block.first : block.first + len(block)]
-                found, counts = np.unique(np.concatenate([h for *_, h in _sequences(block, *_words(block), own)]), return_counts=True)
+                shorter = _sequences(block, *_words(block), own, MAX_WORDS - 1)
+                found, counts = np.unique(np.concatenate([h for *_, h in shorter]), return_counts=True)
                 part = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 borders = words.run_borders(part) if len(part) else np.zeros(1, np.int64)
                 heads = pa.array(part[borders[:-1]])
@@ -168,14 +169,21 @@ def _count_survivors(survivors):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column(1).to_numpy().view(np.uint64)
-            for block in words.text_blocks(batch.column(2), _BLOCK_BYTES):
+            for block in words.text_blocks(batch.column(2)):
                 own = codes[block.first : block.first + len(block)]
                 langs = batch.column(0).slice(block.first, len(block))
                 low = words.LOWER[block.data].tobytes()
                 found, plain = _words(block)
                 yield _count_rows(langs, [b""] * len(block), 0, found.counts())
+                survives = np.zeros(len(plain) + 1, dtype=bool)
                 for size, first, hashes in _sequences(block, found, plain, own):
-                    first, hashes = (c[bits.has_bits(survivors.value, _position(hashes))] for c in (first, hashes))
+                    if size < MAX_WORDS:
+                        keep = bits.has_bits(survivors.value, _position(hashes))
+                        survives[:] = False
+                        survives[first[keep]] = True
+                    else:
+                        keep = survives[first] & survives[first + 1]
+                    first, hashes = first[keep], hashes[keep]
                     order = np.argsort(hashes, kind="stable")
                     # Sequences of equal hash are told apart by a second one.
                     again = words.gram_hashes(plain, size, 1)[first]
