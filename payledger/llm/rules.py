@@ -17,7 +17,8 @@ from payledger.operators.keys import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
-_POSITION_BITS = 26
+# Enough for any place in an array.
+_POSITION_BITS = 31
 
 # Rules by bit: a text fails where the condition holds. Measurements are counts
 # of one text. The first two are hard limits; the rest mark machine junk.
@@ -54,31 +55,32 @@ def _joined_length(text: Column, pattern: str) -> Column:
 
 
 def _repeated_words(words: str) -> tuple[str, str, str]:
-    """SQL for sorted window codes, those with a twin, and the number of words.
+    """SQL for sorted window codes, windows that may have a twin, and the number of words.
 
     A window's hash and place make one number; sorted, equal windows are
-    neighbours. Hashes cut short are compared again in full.
+    neighbours. These hashes are cut short, so windows that look equal are sorted and
+    compared again by their full ones.
     """
     place = f"cast({{}} & {(1 << _POSITION_BITS) - 1}L as int)"
 
-    def window(code: str) -> str:
-        at = place.format(code)
-        return f"xxhash64({words}[{at}], {words}[{at} + 1], {words}[{at} + 2])"
-
-    def beside(codes: str, key: Callable[[str], str]) -> str:
-        """The codes whose neighbour on either side has the same key."""
+    def beside(items: str, key: Callable[[str], str]) -> str:
+        """The items whose neighbour on either side has the same key."""
         return (
-            f"filter({codes}, (x, i) -> {key('x')} = {key(f'get({codes}, i - 1)')} "
-            f"or {key('x')} = {key(f'get({codes}, i + 1)')})"
+            f"filter({items}, (x, i) -> {key('x')} = {key(f'get({items}, i - 1)')} "
+            f"or {key('x')} = {key(f'get({items}, i + 1)')})"
         )
 
     coded = (
         f"transform(slice({words}, 1, greatest(size({words}) - 2, 0)), (w, i) -> "
         f"shiftleft(xxhash64(w, {words}[i + 1], {words}[i + 2]), {_POSITION_BITS}) | i)"
     )
-    alike = beside("codes", lambda code: f"shiftright({code}, {_POSITION_BITS})")
+    at = place.format("x")
+    alike = (
+        f"sort_array(transform({beside('codes', lambda code: f'shiftright({code}, {_POSITION_BITS})')}, "
+        f"x -> struct(xxhash64({words}[{at}], {words}[{at} + 1], {words}[{at} + 2]) as hash, {at} as place)))"
+    )
     covered = (
-        f"aggregate(sort_array(transform({beside('alike', window)}, x -> {place.format('x')})), "
+        f"aggregate(sort_array(transform({beside('alike', lambda item: f'{item}.hash')}, x -> x.place)), "
         "named_struct('n', 0, 'reach', 0), "
         "(s, p) -> named_struct('n', s.n + p + 3 - greatest(p, s.reach), 'reach', p + 3), s -> s.n)"
     )
@@ -150,4 +152,4 @@ def keep_good_documents(documents: DataFrame, policy: Policy = DEFAULT) -> DataF
     # Stored first: a filter on the ledger would otherwise measure texts again.
     ledger = materialize(rule_ledger(documents))
     rejected = accepted(ledger, policy).where("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
-    return documents.join(rejected, F.col("doc_id").cast("long").eqNullSafe(F.col("_rejected")), "left_anti")
+    return documents.join(rejected, documents["doc_id"].cast("long").eqNullSafe(rejected["_rejected"]), "left_anti")
