@@ -22,6 +22,7 @@ HIDDEN = 8
 STRETCH = 96
 # Texts used for training, of each language; of each, one stretch per round.
 ROWS_PER_LANGUAGE = 500
+_RANK_BUCKETS = 16
 ROUNDS = 40
 _SIDE_BY_SIDE = 2048
 UNDETERMINED = "und"
@@ -153,25 +154,32 @@ def _gradients(model: LanguageModel, codes: np.ndarray, labels: np.ndarray) -> l
     return [*out, d.sum(axis=(0, 2))]
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, stretches: int = 3, stretch_chars: int = 4000
+) -> LanguageModel:
     """A model from ``labelled`` rows (doc_id, text, lang).
 
     Of each language at most ``rows_per_language`` texts are used, those whose id
-    hashes lowest, and of each text its first, middle and last 4,000 characters.
-    Rows without a language or text are left out.
+    hashes lowest. Each is read in ``stretches`` pieces of ``stretch_chars`` characters
+    from anywhere in it, or as a whole if it is shorter. Rows without a language or text
+    are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang is not null and length(text) > 0")
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= rows_per_language)
-        .select("doc_id")
-        .distinct()
-    )
-    size = F.length("text")
-    parts = [F.substring("text", start, F.lit(4000)) for start in (F.lit(1), F.greatest(F.floor(size / 2).cast("int") - 2000, F.lit(1)), F.greatest(size - 3999, F.lit(1)))]
-    sample = labelled.where("lang is not null and length(text) > 0").join(F.broadcast(chosen), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    usable = labelled.where("lang is not null and length(text) > 0").select("doc_id", "lang", "text")
+
+    def lowest(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= rows_per_language)
+
+    # First within buckets, so that a common language is not ranked whole in one task.
+    ids = usable.select("doc_id", "lang").withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_RANK_BUCKETS)))
+    chosen = lowest(lowest(ids, "lang", "bucket"), "lang").select("doc_id").distinct()
+    beyond = F.greatest(F.length("text") - stretch_chars + 1, F.lit(1))
+    parts = [
+        F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(i)), beyond) + 1).cast("int"), F.lit(stretch_chars))
+        for i in range(stretches)
+    ]
+    sample = usable.join(F.broadcast(chosen), "doc_id")
     rows = sample.select("lang", "doc_id", F.explode(F.array_distinct(F.array(*parts))).alias("text")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     languages = sorted({r["lang"] for r in rows}) or [UNDETERMINED]
