@@ -31,6 +31,10 @@ STATEMENTS = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "all-rights-reserved": "All rights reserved",
 }
+# How a line states a licence by its identifier, all of whose words must occur.
+FORMS = (
+    "SPDX-License-Identifier: {}", "License: {}", "Licensed under the {} license", "Distributed under the terms of the {} license",
+)
 # Grants nothing, so it counts only where no licence is stated.
 RESERVED = "all-rights-reserved"
 _GNU = (
@@ -82,13 +86,13 @@ def _term_weights(files: DataFrame, vocabulary: list[str]) -> tuple[dict[str, fl
     return {t: math.log(total / (found.get(t, 0) + 1)) + 1 for t in vocabulary}, math.log(total) + 1
 
 
-def _telling_terms(statements: Mapping[str, list[str]], weights: dict[str, float], least: float) -> list[str]:
+def _telling_terms(statements: Iterable[list[str]], weights: dict[str, float], least: float) -> list[str]:
     """Terms of which a line needs one to reach the cosine ``least`` with any statement.
 
     Without a statement's heaviest terms, the rest of its vector is too short.
     """
     telling = set()
-    for terms in statements.values():
+    for terms in statements:
         ordered = sorted(terms, key=lambda t: (-weights[t], t))
         rest = total = sum(weights[t] ** 2 for t in terms)
         for term in ordered:
@@ -121,6 +125,12 @@ def _templates(statements: Mapping[str, str]) -> list[_Template]:
     ]
 
 
+def _stated_by_identifier(templates: Iterable[_Template]) -> list[_Template]:
+    """Every form of statement for every licence that has a template."""
+    names = sorted({t.license for t in templates} - {RESERVED})
+    return [_Template(name, _words(form.format(name)), set(_words(name))) for name in names for form in FORMS]
+
+
 def _passage_lengths(templates: Iterable[_Template]) -> dict[str, list[int]]:
     """Lengths in words of the templates that open alike, by their opening."""
     lengths: dict[str, set[int]] = {}
@@ -154,8 +164,9 @@ def find_licenses(
     paths don't inherit. Repeated rows are reported each. Other columns are ignored.
     """
     templates = _templates(statements)
-    weights, unseen = _term_weights(files, sorted({t for own in templates for t in own.words}))
-    short = {name: _terms(text) for name, text in statements.items()}
+    forms = _stated_by_identifier(templates)
+    weights, unseen = _term_weights(files, sorted({t for own in [*templates, *forms] for t in own.words}))
+    short = [*(_terms(text) for text in statements.values()), *(sorted(set(form.words)) for form in forms)]
     pattern = rf"(?i)(?<![a-z0-9])({'|'.join(_telling_terms(short, weights, min_cosine))})(?![a-z0-9])"
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(pattern))
     lengths = _passage_lengths(templates)
@@ -173,7 +184,7 @@ def find_licenses(
         cut.select("path", F.slice("words", F.lit(1), F.col("length")).alias("words"))
     ).select("path", F.array_sort(F.array_distinct(F.array_remove("words", ""))).alias("terms"))
     stating = materialize(stating.withColumn("key", F.sha2(F.array_join("terms", " "), 256)))
-    closest = _closest(stating.select("key", "terms").distinct(), templates, weights, unseen, min_cosine)
+    closest = _closest(stating.select("key", "terms").distinct(), [*templates, *forms], weights, unseen, min_cosine)
     own = stating.select("path", "key").join(closest, "key").groupBy("path").agg(F.max("best").alias("own"))
     return _inherited(read.drop("lines", "passages").join(own, "path", "left"))
 
