@@ -201,5 +201,5 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """
     found = find_contamination(documents, benchmark)
     tainted = found.where("n_hit > 0").select(F.col("doc_id").alias("_tainted")).distinct()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_tainted"))
+    same = documents["doc_id"].cast("long").eqNullSafe(tainted["_tainted"])
     return documents.join(tainted, same, "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.llm import bits, words
-from payledger.llm.components import connected_components
+from payledger.operators.components import connected_components
 from payledger.operators.keys import materialize
 
 SHINGLE_WORDS = 5
@@ -80,7 +80,7 @@ def _signatures(ids: pa.Array, block: words.TextBlock, size: int) -> pa.RecordBa
         np.concatenate((minima.reshape(-1, BAND_ROWS), np.tile(np.arange(BANDS, dtype=np.uint64), len(filled))[:, None]), 1).reshape(-1),
         BAND_ROWS + 1,
     )[:: BAND_ROWS + 1]
-    low = (minima & np.uint64((1 << KEPT_BITS) - 1)).reshape(len(filled), _PACKED, -1)
+    low = (minima & np.uint64((1 << KEPT_BITS) - 1)).reshape(len(filled), _PACKED, HASHES // _PACKED)
     shifts = np.arange(low.shape[2], dtype=np.uint64) * np.uint64(KEPT_BITS)
     packed = np.bitwise_or.reduce(low << shifts, axis=2)
     present = (counts > 0).astype(np.int64)
@@ -287,4 +287,4 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     without a doc_id.
     """
     dropped = near_duplicates(documents).where("not kept and doc_id is not null").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id").cast("long") == F.col("_dropped"), "left_anti")
+    return documents.join(dropped, documents["doc_id"].cast("long") == dropped["_dropped"], "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from payledger.llm import language, licenses, neighbours, privacy, rules, toxicity
-from payledger.llm.components import connected_components
+from payledger.operators.components import connected_components
 from payledger.llm.decontaminate import find_contamination, remove_contamination
 from payledger.llm.licenses import find_licenses
 from payledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -156,6 +156,27 @@ def test_ledger_equals_plain_counts_and_policies_are_masks(spark, documents, not
     assert {r.n_failed for r in rules.ablation(rules.rule_ledger(nothing)).collect()} == {0}
 
 
+def test_repeated_words_whose_short_hashes_agree(spark, monkeypatch):
+    """With places that leave one bit for hashes, about half of all windows look alike."""
+    monkeypatch.setattr(rules, "_POSITION_BITS", 63)
+    texts = ["a b c x a b c y", "a b c d e f", "a b c 1 d e f 2 a b c 3 d e f 4", "p q r s p q r s p q"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_repeat_words for r in rules.rule_ledger(table).collect()}
+    assert found == {0: 6, 1: 0, 2: 12, 3: 10}
+
+
+def test_helper_columns_may_have_any_name(spark):
+    """Addresses are made up."""
+    schema = "doc_id long, text string, _id long, _hash long, _spans string, _tainted long, _dropped long, _rejected long, id long, hash long, spans long"
+    table = spark.createDataFrame([(i, t, *[i] * 2, "s", *[i] * 6) for i, t in enumerate(["see a@b.org", "see me", None])], schema)
+    clean = sorted(tuple(r) for r in privacy.sanitise(table).collect())
+    assert [r[0] for r in clean] == [0, 1, 2] and clean[0][1].endswith("[email]") and clean[0][2:] == (0, 0, "s", *[0] * 6)
+    benchmark = spark.createDataFrame([("x", "see me")], "item_id string, text string")
+    assert remove_contamination(table, benchmark).count() == 2
+    assert drop_near_duplicates(table).columns == rules.keep_good_documents(table).columns == table.columns
+    assert drop_near_duplicates(table).count() == 3 and rules.keep_good_documents(table).count() == 0
+
+
 def test_private_spans_and_disclosing_words(spark, nothing):
     odd = ["a@b.com.@c.de é 1.2.3.999.1.1.1.1", "😀 x@y.z 4111 1111 1111 1111", "+1 (988) 555-2485+44 20 7946 0958", "4111 1111 1111 1112", "", None]
     rows = [(i, t, "r", 1, None) for i, t in enumerate(odd)]
@@ -284,7 +305,8 @@ def test_toxicity_finds_words_in_spaced_runs_and_late_disguises(spark):
         for i in range(400)
     ]
     hidden = ["a b o z o l i n", "y o u v i d i o t", "b o z o l i n.", '"b o z o l i n!"', "ga$$", "vidi07", "vidi07!"]
-    plain = ["a y o u a y o u", "great!", "b2 19a", "1 2 3 4 5 6"]
+    hidden += ["b.o.z.o.l.i.n", "b-o-z-o-l-i-n!", "b_o_z_o_l_i_n", "b*zolin", "bozol*n", "b\u043ez\u043elin", "B\u041eZOLIN"]
+    plain = ["well-known half-way", "e.g. i.e. U.S.A.", "*great*", "\u043e\u043d\u0430", "a y o u a y o u", "great!", "b2 19a", "1 2 3 4 5 6"]
     odd = [(1000 + i, h, "r", 1, None) for i, h in enumerate(hidden + plain)]
     table = spark.createDataFrame([*rows, *odd], SCHEMA)
     model = toxicity.fit_toxicity(table, table.where("doc_id < 400"))
@@ -292,6 +314,12 @@ def test_toxicity_finds_words_in_spaced_runs_and_late_disguises(spark):
     assert {t: scores[1000 + i] >= 0.5 for i, t in enumerate(hidden + plain)} == {t: t in hidden for t in hidden + plain}
 
 
+def test_restoring_a_very_long_word_is_linear():
+    transitions = [[-1.0] * 256 for _ in range(256)]
+    word = b"ab3dd0" * 100_000
+    assert toxicity.restore(word, transitions) == b"abedo" * 100_000
+
+
 def test_licenses_stated_and_inherited(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
@@ -332,3 +360,17 @@ def test_licenses_of_whole_texts_and_wrapped_headers(spark):
     assert {name: found[f"{name}/src/x.c"] for name in texts} == {name: name for name in texts}
     assert {name: found[f"headers/{name}"] for name in headers} == {name: name for name in headers}
     assert {found[f"prose/{i}"] for i in range(50)} == {None}
+
+
+def test_everyday_licence_statements(spark):
+    lines = {
+        "SPDX-License-Identifier: MIT": "MIT", "License: MIT": "MIT", "Licensed under the MIT license.": "MIT",
+        "Distributed under the terms of the MIT License": "MIT", "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "Licensed under the BSD 3-Clause license": "BSD-3-Clause", "license: apache-2.0": "Apache-2.0",
+        "the license of this car": None, "we submit to the terms": None,
+    }
+    rows = [(f"a{i}/x.py", f"import this\n{line}\nx = {i}") for i, line in enumerate(lines)]
+    rows += [(f"b{i}/x.py", f"def f{i}(): return the car of {i}") for i in range(200)]
+    found = {r.path: r.license for r in find_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[path] for path, _ in rows[: len(lines)]] == list(lines.values())
+    assert not any(found[path] for path, _ in rows[len(lines) :])
