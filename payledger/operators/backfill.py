@@ -78,20 +78,20 @@ def merged_lookup(genders: DataFrame, hire_dates: DataFrame) -> DataFrame:
     )
 
 
-def with_lookup(extracted: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_lookup(extracted: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
     keyed = extracted.withColumn(LOOKUP_KEY[0], strip(F.col("nombres"))).withColumn(
         LOOKUP_KEY[1], strip(F.col("apellidos"))
     )
-    return keyed.join(lookup, list(LOOKUP_KEY), "left").drop(*LOOKUP_KEY)
+    return keyed.join(lookup, list(LOOKUP_KEY), how).drop(*LOOKUP_KEY)
 
 
-def filled_gender() -> Column:
-    return F.coalesce(null_sentinel(F.col("genero")), F.col("_lookup_genero"))
+def filled_gender(lookup: str = "_lookup_genero") -> Column:
+    return F.coalesce(null_sentinel(F.col("genero")), F.col(lookup))
 
 
-def filled_hire_date() -> Column:
+def filled_hire_date(lookup: str = "_lookup_hire") -> Column:
     own = hire_date_from_text(null_sentinel(F.col("fecha_contratacion")))
-    found = hire_date_from_text(null_sentinel(F.col("_lookup_hire")))
+    found = hire_date_from_text(null_sentinel(F.col(lookup)))
     return F.coalesce(own, found)
 
 
@@ -117,27 +117,61 @@ def hire_date_backfill(extracted: DataFrame, hire_dates: DataFrame) -> DataFrame
     )
 
 
-def build_staging(extracted: DataFrame) -> DataFrame:
-    """Typed, backfilled staging rows from extracted text rows.
-
-    Both lookups are built from all extracted rows before any row is typed,
-    so a later month fills an earlier one. Copies and repeats are kept.
-    """
-    lookup = merged_lookup(gender_master(extracted), hire_date_master(extracted))
-    rows = with_lookup(extracted, lookup)
-    return rows.select(
+def typed_columns() -> list[Column]:
+    """The staging columns of extracted rows that have their lookup values."""
+    return [
         headcount_from_text(F.col("cantidad")).alias("cantidad"),
         default_branch(F.col("sucursal")).alias("sucursal"),
-        "direccion",
-        "departamento",
-        "nombres",
-        "apellidos",
-        "posicion",
+        *[F.col(c) for c in ("direccion", "departamento", "nombres", "apellidos", "posicion")],
         salary_from_text(F.col("sueldo_nominal")).alias("sueldo_nominal"),
-        "estatus",
+        F.col("estatus"),
         filled_gender().alias("genero"),
         period_from_name(F.col("source_file")).alias("fecha"),
         filled_hire_date().alias("fecha_contratacion"),
-        "source_file",
+        F.col("source_file"),
         F.col("source_row").cast("bigint").alias("source_row"),
+    ]
+
+
+def both_lookups(extracted: DataFrame) -> DataFrame:
+    return merged_lookup(gender_master(extracted), hire_date_master(extracted))
+
+
+def build_staging(extracted: DataFrame) -> DataFrame:
+    """Typed, backfilled staging rows from extracted text rows.
+
+    Both lookups are built from all extracted rows before any row is typed,
+    so a later month fills an earlier one. Copies and repeats are kept.
+    """
+    return with_lookup(extracted, both_lookups(extracted)).select(*typed_columns())
+
+
+def staged_changes(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Staged rows that are new or other than before once ``arrived`` rows are added.
+
+    Columns: change ('added' or 'updated'), the staging columns, old_genero and
+    old_fecha_contratacion. An earlier row can only change where its person's lookup
+    values did, so the other rows are not compared.
+    """
+    lookup = both_lookups(before.unionByName(arrived))
+    earlier = both_lookups(before).withColumnsRenamed({"_lookup_genero": "_old_genero", "_lookup_hire": "_old_hire"})
+    moved = lookup.join(earlier, list(LOOKUP_KEY), "left").where(
+        ~F.col("_lookup_genero").eqNullSafe(F.col("_old_genero")) | ~F.col("_lookup_hire").eqNullSafe(F.col("_old_hire"))
+    )
+    updated = (
+        with_lookup(before, moved, "inner")
+        .select(
+            F.lit("updated").alias("change"),
+            *typed_columns(),
+            filled_gender("_old_genero").alias("old_genero"),
+            filled_hire_date("_old_hire").alias("old_fecha_contratacion"),
+        )
+        .where("NOT (genero <=> old_genero AND fecha_contratacion <=> old_fecha_contratacion)")
+    )
+    added = with_lookup(arrived, lookup).select(
+        F.lit("added").alias("change"),
+        *typed_columns(),
+        F.lit(None).cast("string").alias("old_genero"),
+        F.lit(None).cast("date").alias("old_fecha_contratacion"),
     )
+    return updated.unionByName(added)

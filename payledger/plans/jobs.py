@@ -15,6 +15,7 @@ from payledger.operators import (
     backfill,
     clean,
     costs,
+    curation,
     dimensions,
     facts,
     history,
@@ -27,6 +28,8 @@ from payledger.operators import (
 )
 from payledger.operators.keys import materialize, with_sequential_ids
 from payledger.operators.people import full_name
+from payledger.plans.curation import curate_payroll
+from payledger.plans.increment import update_staging
 from payledger.plans.model import ModelBuild, ModelStore, load_model, refresh_model
 from payledger.plans.pipeline import LoadPaths, run_payroll_load as run_load
 from payledger.session import new_run_dir
@@ -187,6 +190,15 @@ def staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging(spark, root)
 
 
+def staging_increment(spark: SparkSession, folder: str, arrived_from: str = "2025-10-01") -> DataFrame:
+    """Stage the workbooks that came before a day, then bring staging up to date with
+    the others; the rows which that added or changed."""
+    root = new_run_dir(spark, "increment")
+    listing, cells = read_table(spark, folder, "workbook_files"), read_table(spark, folder, "sheet_cells")
+    update_staging(listing.where(F.col("modified_at") < F.to_timestamp(F.lit(f"{arrived_from} 00:00:00+00:00"))), cells, root)
+    return update_staging(listing, cells, root)
+
+
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The tables a model load reads (staging, branch and the seeded
     dimension tables) with their row counts, one aggregate per table so an
@@ -313,6 +325,18 @@ def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
     return inference.gender_inference(_staging(spark, folder))
 
 
+def curated_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    return curate_payroll(_staging(spark, folder), read_table(spark, folder, "branch"), new_run_dir(spark, "curated"))
+
+
+def time_in_post(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.time_in_post(curated_payroll(spark, folder))
+
+
+def gender_pay_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.gender_pay_gap(curated_payroll(spark, folder))
+
+
 # Dimensions -------------------------------------------------------------------
 
 
