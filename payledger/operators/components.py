@@ -22,17 +22,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("a <> b")
         .distinct()
     )
-    while True:
+    while _tangled(edges):
         larger = _hang(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "b > a")
-        smaller = materialize(_hang(larger, "true").distinct())
-        # Settled when nothing moved: every node hangs on its component's root.
-        if smaller.count() == edges.count() and smaller.exceptAll(edges).isEmpty():
-            break
-        edges = smaller
+        edges = materialize(_hang(larger, "true").distinct())
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _tangled(edges: DataFrame) -> bool:
+    """Whether a node hangs on several others, or on one that itself hangs on another."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1 and up > 0").count() > 0
+
+
 def _hang(edges: DataFrame, which: str) -> DataFrame:
     """Each chosen neighbour b of a, and a itself, linked to a's smallest neighbour."""
     least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
