@@ -2,9 +2,9 @@
 
 Features of a given name are its loosely normalised words (case and accents
 removed) and the last one, two and three letters of its first word. Training
-is one aggregation of feature presence per class; scoring explodes each
-person's features, joins the per-feature log-likelihood ratios (one row per
-distinct feature) and sums them per person.
+is one aggregation of feature presence per class. Both steps work on distinct
+given names, of which there are far fewer than persons: training weighs each name
+by its persons, and scoring sums the log-likelihood ratios of its features once.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ def train_gender_model(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame
     ``labelled`` has nombres and code ('M' or 'F'). The prior ratio is the
     row with feature NULL.
     """
-    rows = labelled.select(F.explode(name_features(F.col("nombres"))).alias("feature"), "code")
-    counts = rows.groupBy("feature").agg(
+    names = labelled.groupBy("nombres").agg(
         F.count(F.when(F.col("code") == "M", 1)).alias("m"),
         F.count(F.when(F.col("code") == "F", 1)).alias("f"),
     )
+    rows = names.select(F.explode(name_features(F.col("nombres"))).alias("feature"), "m", "f")
+    counts = rows.groupBy("feature").agg(F.sum("m").alias("m"), F.sum("f").alias("f"))
     totals = labelled.select(
         F.count(F.when(F.col("code") == "M", 1)).alias("nm"),
         F.count(F.when(F.col("code") == "F", 1)).alias("nf"),
@@ -57,17 +58,18 @@ def train_gender_model(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame
 
 def predict_gender(model: DataFrame, persons: DataFrame) -> DataFrame:
     """Predicted code and confidence for each (nombres, apellidos)."""
-    feats = persons.select(*PERSON, F.explode(name_features(F.col("nombres"))).alias("feature"))
+    names = persons.select("nombres").distinct()
+    feats = names.select("nombres", F.explode(name_features(F.col("nombres"))).alias("feature"))
     weights = model.where(F.col("feature").isNotNull())
     prior = model.where(F.col("feature").isNull()).select("weight").scalar()
     scored = (
         feats.join(weights, "feature", "left")
-        .groupBy(*PERSON)
+        .groupBy("nombres")
         .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_s"))
         .withColumn("_s", F.col("_s") + prior)
     )
     p_male = 1 / (1 + F.exp(-F.col("_s")))
-    return persons.select(*PERSON).join(scored, list(PERSON), "left").select(
+    return persons.select(*PERSON).join(scored, "nombres", "left").select(
         *PERSON,
         F.when(F.coalesce(p_male, F.lit(0.5)) >= 0.5, "M").otherwise("F").alias("predicted"),
         F.greatest(F.coalesce(p_male, F.lit(0.5)), 1 - F.coalesce(p_male, F.lit(0.5))).alias("confidence"),
