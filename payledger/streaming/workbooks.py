@@ -37,7 +37,7 @@ def start_extract_stream(
     landing: str,
     extracted: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     folder: str = rules.LANDING_FOLDER,
     pattern: str = rules.WORKBOOK_GLOB,
@@ -46,13 +46,13 @@ def start_extract_stream(
 
     Output goes to ``extracted``/batch=<id>; progress is kept in
     ``checkpoint``. With ``available_now`` the query processes what has
-    landed and stops; otherwise it keeps running.
+    landed and stops; otherwise it keeps running. A batch takes all files that
+    have landed, or at most ``files_per_batch``, and reads them side by side.
     """
-    source = (
-        spark.readStream.schema(SHEET_CELLS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(SHEET_CELLS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{extracted}/batch={batch_id}"
