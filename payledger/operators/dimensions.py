@@ -217,11 +217,14 @@ def org_lookup(
 def resolve_with(lookup: DataFrame):
     """A function that adds the organisation ids of ``lookup`` to rows with
     staging's sucursal, direccion, departamento and posicion, dropping rows
-    that do not resolve."""
+    that do not resolve.
+
+    The lookup's size follows the organisation chart, so it is broadcast and the
+    rows, of which there may be any number, stay where they are read."""
 
     def resolve(rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("branch_id", branch_key(F.col("sucursal")))
-        return keyed.join(lookup, ["branch_id", "direccion", "departamento", "posicion"])
+        return keyed.join(F.broadcast(lookup), ["branch_id", "direccion", "departamento", "posicion"])
 
     return resolve
 
