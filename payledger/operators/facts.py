@@ -8,7 +8,7 @@ employee has only a handful of spells.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +21,26 @@ def employee_ids(employee: DataFrame) -> DataFrame:
     return employee.select(F.col("name").alias("full_name"), F.col("id").alias("employee_id"))
 
 
-def covering_spell(employee_months: DataFrame, history: DataFrame) -> DataFrame:
+def covering_spell(employee_months: DataFrame, history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """For each distinct (employee_id, fecha), the covering spell with the
-    latest start: start_date <= fecha and (no end_date or fecha <= end_date)."""
+    latest start: start_date <= fecha and (no end_date or fecha <= end_date).
+
+    ``carry`` names further columns to keep, of which an employee's month has one value."""
     spells = history.select(
-        "employee_id",
-        F.col("id").alias("employee_position_history_id"),
+        F.col("employee_id").alias("_employee"),
+        F.col("id").alias("_spell"),
         "start_date",
         "end_date",
     )
-    months = employee_months.select("employee_id", "fecha").distinct()
-    cond = (
-        (months["employee_id"] == spells["employee_id"])
-        & (spells["start_date"] <= months["fecha"])
-        & (spells["end_date"].isNull() | (months["fecha"] <= spells["end_date"]))
-    )
-    matched = months.join(spells, cond).select(
-        months["employee_id"], months["fecha"], "employee_position_history_id", "start_date"
-    )
-    return matched.groupBy("employee_id", "fecha").agg(
-        F.max_by("employee_position_history_id", "start_date").alias(
-            "employee_position_history_id"
-        )
+    keys = ["employee_id", "fecha", *carry]
+    months = employee_months.select(*keys)
+    covered = (
+        (F.col("employee_id") == F.col("_employee"))
+        & (F.col("start_date") <= F.col("fecha"))
+        & (F.col("end_date").isNull() | (F.col("fecha") <= F.col("end_date")))
     )
+    matched = (months if carry else months.distinct()).join(spells, covered)
+    return matched.groupBy(*keys).agg(F.max_by("_spell", "start_date").alias("employee_position_history_id"))
 
 
 def point_in_time_join(staging: DataFrame, employee: DataFrame, history: DataFrame) -> DataFrame:
@@ -67,13 +64,12 @@ def payroll_detail_rows(
     fecha), combining map-side.
     """
     first = staging.groupBy(full_name().alias("full_name"), "fecha").agg(
-        F.min_by("sueldo_nominal", F.struct(source_order(), F.col("sueldo_nominal"))).alias("salary")
+        F.min(F.struct(source_order(), F.col("sueldo_nominal")))["sueldo_nominal"].alias("salary")
     )
     attached = first.join(employee_ids(employee), "full_name")
-    spell = covering_spell(attached, history)
     periods = payroll.select(F.col("id").alias("payroll_id"), F.col("payroll_date").alias("fecha"))
     return (
-        attached.join(spell, ["employee_id", "fecha"])
+        covering_spell(attached, history, ["salary"])
         .join(periods, "fecha")
         .select(
             "payroll_id",
