@@ -24,6 +24,9 @@ GRAM_WORDS = 4
 # not): 32 MB a row, selective up to some hundred million fingerprints.
 SKETCH_CELLS = 1 << 28
 _SKETCH_ROWS = 2
+# Windows of about this many bytes of text are held at once, which bounds the
+# memory of a task however long the texts of a batch are.
+PART_BYTES = 4_000_000
 # Null ids come after all others.
 _LAST = (1 << 63) - 1
 
@@ -53,10 +56,17 @@ def _block_windows(block: words.TextBlock) -> tuple[np.ndarray, ...]:
     return texts, firsts - found.first[texts], prints[firsts], full[firsts]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, whose last column is text, in parts of about ``PART_BYTES``."""
     for batch in batches:
+        for block in words.text_blocks(batch.columns[-1], PART_BYTES):
+            yield batch.slice(block.first, len(block))
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
         prints = []
-        for block in words.text_blocks(batch.column(0)):
+        for block in words.text_blocks(part.column(0)):
             texts, _, found, _ = _block_windows(block)
             prints.append(found[words.run_borders(found, texts)[:-1]])
         if prints:
@@ -64,12 +74,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_runs(ids: np.ndarray, text_hashes: np.ndarray, column: pa.Array, sketch: np.ndarray):
-    """Windows of a batch that may be repeated, as runs of one fingerprint.
+    """Windows of some texts that may be repeated, as runs of one fingerprint.
 
-    What the batch itself shows to be repeated needs no shuffle: only a window's
-    occurrence in the batch's smallest document is sent on, with its hashes; the
+    What these texts themselves show to be repeated needs no shuffle: only a window's
+    occurrence in their smallest document is sent on, with its hashes; the
     others are decided here and sent as spans without hashes. However many
-    documents share a passage, a batch sends it once.
+    of the texts share a passage, it is sent once.
     """
     parts = []
     for block in words.text_blocks(column):
@@ -157,10 +167,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                ids, hashes, texts = batch.columns
-                yield _repeated_runs(ids.to_numpy(), hashes.to_numpy(), texts, sketch.value)
+        for part in _parts(batches):
+            ids, hashes, texts = part.columns
+            yield _repeated_runs(ids.to_numpy(), hashes.to_numpy(), texts, sketch.value)
 
     runs = docs.select("id", "text_hash", "text").mapInArrow(scan, _RUN_SCHEMA)
     return _without_repeats(docs, runs)
