@@ -51,7 +51,9 @@ def curate(checked: DataFrame, clusters: DataFrame, labels: DataFrame) -> DataFr
         F.min(F.when(~is_blank(F.col("genero")), newest_first("genero"))).alias("gender"),
         F.min("fecha_contratacion").alias("hired"),
     )
-    merged = months.join(clusters.select(*PERSON, *CLUSTER), list(PERSON)).groupBy(*CLUSTER, "fecha").agg(
+    # Both the months of a person and what comes from all of them need one shuffle.
+    owned = months.join(clusters.select(*PERSON, *CLUSTER), list(PERSON)).repartition(*CLUSTER)
+    merged = owned.groupBy(*CLUSTER, "fecha").agg(
         *[F.min(c).alias(c) for c in ("pay", "gender", "hired")]
     )
     person = Window.partitionBy(*CLUSTER)  # one row per month
