@@ -1,16 +1,15 @@
 """Payroll facts: matching pay rows to spells and the payroll detail table.
 
-The spell that covers a pay row depends only on (employee, month), so the
-range join runs on the distinct employee-months, never on raw rows: it is an
-equi-join on employee_id with the date range as a residual condition, and an
-employee has only a handful of spells.
+An employee has only a handful of spells, so they are gathered in one row per
+employee. Pay rows meet that row in a join by full name, and the spell that covers
+their period is picked from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.operators.keys import Inserted, Merge, insert_if_absent
@@ -21,37 +20,39 @@ def employee_ids(employee: DataFrame) -> DataFrame:
     return employee.select(F.col("name").alias("full_name"), F.col("id").alias("employee_id"))
 
 
-def covering_spell(employee_months: DataFrame, history: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """For each distinct (employee_id, fecha), the covering spell with the
-    latest start: start_date <= fecha and (no end_date or fecha <= end_date).
-
-    ``carry`` names further columns to keep, of which an employee's month has one value."""
-    spells = history.select(
-        F.col("employee_id").alias("_employee"),
-        F.col("id").alias("_spell"),
-        "start_date",
-        "end_date",
-    )
-    keys = ["employee_id", "fecha", *carry]
-    months = employee_months.select(*keys)
-    covered = (
-        (F.col("employee_id") == F.col("_employee"))
-        & (F.col("start_date") <= F.col("fecha"))
-        & (F.col("end_date").isNull() | (F.col("fecha") <= F.col("end_date")))
+def spells_by_name(employee: DataFrame, history: DataFrame) -> DataFrame:
+    """Full name and employee_id of everyone with a spell, and all their spells in order
+    of their start, of which a person has only a handful."""
+    spells = history.groupBy("employee_id").agg(
+        F.sort_array(F.collect_list(F.struct("start_date", "end_date", "id"))).alias("spells")
     )
-    matched = (months if carry else months.distinct()).join(spells, covered)
-    return matched.groupBy(*keys).agg(F.max_by("_spell", "start_date").alias("employee_position_history_id"))
+    return spells.join(employee_ids(employee), "employee_id")
+
+
+def covering_spell(day: str) -> Column:
+    """Id of the spell that covers a day: of the ``spells`` with start_date <= day and
+    (no end_date or day <= end_date) the one that starts last; NULL without one."""
+
+    def covers(spell: Column) -> Column:
+        return (spell["start_date"] <= F.col(day)) & (spell["end_date"].isNull() | (F.col(day) <= spell["end_date"]))
+
+    return F.try_element_at(F.filter("spells", covers), F.lit(-1))["id"]
+
+
+def _named(rows: DataFrame) -> Column:
+    return F.col("full_name") if "full_name" in rows.columns else full_name().alias("full_name")
 
 
 def point_in_time_join(staging: DataFrame, employee: DataFrame, history: DataFrame) -> DataFrame:
     """Every staging row of an employee whose period a spell covers, with the
-    spell id; exact repeated rows stay repeated."""
-    rows = staging.select("source_file", "source_row", "fecha", full_name().alias("full_name"))
-    attached = rows.join(employee_ids(employee), "full_name")
-    spell = covering_spell(attached, history)
-    return attached.join(spell, ["employee_id", "fecha"]).select(
-        "source_file", "source_row", "fecha", "employee_id", "employee_position_history_id"
+    spell id; exact repeated rows stay repeated.
+
+    ``staging`` may be staging itself or ``people.rows_by_name``, also below."""
+    rows = staging.select("source_file", "source_row", "fecha", _named(staging))
+    matched = rows.join(spells_by_name(employee, history), "full_name").select(
+        "source_file", "source_row", "fecha", "employee_id", covering_spell("fecha").alias("employee_position_history_id")
     )
+    return matched.where("employee_position_history_id IS NOT NULL")
 
 
 def payroll_detail_rows(
@@ -63,13 +64,14 @@ def payroll_detail_rows(
     spell, so staging is first reduced to that first row per (full name,
     fecha), combining map-side.
     """
-    first = staging.groupBy(full_name().alias("full_name"), "fecha").agg(
+    first = staging.groupBy(_named(staging), "fecha").agg(
         F.min(F.struct(source_order(), F.col("sueldo_nominal")))["sueldo_nominal"].alias("salary")
     )
-    attached = first.join(employee_ids(employee), "full_name")
     periods = payroll.select(F.col("id").alias("payroll_id"), F.col("payroll_date").alias("fecha"))
     return (
-        covering_spell(attached, history, ["salary"])
+        first.join(spells_by_name(employee, history), "full_name")
+        .withColumn("employee_position_history_id", covering_spell("fecha"))
+        .where("employee_position_history_id IS NOT NULL")
         .join(periods, "fecha")
         .select(
             "payroll_id",
