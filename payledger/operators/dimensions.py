@@ -19,6 +19,9 @@ from payledger.operators.keys import Inserted, Merge, insert_if_absent
 # A whole number with optional sign and surrounding white space.
 _WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*$"
 
+# What a staged row says about its place in the organisation, in staging order.
+ORG_TEXTS = ("sucursal", "direccion", "departamento", "posicion")
+
 
 def branch_key(sucursal: Column) -> Column:
     """Branch id read from the branch text; NULL unless it is a whole number."""
@@ -29,17 +32,13 @@ def org_summary(staging: DataFrame) -> DataFrame:
     """Staging reduced to its distinct organisation texts with the lowest
     salary of each.
 
-    Columns: branch_id, direccion, departamento, posicion, min_salary. The
+    Columns: ``ORG_TEXTS``, min_salary, branch_id. The
     division, position, department and department-position tables derive
     from this one pass over staging; its size follows the organisation
     chart, not the staging volume.
     """
-    return staging.groupBy(
-        branch_key(F.col("sucursal")).alias("branch_id"),
-        "direccion",
-        "departamento",
-        "posicion",
-    ).agg(F.min("sueldo_nominal").alias("min_salary"))
+    texts = staging.groupBy(*ORG_TEXTS).agg(F.min("sueldo_nominal").alias("min_salary"))
+    return texts.withColumn("branch_id", branch_key(F.col("sucursal")))
 
 
 def new_divisions(staging: DataFrame, existing: DataFrame, merge: Merge = insert_if_absent) -> Inserted:
@@ -229,6 +228,13 @@ def resolve_with(lookup: DataFrame):
     return resolve
 
 
+def org_posts(summary: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every row of a numbered ``org_summary`` with its department-position, NULL where
+    it has none. Columns: ``ORG_TEXTS``, org, post."""
+    named = summary.join(lookup, ["branch_id", "direccion", "departamento", "posicion"], "left")
+    return named.groupBy(*ORG_TEXTS, "org").agg(F.min("department_position_id").alias("post"))
+
+
 def resolve_org_keys(staging: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every staging row that resolves, with all five organisation ids."""
     return resolve_with(lookup)(staging).select(

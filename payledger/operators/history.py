@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.operators.keys import Inserted, Merge, insert_if_absent
-from payledger.operators.people import PERSON, full_name, source_order
+from payledger.operators.people import PERSON, source_order
 
 
 def month_titles(rows: DataFrame, key_cols: Sequence[str], post_col: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -132,29 +132,20 @@ def title_transitions(spell_rows: DataFrame) -> DataFrame:
     )
 
 
-def employee_monthly_posts(resolved: DataFrame, employee: DataFrame) -> DataFrame:
+def employee_monthly_posts(rows: DataFrame, employee: DataFrame) -> DataFrame:
     """Monthly department-positions per employee, keyed by full name.
 
-    ``resolved`` is staging with department_position_id. Rows are reduced
-    per (name pair, month, post) before the join to employee, then to one
-    post per employee and month. Columns: full_name, employee_id, fecha,
-    post, salary.
+    ``rows`` is ``people.rows_by_name``, whose partitioning by full name every step
+    keeps. Columns: full_name, employee_id, fecha, post, salary.
     """
-    per_pair = resolved.groupBy(
-        full_name().alias("full_name"), "fecha", F.col("department_position_id").alias("post")
-    ).agg(
-        F.min(source_order()).alias("first_src"),
-        F.max("sueldo_nominal").alias("salary"),
+    per_post = rows.where("post IS NOT NULL").groupBy("full_name", "fecha", "post").agg(
+        F.min(source_order()).alias("first_src"), F.max("sueldo_nominal").alias("salary")
     )
-    ids = employee.select(F.col("name").alias("full_name"), F.col("id").alias("employee_id"))
-    attached = per_pair.join(ids, "full_name").repartition("full_name")
-    per_post = attached.groupBy("full_name", "employee_id", "fecha", "post").agg(
-        F.min("first_src").alias("first_src"), F.max("salary").alias("salary")
-    )
-    month = per_post.groupBy("full_name", "employee_id", "fecha").agg(
+    month = per_post.groupBy("full_name", "fecha").agg(
         F.min_by(F.struct("post", "salary"), F.struct("first_src", "post")).alias("_m")
     )
-    return month.select("full_name", "employee_id", "fecha", "_m.post", "_m.salary")
+    ids = employee.select(F.col("name").alias("full_name"), F.col("id").alias("employee_id"))
+    return month.join(ids, "full_name").select("full_name", "employee_id", "fecha", "_m.post", "_m.salary")
 
 
 def previous_position(monthly: DataFrame) -> DataFrame:

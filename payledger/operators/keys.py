@@ -35,6 +35,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, key: str) -> DataFrame:
+    """Write ``df`` as ``materialize`` does, with all rows of one ``key`` in one bucket.
+
+    Later groupings and joins by ``key`` read the buckets as they are, so the rows move
+    between tasks once, however often they are used.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "buckets")
+    table = "payledger_" + path.rsplit("-", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(table, format="parquet")
+    return spark.table(table)
+
+
 def with_sequential_ids(
     df: DataFrame, order_cols: Sequence[str], start: int = 0, id_col: str = "id"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payledger.operators import dimensions as dims
 from payledger.operators import facts, history, people
-from payledger.operators.keys import Inserted, Merge, insert_if_absent, materialize, max_id, update_by_key
+from payledger.operators.keys import Inserted, Merge, insert_if_absent, max_id, update_by_key, with_sequential_ids
 from payledger.sources.tables import (
     MODEL_ORDER,
     MODEL_SCHEMAS,
@@ -68,8 +68,8 @@ class ModelBuild:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Staging's organisation summary, materialised once for all dimensions."""
-        return materialize(dims.org_summary(self.staging))
+        """Staging's organisation summary, numbered and written once for all dimensions."""
+        return with_sequential_ids(dims.org_summary(self.staging), dims.ORG_TEXTS, id_col="org")
 
     @cached_property
     def division(self) -> DataFrame:
@@ -115,21 +115,22 @@ class ModelBuild:
         )
 
     @cached_property
-    def resolve(self):
-        return dims.resolve_with(self.lookup)
+    def rows_by_name(self) -> DataFrame:
+        """Staging stored by full name, which all tables about employees read."""
+        return people.rows_by_name(self.staging, dims.org_posts(self.summary, self.lookup))
 
     @cached_property
     def employee(self) -> DataFrame:
         return self._finish(
             "employee",
             people.insert_employees(
-                self.staging, self.resolve, self.type_employee, self._before("employee"), self._merge("employee")
+                self.rows_by_name, self.type_employee, self._before("employee"), self._merge("employee")
             ),
         )
 
     @cached_property
     def monthly_posts(self) -> DataFrame:
-        return history.employee_monthly_posts(self.resolve(self.staging), self.employee)
+        return history.employee_monthly_posts(self.rows_by_name, self.employee)
 
     @cached_property
     def employee_position_history(self) -> DataFrame:
@@ -147,7 +148,7 @@ class ModelBuild:
         return self._finish(
             "payroll_detail",
             facts.insert_payroll_detail(
-                self.staging,
+                self.rows_by_name,
                 self.payroll,
                 self.employee,
                 self.employee_position_history,

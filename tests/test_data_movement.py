@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from payledger.operators import dimensions, facts, people, quality
+from payledger.operators import dimensions, facts, history, people, quality
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
 JAN, FEB = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
@@ -50,6 +50,23 @@ def test_pay_rows_meet_each_table_once(spark, staging):
     assert optimized(facts.payroll_detail_rows(staging, payroll, employee, history)).count("Join Inner") == 3
 
 
+def test_staged_rows_move_once_for_all_tables_about_employees(spark, staging):
+    posts = spark.createDataFrame(
+        [("1", "D", "P", "CLERK", 1, 5), ("1", "D", "P", "HEAD", 2, 7)],
+        "sucursal string, direccion string, departamento string, posicion string, org long, post long",
+    )
+    rows = people.rows_by_name(staging, posts)
+    employees = people.employee_candidates(rows, spark.createDataFrame([(3, "FIJO")], MODEL_SCHEMAS["type_employee"]))
+    assert [tuple(r) for r in employees.collect()] == [("ANA DIAZ", "N", 3, 7, True, None)]
+    ids = spark.createDataFrame([(1, "ANA DIAZ", "N", 3, 7, True, None)], MODEL_SCHEMAS["employee"])
+    months = history.employee_monthly_posts(rows, ids)
+    assert sorted(tuple(r) for r in months.collect()) == [("ANA DIAZ", 1, JAN, 5, Decimal("10.00")), ("ANA DIAZ", 1, FEB, 7, Decimal("12.00"))]
+    # Only the employee table may move, to meet its months.
+    for found, moves in ((employees, 0), (months, 1)):
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        assert plan.count("Exchange hashpartitioning") <= moves
+
+
 def test_windows_are_held_for_a_few_texts_at_a_time(monkeypatch):
     repeats = pytest.importorskip("payledger.llm.repeats")
     monkeypatch.setattr(repeats, "PART_BYTES", 10)
