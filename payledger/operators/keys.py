@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.session import new_run_dir
@@ -133,16 +133,19 @@ def update_by_key(
     ever had, so that no id is used for two rows.
     """
     keys = list(key_cols)
-    candidates = materialize(candidates)
+    old = existing.select(*keys, F.struct(F.lit(True).alias("_found"), *[c for c in existing.columns if c not in keys]).alias("_old"))
     values = [c for c in existing.columns if c not in keys and c != id_col]
-    found = candidates.select(*keys, F.struct(F.lit(True).alias("_found"), *values).alias("_new"))
-    updated = existing.join(found, keys, "inner" if drop_missing else "left").select(
-        *[
-            F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(existing[c]).alias(c) if c in values else existing[c]
-            for c in existing.columns
-        ]
-    )
-    absent = candidates.join(existing.select(*keys), keys, "left_anti")
-    new_rows = materialize(absent) if id_col is None else with_sequential_ids(absent, order_cols or keys, last_id, id_col)
-    new_rows = new_rows.select(*existing.columns)
-    return Inserted(updated.unionByName(new_rows), new_rows)
+    new = candidates.select(*keys, F.struct(F.lit(True).alias("_found"), *values).alias("_new"))
+    both = old.join(new, keys, "right" if drop_missing else "full")
+    if id_col is not None:
+        both = materialize(both)  # the new rows are numbered apart
+
+    def value(c: str) -> Column:
+        return F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col("_old")[c]).alias(c)
+
+    columns = [value(c) if c in values else F.col("_old")[c].alias(c) if c == id_col else F.col(c) for c in existing.columns]
+    absent = both.where("_old IS NULL").select(*keys, "_new.*").drop("_found")
+    if id_col is None:
+        return Inserted(both.select(*columns), absent.select(*existing.columns))
+    new_rows = with_sequential_ids(absent, order_cols or keys, last_id, id_col).select(*existing.columns)
+    return Inserted(both.where("_old IS NOT NULL").select(*columns).unionByName(new_rows), new_rows)

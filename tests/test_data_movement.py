@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from payledger.operators import dimensions, facts, history, people, quality
+from payledger.operators.keys import update_by_key
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
 JAN, FEB = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
@@ -67,6 +68,16 @@ def test_staged_rows_move_once_for_all_tables_about_employees(spark, staging):
         assert plan.count("Exchange hashpartitioning") <= moves
 
 
+def test_an_update_joins_its_table_once(spark):
+    columns = "k int, v string"
+    old, new = spark.createDataFrame([(1, "a"), (2, "b")], columns), spark.createDataFrame([(2, "c"), (3, None)], columns)
+    for drop, rows in ((False, [(1, "a"), (2, "c"), (3, None)]), (True, [(2, "c"), (3, None)])):
+        updated = update_by_key(old, new, ["k"], id_col=None, drop_missing=drop)
+        assert sorted(tuple(r) for r in updated.table.collect()) == rows
+        assert [tuple(r) for r in updated.new_rows.collect()] == [(3, None)]
+        assert optimized(updated.table).count("Join ") == 1
+
+
 def test_windows_are_held_for_a_few_texts_at_a_time(monkeypatch):
     repeats = pytest.importorskip("payledger.llm.repeats")
     monkeypatch.setattr(repeats, "PART_BYTES", 10)
