@@ -68,19 +68,25 @@ def hire_date_master(
     return _latest_by_person(rows, F.col("fecha_contratacion"), "fecha_contratacion")
 
 
+def written_hire_date() -> Column:
+    return hire_date_from_text(null_sentinel(F.col("fecha_contratacion")))
+
+
 def merged_lookup(genders: DataFrame, hire_dates: DataFrame) -> DataFrame:
     """Both lookups in one table keyed by the stripped name pair."""
     return genders.join(hire_dates, ["nombres", "apellidos"], "full_outer").select(
         F.col("nombres").alias(LOOKUP_KEY[0]),
         F.col("apellidos").alias(LOOKUP_KEY[1]),
         F.col("genero").alias("_lookup_genero"),
-        F.col("fecha_contratacion").alias("_lookup_hire"),
+        written_hire_date().alias("_lookup_hire"),
     )
 
 
 def with_lookup(extracted: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
-    keyed = extracted.withColumn(LOOKUP_KEY[0], strip(F.col("nombres"))).withColumn(
-        LOOKUP_KEY[1], strip(F.col("apellidos"))
+    """Extracted rows with their person's ``lookup`` values and, as ``_hired``, their own
+    hire date. Dates are parsed before the join, once for each row of either side."""
+    keyed = extracted.withColumns(
+        {LOOKUP_KEY[0]: strip(F.col("nombres")), LOOKUP_KEY[1]: strip(F.col("apellidos")), "_hired": written_hire_date()}
     )
     return keyed.join(lookup, list(LOOKUP_KEY), how).drop(*LOOKUP_KEY)
 
@@ -90,9 +96,7 @@ def filled_gender(lookup: str = "_lookup_genero") -> Column:
 
 
 def filled_hire_date(lookup: str = "_lookup_hire") -> Column:
-    own = hire_date_from_text(null_sentinel(F.col("fecha_contratacion")))
-    found = hire_date_from_text(null_sentinel(F.col(lookup)))
-    return F.coalesce(own, found)
+    return F.coalesce("_hired", lookup)
 
 
 def gender_backfill(extracted: DataFrame, genders: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def hire_date_backfill(extracted: DataFrame, hire_dates: DataFrame) -> DataFrame
     lookup = hire_dates.select(
         F.col("nombres").alias(LOOKUP_KEY[0]),
         F.col("apellidos").alias(LOOKUP_KEY[1]),
-        F.col("fecha_contratacion").alias("_lookup_hire"),
+        written_hire_date().alias("_lookup_hire"),
     )
     return with_lookup(extracted, lookup).select(
         "source_file", "source_row", filled_hire_date().alias("fecha_contratacion")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from payledger.operators import dimensions, facts, history, people, quality
+from payledger.operators import backfill, dimensions, facts, history, people, quality
 from payledger.operators.keys import update_by_key
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
@@ -78,6 +78,14 @@ def test_an_update_joins_its_table_once(spark):
         assert optimized(updated.table).count("Join ") == 1
 
 
+def test_hire_dates_are_parsed_before_rows_meet_their_lookup(spark):
+    # Made-up hire dates: a serial number and a text.
+    texts = spark.createDataFrame([("ANA", "DIAZ", "43845"), ("EVA", "DIAZ", "2020-01-16")], "nombres string, apellidos string, fecha_contratacion string")
+    genders = spark.createDataFrame([("ANA", "DIAZ", "F")], "nombres string, apellidos string, genero string")
+    lookup = backfill.merged_lookup(genders, texts)
+    assert sorted(r["_lookup_hire"] for r in lookup.collect()) == [dt.date(2020, 1, 15), dt.date(2020, 1, 16)]
+
+
 def test_windows_are_held_for_a_few_texts_at_a_time(monkeypatch):
     repeats = pytest.importorskip("payledger.llm.repeats")
     monkeypatch.setattr(repeats, "PART_BYTES", 10)
