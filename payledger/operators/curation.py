@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payledger.functions import gender_code, loose_name
 from payledger.operators.dimensions import branch_key
 from payledger.operators.labels import harmonize
-from payledger.operators.people import PERSON, TIE_COLUMNS, is_blank, newest_first
+from payledger.operators.people import PERSON, STAGING_COLUMNS, TIE_COLUMNS, is_blank, newest_first
 
 CLUSTER = ("cluster_nombres", "cluster_apellidos")
 # Marks the workbooks that correct an earlier one.
@@ -16,7 +16,8 @@ CORRECTED = "-CORREGIDO"
 
 
 def _no_label(col: str) -> Column:
-    return F.coalesce(loose_name(col) == "", F.lit(True))
+    # Most labels have a plain letter or digit, which is quick to see.
+    return F.when(F.col(col).rlike("[A-Za-z0-9]"), False).otherwise(F.coalesce(loose_name(col) == "", F.lit(True)))
 
 
 def check_rows(staging: DataFrame, branch: DataFrame) -> DataFrame:
@@ -41,28 +42,39 @@ def curate(checked: DataFrame, clusters: DataFrame, labels: DataFrame) -> DataFr
     Persons are the identity ``clusters``. A month's corrected workbook wins, then the
     smallest source, then the smallest remaining values. Labels are replaced by the
     agreed ones; gender (latest known) and hire date (earliest) come from all of a
-    person's rows, bad ones included. Rows are reduced to one per written name and month
-    before they are joined, so a name with very many rows is combined where it is read.
+    person's rows, bad ones included. Rows move once, by written name; only the months of
+    persons with several names move again.
     """
-    values = [c for c in TIE_COLUMNS if c not in PERSON]
-    order = F.struct((~F.col("source_file").contains(CORRECTED)).alias("first_issue"), "source_file", "source_row", *values, "branch_id")
-    months = checked.groupBy(*PERSON, "fecha").agg(
-        F.min(F.when(F.col("reason").isNull(), order)).alias("pay"),
+    # Values further back in staging order can't change the result.
+    values = TIE_COLUMNS[: TIE_COLUMNS.index("estatus") + 1]
+    order = F.struct(
+        (~F.col("source_file").contains(CORRECTED)).alias("first_issue"), "source_file", "source_row", *[c for c in values if c not in PERSON]
+    )
+    # Grouping rows where they are read would sort them there and hardly reduce them.
+    rows = checked.select(*STAGING_COLUMNS, F.col("reason").isNull().alias("good")).repartition(*PERSON)
+    months = rows.groupBy(*PERSON, "fecha").agg(
+        F.min(F.when(F.col("good"), order)).alias("pay"),
         F.min(F.when(~is_blank(F.col("genero")), newest_first("genero"))).alias("gender"),
         F.min("fecha_contratacion").alias("hired"),
     )
-    # Both the months of a person and what comes from all of them need one shuffle.
-    owned = months.join(clusters.select(*PERSON, *CLUSTER), list(PERSON)).repartition(*CLUSTER)
-    merged = owned.groupBy(*CLUSTER, "fecha").agg(
-        *[F.min(c).alias(c) for c in ("pay", "gender", "hired")]
-    )
-    person = Window.partitionBy(*CLUSTER)  # one row per month
-    whole = merged.withColumns({c: F.min(c).over(person) for c in ("gender", "hired")})
-    rows = whole.where(F.col("pay").isNotNull()).select(
+    found = ("pay", "gender", "hired")
+    owned = months.join(clusters.select(*PERSON, *CLUSTER, "size"), list(PERSON))
+    shared = owned.where("size > 1").select(*[F.col(c).alias(p) for c, p in zip(CLUSTER, PERSON)], "fecha", *found)
+    merged = shared.repartition(*PERSON).groupBy(*PERSON, "fecha").agg(*[F.min(c).alias(c) for c in found])
+    alone = owned.where("size = 1").select(*PERSON, "fecha", *found)
+    curated = _person_months(alone).unionByName(_person_months(merged))
+    return harmonize(curated, labels).select(curated.columns)
+
+
+def _person_months(months: DataFrame) -> DataFrame:
+    """Curated rows, with labels as written, from one row per person and month."""
+    person = Window.partitionBy(*PERSON)
+    whole = months.withColumns({c: F.min(c).over(person) for c in ("gender", "hired")})
+    return whole.where(F.col("pay").isNotNull()).select(
         "fecha",
-        F.col(CLUSTER[0]).alias("nombres"),
-        F.col(CLUSTER[1]).alias("apellidos"),
-        *[f"pay.{c}" for c in ("branch_id", "direccion", "departamento", "posicion")],
+        *PERSON,
+        branch_key(F.col("pay.sucursal")).alias("branch_id"),
+        *[f"pay.{c}" for c in ("direccion", "departamento", "posicion")],
         F.when(~_no_label("pay.estatus"), F.col("pay.estatus")).alias("estatus"),
         "pay.sueldo_nominal",
         gender_code(F.col("gender.genero")).alias("genero"),
@@ -70,7 +82,6 @@ def curate(checked: DataFrame, clusters: DataFrame, labels: DataFrame) -> DataFr
         "pay.source_file",
         "pay.source_row",
     )
-    return harmonize(rows, labels).select(rows.columns)
 
 
 def _month(col: str) -> Column:

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from payledger.operators import backfill, dimensions, facts, history, people, quality
+from payledger.operators import backfill, curation, dimensions, facts, history, people, quality
 from payledger.operators.keys import update_by_key
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
@@ -68,6 +69,22 @@ def test_staged_rows_move_once_for_all_tables_about_employees(spark, staging):
         assert plan.count("Exchange hashpartitioning") <= moves
 
 
+def test_only_months_of_persons_with_several_names_move_again(spark, staging):
+    spelled = staging.where("source_row = 2").withColumns({"apellidos": F.lit("DÍAZ"), "source_row": F.lit(0).cast("long")})
+    other = staging.where("source_row = 0").withColumn("nombres", F.lit("EVA"))
+    checked = curation.check_rows(staging.unionByName(spelled).unionByName(other), spark.createDataFrame([(1, "MAIN")], "id int, name string"))
+    clusters = spark.createDataFrame(
+        [("ANA", "DIAZ", "ANA", "DIAZ", 2), ("ANA", "DÍAZ", "ANA", "DIAZ", 2), ("EVA", "DIAZ", "EVA", "DIAZ", 1)],
+        "nombres string, apellidos string, cluster_nombres string, cluster_apellidos string, size long",
+    )
+    labels = spark.createDataFrame([], "field string, label string, canonical string, rows long")
+    curated = curation.curate(checked, clusters, labels)
+    found = {(r.nombres, r.apellidos, r.fecha, r.posicion, r.source_row) for r in curated.collect()}
+    assert found == {("ANA", "DIAZ", JAN, "CLERK", 0), ("ANA", "DIAZ", FEB, "HEAD", 0), ("EVA", "DIAZ", JAN, "CLERK", 0)}
+    # Rows move by name in both parts of the result, before they are grouped, and again in one part.
+    assert optimized(curated).count("RepartitionByExpression [") == 3
+
+
 def test_an_update_joins_its_table_once(spark):
     columns = "k int, v string"
     old, new = spark.createDataFrame([(1, "a"), (2, "b")], columns), spark.createDataFrame([(2, "c"), (3, None)], columns)
