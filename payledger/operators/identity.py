@@ -10,7 +10,7 @@ components of these links.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import loose_name
@@ -26,15 +26,14 @@ def identity_keys(staging: DataFrame) -> DataFrame:
     norm_a = loose_name(F.col("apellidos"))
     first_word = F.split(norm_n, " ").getItem(0)
     node = F.struct(*[F.col(c) for c in PERSON]).alias("node")
-    by_name = pairs.select(
-        node, F.struct(F.lit(1).alias("rule"), F.concat(norm_n, F.lit(" "), norm_a).alias("a"),
-                       F.lit(None).cast("string").alias("b"), F.lit(None).cast("date").alias("c")).alias("key")
-    )
-    by_hire = pairs.where(F.col("hire").isNotNull()).select(
-        node, F.struct(F.lit(2).alias("rule"), norm_a.alias("a"), first_word.alias("b"),
-                       F.col("hire").alias("c")).alias("key")
-    )
-    return by_name.unionByName(by_hire)
+
+    def key(rule: int, a: Column, b: Column, c: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), a.alias("a"), b.alias("b"), c.alias("c"))
+
+    by_name = key(1, F.concat(norm_n, F.lit(" "), norm_a), F.lit(None).cast("string"), F.lit(None).cast("date"))
+    by_hire = F.when(F.col("hire").isNotNull(), key(2, norm_a, first_word, F.col("hire")))
+    # Both keys come from one pass over staging.
+    return pairs.select(node, F.explode(F.array(by_name, by_hire)).alias("key")).where(F.col("key").isNotNull())
 
 
 def identity_links(memberships: DataFrame) -> DataFrame:

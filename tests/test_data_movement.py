@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payledger.operators import backfill, curation, dimensions, facts, history, people, quality
+from payledger.operators import backfill, curation, dimensions, facts, history, identity, people, quality
 from payledger.operators.keys import update_by_key
 from payledger.sources.tables import MODEL_SCHEMAS, STAGING_SCHEMA
 
@@ -85,6 +85,14 @@ def test_only_months_of_persons_with_several_names_move_again(spark, staging):
     assert optimized(curated).count("RepartitionByExpression [") == 3
 
 
+def test_names_are_collected_once_for_both_identity_keys(staging):
+    keys = identity.identity_keys(staging.withColumn("fecha_contratacion", F.lit(JAN)).unionByName(staging.withColumn("nombres", F.lit("EVA"))))
+    assert sorted((r.node.nombres, *r.key) for r in keys.collect()) == [
+        ("ANA", 1, "ANA DIAZ", None, None), ("ANA", 2, "DIAZ", "ANA", JAN), ("EVA", 1, "EVA DIAZ", None, None),
+    ]
+    assert optimized(keys).count("Aggregate") == 1
+
+
 def test_an_update_joins_its_table_once(spark):
     columns = "k int, v string"
     old, new = spark.createDataFrame([(1, "a"), (2, "b")], columns), spark.createDataFrame([(2, "c"), (3, None)], columns)
