@@ -142,17 +142,18 @@ def _merged_survivors(min_count: int):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, mass, summary = None, 0, None
         for batch in batches:
-            for part, more, hashes, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            # Hashes and counts are read where they are in the batch.
+            for part, more, hashes, counts in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:], strict=True):
                 if part != current:
                     if summary is not None:
                         yield bits.position_rows(_position(summary.possible(min_count)))
                     current, mass, summary = part, 0, None
-                if hashes is None:
+                if not hashes.is_valid:
                     mass += more
                     continue
                 if summary is None:  # all of the part's occurrences are known by now
                     summary = Summary(_SLACK * mass // min_count + 1)
-                summary.add(np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int32).astype(np.int64))
+                summary.add(np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64))
         if summary is not None:
             yield bits.position_rows(_position(summary.possible(min_count)))
 
@@ -214,8 +215,10 @@ def frequent_sequences(documents: DataFrame, min_count: int = MIN_COUNT) -> Data
     lang = F.coalesce("lang", F.lit("und"))
     docs = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("code"), "text")
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    summaries = docs.select("code", "text").mapInArrow(_local_summaries(chars // _PART_CHARS + 1), _SUMMARY_SCHEMA)
-    sorted_parts = summaries.repartition("part").sortWithinPartitions("part", F.col("hashes").isNotNull())
+    parts = chars // _PART_CHARS + 1
+    summaries = docs.select("code", "text").mapInArrow(_local_summaries(parts), _SUMMARY_SCHEMA)
+    # One part for each task, since a task may hold all its rows at once.
+    sorted_parts = summaries.repartitionById(parts, "part").sortWithinPartitions("part", F.col("hashes").isNotNull())
     positions = sorted_parts.mapInArrow(_merged_survivors(min_count), bits.POSITIONS_SCHEMA)
     survivors = documents.sparkSession.sparkContext.broadcast(bits.shared_bits(positions, _SURVIVOR_BITS, 1))
     counts = docs.mapInArrow(_count_survivors(survivors), _COUNT_SCHEMA)

@@ -79,6 +79,26 @@ def test_phrases_of_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_a_task_merges_the_summaries_of_one_part(spark, monkeypatch):
+    documents = documents_of(spark, random_texts())
+    whole = {tuple(r) for r in phrases.frequent_sequences(documents, 5).collect()}
+    merged = phrases._merged_survivors
+
+    def one_part(min_count):
+        merge = merged(min_count)
+
+        def checked(batches):
+            batches = list(batches)
+            assert len({part for b in batches for part in b.column(0).to_pylist()}) <= 1
+            yield from merge(iter(batches))
+
+        return checked
+
+    monkeypatch.setattr(phrases, "_PART_CHARS", 1000)
+    monkeypatch.setattr(phrases, "_merged_survivors", one_part)
+    assert {tuple(r) for r in phrases.frequent_sequences(documents, 5).collect()} == whole
+
+
 def test_summaries_keep_whatever_is_frequent():
     """Merged in any order, and far over capacity, no frequent item is lost."""
     rng = np.random.default_rng(1)
